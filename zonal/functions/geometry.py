@@ -13,7 +13,7 @@ from __future__ import annotations
 import struct
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -132,15 +132,6 @@ def encode_wkb(name: str, parts) -> bytes:
     return bytes(out)
 
 
-def _struct_to_wkb(g):
-    if g is None or g["type"] is None or g["coords"] is None:
-        return None
-    parts = [[[(v["x"], v["y"]) for v in r] for r in p] for p in g["coords"]]
-    if g["type"] in ("Point",) and not parts:
-        return struct.pack("<BIdd", 1, 1, float("nan"), float("nan"))
-    return encode_wkb(g["type"], parts)
-
-
 @F.pandas_udf(T.BinaryType())
 def geometry_to_wkb(geom: pd.DataFrame) -> pd.Series:
     """Geometry struct -> little-endian WKB; NULL stays NULL."""
@@ -162,28 +153,85 @@ def geometry_to_wkb(geom: pd.DataFrame) -> pd.Series:
 # GeoJSON geometry text -> geometry (JVM-side)
 # --------------------------------------------------------------------------
 
-def geojson_points(text: Column) -> Column:
-    """Decode GeoJSON Point or MultiPoint text into a geometry struct.
+POSITIONS = T.ArrayType(VERTEX)
+
+
+def _geojson(text: Column) -> Column:
+    return F.from_json(text, "type string, coordinates array<string>")
+
 
-    The numbers keep the exact double the text denotes.  NULL, empty or
-    unparsable text and other geometry types give NULL; an empty
-    MultiPoint gives NULL as well, since it has no position.
+def geojson_type(text: Column) -> Column:
+    """The GeoJSON type as written (NULL for NULL or unparsable text)."""
+    return _geojson(text)["type"]
+
+
+def geojson_positions(text: Column) -> Column:
+    """Positions of a GeoJSON Point or MultiPoint as ``array<struct<x, y>>``.
+
+    One JSON parse per row; numbers are read as text and converted with
+    Java's correctly rounded parser, so each keeps the exact double the
+    text denotes.  NULL, empty or unparsable text, other geometry types and
+    MultiPoints without members (or with a broken member) give NULL.  A plain
+    Point takes no per-element lambda.
+    """
+    j = _geojson(text)
+    kind, coords = j["type"], j["coordinates"]
+
+    def num(t):
+        return F.trim(t).try_cast("double")
+
+    px, py = num(coords[0]), num(coords[1])
+    point = F.when(px.isNotNull() & py.isNotNull(),
+                   F.array(F.struct(px.alias("x"), py.alias("y"))))
+
+    def member(e):
+        parts = F.split(F.regexp_replace(e, r"^\s*\[|\]\s*$", ""), ",")
+        return F.struct(num(parts[0]).alias("x"), num(parts[1]).alias("y"))
+    multi = F.transform(coords, member)
+    multi = F.when((F.size(coords) > 0)
+                   & ~F.exists(multi, lambda v: v["x"].isNull() | v["y"].isNull()), multi)
+    return (F.when(kind == "Point", point)
+            .when(kind == "MultiPoint", multi))
+
+
+def with_positions(df: DataFrame, text: str = "geometry", type_col: str = "geom_type",
+                   pos_col: str = "pos", drop: bool = False) -> DataFrame:
+    """Add ``type_col`` and ``pos_col`` decoded from GeoJSON text column ``text``.
+
+    Same result as ``geojson_type`` / ``geojson_positions``, computed in
+    stages (parse, numbers, positions, validity) so each step is evaluated
+    once per row; on large layers this is several times cheaper than one
+    nested expression.
     """
-    as_point = F.from_json(text, "type string, coordinates array<double>")
-    as_multi = F.from_json(text, "type string, coordinates array<array<double>>")
-    kind = F.coalesce(as_point["type"], as_multi["type"])
+    keep = [c for c in df.columns if not (drop and c == text)]
+    j = df.select(*keep, F.from_json(F.col(text), "type string, coordinates array<string>").alias("_j"))
+    s = j.select(*keep, F.col("_j.type").alias("_k"), F.col("_j.coordinates").alias("_cs"),
+                 F.col("_j.coordinates")[0].try_cast("double").alias("_c0"),
+                 F.col("_j.coordinates")[1].try_cast("double").alias("_c1"))
+
+    def member(e):
+        parts = F.split(F.regexp_replace(e, r"^\s*\[|\]\s*$", ""), ",")
+        return F.struct(F.trim(parts[0]).try_cast("double").alias("x"),
+                        F.trim(parts[1]).try_cast("double").alias("y"))
+    m = s.select(*keep, "_k", F.when(
+        (F.col("_k") == "Point") & F.col("_c0").isNotNull() & F.col("_c1").isNotNull(),
+        F.array(F.struct(F.col("_c0").alias("x"), F.col("_c1").alias("y"))))
+        .when(F.col("_k") == "MultiPoint", F.transform("_cs", member)).alias("_m"))
+    ok = (F.col("_k") == "Point") | (
+        (F.size("_m") > 0) & ~F.exists("_m", lambda v: v["x"].isNull() | v["y"].isNull()))
+    return m.select(*keep, F.col("_k").alias(type_col), F.when(ok, F.col("_m")).alias(pos_col))
+
+
+def points_geometry(kind: Column, positions: Column) -> Column:
+    """Geometry struct of a point layer row from its type and positions."""
+    return F.when(positions.isNotNull(), F.struct(
+        kind.alias("type"),
+        F.transform(positions, lambda v: F.array(F.array(v))).alias("coords")))
 
-    def vertex(arr):
-        return F.when((F.size(arr) >= 2) & arr[0].isNotNull() & arr[1].isNotNull(),
-                      F.struct(arr[0].alias("x"), arr[1].alias("y")))
 
-    point_parts = F.when(as_point["coordinates"].isNotNull(),
-                         F.array(F.array(F.array(vertex(as_point["coordinates"])))))
-    multi_parts = F.transform(as_multi["coordinates"], lambda p: F.array(F.array(vertex(p))))
-    parts = (F.when(kind == "Point", point_parts)
-             .when(kind == "MultiPoint", multi_parts))
-    valid = (F.size(parts) > 0) & F.forall(parts, lambda p: p[0][0].isNotNull())
-    return F.when(valid, F.struct(kind.alias("type"), parts.alias("coords"))).cast(GEOMETRY)
+def geojson_points(text: Column) -> Column:
+    """Decode GeoJSON Point or MultiPoint text into a geometry struct."""
+    return points_geometry(geojson_type(text), geojson_positions(text))
 
 
 def members(geom: Column) -> Column:
@@ -196,6 +244,11 @@ def single_point(geom: Column) -> Column:
     return F.when(F.size(geom["coords"]) == 1, geom["coords"][0][0][0])
 
 
+def single_position(positions: Column) -> Column:
+    """The only position of a positions array, else NULL."""
+    return F.when(F.size(positions) == 1, positions[0])
+
+
 def geometry_to_geojson(geom: Column) -> Column:
     """GeoJSON geometry object (as a struct) for a polygonal or point geometry."""
     def ring_xy(r):

@@ -34,7 +34,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonal.functions.geometry import members, single_point
 from zonal.session import DEFAULT_BROADCAST_LIMIT, cut_lineage, estimated_bytes
 
 ZONE = "_zone"
@@ -172,11 +171,12 @@ def interior(inside: Column, edges: Column, px: Column, py: Column) -> Column:
 # The join
 # --------------------------------------------------------------------------
 
-def assign(points: DataFrame, index: ZoneIndex, geom: str = "geom",
+def assign(points: DataFrame, index: ZoneIndex, pos: str = "pos",
            zone_col: str = "coddistrit") -> DataFrame:
     """Left spatial join of point rows to the zones containing them.
 
-    ``points[geom]`` is a point geometry (see ``functions.geometry``).  Each
+    ``points[pos]`` holds a row's positions, ``array<struct<x, y>>`` (one
+    for a Point, one per member for a MultiPoint, NULL when unusable).  Each
     input row yields one row per containing zone, or one row with a NULL
     ``zone_col`` when it lies in no zone or has no usable geometry.
     Repeated input rows give repeated output rows.
@@ -186,13 +186,16 @@ def assign(points: DataFrame, index: ZoneIndex, geom: str = "geom",
     s = index.cell_size
     cells = index.side()
     cols = [c for c in points.columns]
-    n = F.coalesce(F.size(members(F.col(geom))), F.lit(0))
-    marked = points.withColumn("_n", n)
+    # Positions are taken from the geometry once; the row id (not
+    # deterministic) keeps the optimizer from re-deriving them per use.
+    marked = points.withColumns({"_rid": F.monotonically_increasing_id(),
+                                 "_pos": F.col(pos)})
+    marked = marked.withColumn("_n", F.coalesce(F.size("_pos"), F.lit(0)))
 
     # Rows with at most one position: one left join, no shuffle when the
     # index is broadcast.
     single = marked.filter(F.col("_n") <= 1)
-    pt = single_point(F.col(geom))
+    pt = F.col("_pos")[0]
     single = single.withColumns({"_px": pt["x"], "_py": pt["y"]}).withColumns(
         {"_pr": F.floor(F.col("_py") / s), "_pc": F.floor(F.col("_px") / s)})
     cond = ((F.col("_pr") == cells["_r"]) & (F.col("_pc") == cells["_c"])
@@ -201,26 +204,24 @@ def assign(points: DataFrame, index: ZoneIndex, geom: str = "geom",
 
     # MultiPoints: classify every member, then decide per row from its own
     # members (bounded by the row's size).
-    multi = (marked.filter(F.col("_n") > 1)
-             .withColumn("_rid", F.monotonically_increasing_id())
-             .withColumn("_row", F.struct(*cols)))
-    mem = multi.select("_rid", "_n", "_row", F.posexplode(members(F.col(geom))).alias("_k", "_v"))
+    multi = marked.filter(F.col("_n") > 1)
+    mem = multi.select("_rid", "_n", *cols, F.posexplode("_pos").alias("_k", "_v"))
     mem = mem.withColumns({"_px": F.col("_v.x"), "_py": F.col("_v.y")}).withColumns(
         {"_pr": F.floor(F.col("_py") / s), "_pc": F.floor(F.col("_px") / s)})
     cand = mem.join(cells, (F.col("_pr") == cells["_r"]) & (F.col("_pc") == cells["_c"]), "left")
-    cand = cand.select("_rid", "_n", "_row", "_k", F.col(ZONE).alias("z"),
+    cand = cand.select("_rid", "_n", *cols, "_k", F.col(ZONE).alias("_z"),
                        F.when(F.col(ZONE).isNull(), 0).otherwise(
                            status(cells["inside"], cells["edges"], F.col("_px"), F.col("_py")))
-                       .alias("st"))
+                       .alias("_st"))
     per_row = cand.groupBy("_rid").agg(
-        F.first("_row").alias("_row"), F.first("_n").alias("_n"),
-        F.collect_list(F.struct("z", "_k", "st")).alias("st"))
+        *[F.first(c).alias(c) for c in cols], F.first("_n").alias("_n"),
+        F.collect_list(F.struct(F.col("_z").alias("z"), F.col("_k").alias("k"),
+                                F.col("_st").alias("st"))).alias("_sts"))
     zones = F.array_distinct(F.transform(
-        F.filter("st", lambda t: (t["st"] == 2) & t["z"].isNotNull()), lambda t: t["z"]))
+        F.filter("_sts", lambda t: (t["st"] == 2) & t["z"].isNotNull()), lambda t: t["z"]))
     ok = F.filter(zones, lambda z: F.size(F.array_distinct(F.transform(
-        F.filter("st", lambda t: (t["z"] == z) & (t["st"] >= 1)), lambda t: t["_k"]))) == F.col("_n"))
-    many = (per_row.select("_row", F.explode_outer(ok).alias(zone_col))
-            .select(*[F.col("_row")[c].alias(c) for c in cols], zone_col))
+        F.filter("_sts", lambda t: (t["z"] == z) & (t["st"] >= 1)), lambda t: t["k"]))) == F.col("_n"))
+    many = per_row.select(*cols, F.explode_outer(ok).alias(zone_col))
     return one.unionByName(many)
 
 
