@@ -180,13 +180,13 @@ def geojson_positions(text: Column) -> Column:
     def num(t):
         return F.trim(t).try_cast("double")
 
-    px, py = num(coords[0]), num(coords[1])
+    px, py = num(F.get(coords, 0)), num(F.get(coords, 1))
     point = F.when(px.isNotNull() & py.isNotNull(),
                    F.array(F.struct(px.alias("x"), py.alias("y"))))
 
     def member(e):
         parts = F.split(F.regexp_replace(e, r"^\s*\[|\]\s*$", ""), ",")
-        return F.struct(num(parts[0]).alias("x"), num(parts[1]).alias("y"))
+        return F.struct(num(F.get(parts, 0)).alias("x"), num(F.get(parts, 1)).alias("y"))
     multi = F.transform(coords, member)
     multi = F.when((F.size(coords) > 0)
                    & ~F.exists(multi, lambda v: v["x"].isNull() | v["y"].isNull()), multi)
@@ -206,13 +206,13 @@ def with_positions(df: DataFrame, text: str = "geometry", type_col: str = "geom_
     keep = [c for c in df.columns if not (drop and c == text)]
     j = df.select(*keep, F.from_json(F.col(text), "type string, coordinates array<string>").alias("_j"))
     s = j.select(*keep, F.col("_j.type").alias("_k"), F.col("_j.coordinates").alias("_cs"),
-                 F.col("_j.coordinates")[0].try_cast("double").alias("_c0"),
-                 F.col("_j.coordinates")[1].try_cast("double").alias("_c1"))
+                 F.get(F.col("_j.coordinates"), 0).try_cast("double").alias("_c0"),
+                 F.get(F.col("_j.coordinates"), 1).try_cast("double").alias("_c1"))
 
     def member(e):
         parts = F.split(F.regexp_replace(e, r"^\s*\[|\]\s*$", ""), ",")
-        return F.struct(F.trim(parts[0]).try_cast("double").alias("x"),
-                        F.trim(parts[1]).try_cast("double").alias("y"))
+        return F.struct(F.trim(F.get(parts, 0)).try_cast("double").alias("x"),
+                        F.trim(F.get(parts, 1)).try_cast("double").alias("y"))
     m = s.select(*keep, "_k", F.when(
         (F.col("_k") == "Point") & F.col("_c0").isNotNull() & F.col("_c1").isNotNull(),
         F.array(F.struct(F.col("_c0").alias("x"), F.col("_c1").alias("y"))))

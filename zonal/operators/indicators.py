@@ -69,9 +69,9 @@ def breakdown(fine: DataFrame, key: str, category: str, rename: dict[str, str],
     return out.select(key, *order)
 
 
-def population(c: Column = F.col("Poblacion_2024")) -> Column:
+def population(c: Column | None = None) -> Column:
     """Census population as a long, 0 when unmatched or missing."""
-    return fill_and_cast(c)
+    return fill_and_cast(F.col("Poblacion_2024") if c is None else c)
 
 
 def rate(n: str, pop: str = "Poblacion_2024", per: float = 10_000.0) -> Column:

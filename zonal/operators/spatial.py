@@ -48,7 +48,7 @@ def _upto(lo: Column, hi: Column) -> Column:
 class ZoneIndex:
     """Grid cells of every zone, ready to be joined with points."""
 
-    cells: DataFrame  # (_r, _c, _zone, inside, edges)
+    cells: DataFrame  # (_zone, _r, _c, edges, side, inside)
     cell_size: float
     broadcast: bool
 
@@ -98,14 +98,22 @@ def build_index(edges: DataFrame, key: str, cell_size: float | None = None,
     boundary = (bands.select(ZONE, "_r", F.explode(_upto(c_lo, c_hi)).alias("_c"))
                 .distinct())
 
-    # Edges of the band that reach each boundary cell (those a ray to the
-    # right of a point of the cell, or the point itself, can meet).
+    # Edges of the band a ray from a point of the cell can meet, on the side
+    # (right or left) holding fewer of them; both sides include every edge
+    # touching the cell itself, so the outline test is complete either way.
     edge = F.struct("x1", "y1", "x2", "y2")
-    band_edges = bands.select(ZONE, "_r", "xmax", edge.alias("e"))
-    boundary_cells = (boundary.join(band_edges, [ZONE, "_r"])
-                      .filter(F.col("xmax") >= F.col("_c") * s - eps)
-                      .groupBy(ZONE, "_r", "_c").agg(F.collect_list("e").alias("edges"))
-                      .withColumn("inside", F.lit(False)))
+    band_edges = bands.select(ZONE, "_r", "xmin", "xmax", edge.alias("e"))
+    sided = (boundary.join(band_edges, [ZONE, "_r"])
+             .groupBy(ZONE, "_r", "_c").agg(
+                 F.collect_list(F.when(F.col("xmax") >= F.col("_c") * s - eps, F.col("e")))
+                 .alias("right"),
+                 F.collect_list(F.when(F.col("xmin") <= (F.col("_c") + 1) * s + eps, F.col("e")))
+                 .alias("left")))
+    to_right = F.size("right") <= F.size("left")
+    boundary_cells = sided.select(
+        ZONE, "_r", "_c", F.when(to_right, F.col("right")).otherwise(F.col("left")).alias("edges"),
+        F.when(to_right, 1).otherwise(-1).cast("byte").alias("side"),
+        F.lit(False).alias("inside"))
 
     # Interior cells: scan line through the centres of each cell row.
     yc = (F.col("_r") + 0.5) * s
@@ -124,9 +132,9 @@ def build_index(edges: DataFrame, key: str, cell_size: float | None = None,
         F.ceil(F.col("lo") / s - 0.5), F.floor(F.col("hi") / s - 0.5))).alias("_c"))
         .join(boundary, [ZONE, "_r", "_c"], "left_anti")
         .select(ZONE, "_r", "_c", F.lit(None).cast(boundary_cells.schema["edges"].dataType)
-                .alias("edges"), F.lit(True).alias("inside")))
+                .alias("edges"), F.lit(None).cast("byte").alias("side"), F.lit(True).alias("inside")))
 
-    cells = boundary_cells.select(ZONE, "_r", "_c", "edges", "inside").unionByName(interior)
+    cells = boundary_cells.select(ZONE, "_r", "_c", "edges", "side", "inside").unionByName(interior)
     cells = cut_lineage(cells)
     size = estimated_bytes(cells, "edges")
     return ZoneIndex(cells=cells, cell_size=s, broadcast=size <= broadcast_limit)
@@ -140,31 +148,43 @@ def _cross(e: Column, px: Column, py: Column) -> Column:
     return (e["x2"] - e["x1"]) * (py - e["y1"]) - (e["y2"] - e["y1"]) * (px - e["x1"])
 
 
-def on_outline(edges: Column, px: Column, py: Column) -> Column:
-    return F.exists(edges, lambda e: (_cross(e, px, py) == 0)
-                    & (px >= F.least(e["x1"], e["x2"])) & (px <= F.greatest(e["x1"], e["x2"]))
-                    & (py >= F.least(e["y1"], e["y2"])) & (py <= F.greatest(e["y1"], e["y2"])))
+# One pass over a cell's edges gives both answers: the accumulator adds
+# ON_OUTLINE for an edge through the point and +-1 per signed crossing of the
+# ray, so it is on the outline when >= ON_OUTLINE / 2, else it holds the
+# winding number.  A ray to the left counts crossings with opposite sign.
+ON_OUTLINE = 1 << 40
 
 
-def winding(edges: Column, px: Column, py: Column) -> Column:
+def _scan(edges: Column, side: Column, px: Column, py: Column) -> Column:
     def step(acc, e):
         c = _cross(e, px, py)
-        up = (e["y1"] <= py) & (e["y2"] > py) & (c > 0)
-        down = (e["y2"] <= py) & (e["y1"] > py) & (c < 0)
-        return acc + F.when(up, 1).when(down, -1).otherwise(0)
-    return F.aggregate(edges, F.lit(0), step)
-
-
-def status(inside: Column, edges: Column, px: Column, py: Column) -> Column:
+        on = ((c == 0) & (px >= F.least(e["x1"], e["x2"])) & (px <= F.greatest(e["x1"], e["x2"]))
+              & (py >= F.least(e["y1"], e["y2"])) & (py <= F.greatest(e["y1"], e["y2"])))
+        up = (e["y1"] <= py) & (e["y2"] > py)
+        down = (e["y2"] <= py) & (e["y1"] > py)
+        right = side > 0
+        delta = (F.when(on, F.lit(ON_OUTLINE))
+                 .when(up & right & (c > 0), 1).when(down & right & (c < 0), -1)
+                 .when(up & ~right & (c < 0), -1).when(down & ~right & (c > 0), 1)
+                 .otherwise(0)).cast("long")
+        return acc + delta
+    return F.aggregate(edges, F.lit(0).cast("long"), step)
+
+
+def status(inside: Column, edges: Column, side: Column, px: Column, py: Column) -> Column:
     """2 = interior, 1 = on the outline, 0 = outside (for a candidate cell)."""
+    acc = _scan(edges, side, px, py)
     return (F.when(inside, 2)
-            .when(on_outline(edges, px, py), 1)
-            .when(winding(edges, px, py) != 0, 2)
+            .when(acc >= ON_OUTLINE // 2, 1)
+            .when(acc != 0, 2)
             .otherwise(0))
 
 
-def interior(inside: Column, edges: Column, px: Column, py: Column) -> Column:
-    return inside | (~on_outline(edges, px, py) & (winding(edges, px, py) != 0))
+def interior(inside: Column, edges: Column, side: Column, px: Column, py: Column) -> Column:
+    """Interior test with one scan: winding in [1, ON_OUTLINE / 2) (zones lie
+    left of their edges, so inside means a positive winding number)."""
+    acc = _scan(edges, side, px, py)
+    return inside | (F.shiftright(acc - 1, 39) == 0)
 
 
 # --------------------------------------------------------------------------
@@ -195,11 +215,11 @@ def assign(points: DataFrame, index: ZoneIndex, pos: str = "pos",
     # Rows with at most one position: one left join, no shuffle when the
     # index is broadcast.
     single = marked.filter(F.col("_n") <= 1)
-    pt = F.col("_pos")[0]
+    pt = F.get(F.col("_pos"), 0)
     single = single.withColumns({"_px": pt["x"], "_py": pt["y"]}).withColumns(
         {"_pr": F.floor(F.col("_py") / s), "_pc": F.floor(F.col("_px") / s)})
     cond = ((F.col("_pr") == cells["_r"]) & (F.col("_pc") == cells["_c"])
-            & interior(cells["inside"], cells["edges"], F.col("_px"), F.col("_py")))
+            & interior(cells["inside"], cells["edges"], cells["side"], F.col("_px"), F.col("_py")))
     one = single.join(cells, cond, "left").select(*cols, F.col(ZONE).alias(zone_col))
 
     # MultiPoints: classify every member, then decide per row from its own
@@ -209,10 +229,11 @@ def assign(points: DataFrame, index: ZoneIndex, pos: str = "pos",
     mem = mem.withColumns({"_px": F.col("_v.x"), "_py": F.col("_v.y")}).withColumns(
         {"_pr": F.floor(F.col("_py") / s), "_pc": F.floor(F.col("_px") / s)})
     cand = mem.join(cells, (F.col("_pr") == cells["_r"]) & (F.col("_pc") == cells["_c"]), "left")
-    cand = cand.select("_rid", "_n", *cols, "_k", F.col(ZONE).alias("_z"),
-                       F.when(F.col(ZONE).isNull(), 0).otherwise(
-                           status(cells["inside"], cells["edges"], F.col("_px"), F.col("_py")))
-                       .alias("_st"))
+    cand = cand.select("_rid", "_n", *cols, "_k", F.col(ZONE).alias("_z"), cells["inside"],
+                       _scan(cells["edges"], cells["side"], F.col("_px"), F.col("_py")).alias("_acc"))
+    cand = cand.withColumn("_st", F.when(F.col("_z").isNull(), 0).when(F.col("inside"), 2)
+                           .when(F.col("_acc") >= ON_OUTLINE // 2, 1)
+                           .when(F.shiftright(F.col("_acc") - 1, 39) == 0, 2).otherwise(0))
     per_row = cand.groupBy("_rid").agg(
         *[F.first(c).alias(c) for c in cols], F.first("_n").alias("_n"),
         F.collect_list(F.struct(F.col("_z").alias("z"), F.col("_k").alias("k"),

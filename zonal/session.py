@@ -62,3 +62,4 @@ def maybe_broadcast(df: DataFrame, size_bytes: int,
                     limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """Broadcast hint only for a side whose measured size is under ``limit``."""
     return F.broadcast(df) if size_bytes <= limit else df
+
