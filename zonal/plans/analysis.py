@@ -15,6 +15,21 @@ from zonal.session import cut_lineage, run_folder
 from zonal.sources.geojson import feature, multipolygon_from_wkb, write_feature_collections
 from zonal.sources.tables import FACILITY_LAYERS, ZONE_TABLE
 
+# Reference SQL (DuckDB) for the table checks; tests compare the Spark jobs
+# with these over the same tables.
+DISTINCT_HOUSING_ROWS_SQL = r"""
+SELECT DISTINCT * FROM housing_units
+"""
+
+DISTINCT_SCHOOL_REGIMES_SQL = r"""
+SELECT DISTINCT regimen FROM schools
+"""
+
+FIRST_TEN_HOUSING_ROWS_SQL = r"""
+SELECT * FROM housing_units ORDER BY id LIMIT 10
+"""
+
+
 # The colour column of each gold table on the map.
 MAP_VALUES = {"health": "hospitales_por_10k", "schools": "colegios_por_10k",
               "housing": "num_viviendas", "social": "centros_totales"}

@@ -16,6 +16,46 @@ from zonal.sources.geoparquet import write_geoparquet
 from zonal.sources.tables import CENSUS_TABLE, ZONE_TABLE
 
 
+# Reference SQL (DuckDB) for the cleaning steps; tests compare the Spark
+# jobs with these over the same tables.
+ZONE_NAMES_NORMALISED_SQL = r"""
+SELECT piece_id, nombre, regexp_replace(upper(nombre), '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g') AS nombre_norm
+FROM district_pieces
+"""
+
+CENSUS_NAMES_WITHOUT_ORDINAL_SQL = r"""
+SELECT c1 AS Distrito, regexp_replace(upper(regexp_replace(c1, '^[\s\x{00A0}]*[0-9]+\.[\s\x{00A0}]*', '')), '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g') AS nombre_norm
+FROM padron_cells
+WHERE workbook = 'padro_districtes_2024.xlsx' AND sheet = '6' AND row_num >= 4 AND c1 IS NOT NULL
+"""
+
+CENSUS_NAMES_ALIASED_SQL = r"""
+SELECT Distrito, nombre_norm, CASE WHEN nombre_norm = 'SAÏDELL' THEN 'SAIDELL' WHEN nombre_norm = 'SANT MARTÍ' THEN 'SANT MARTI' WHEN nombre_norm = 'VILARS MARÍTIMS' THEN 'VILARS MARITIMS' WHEN nombre_norm = 'ALGUERÓS' THEN 'ALGUEROS' WHEN nombre_norm = 'VILES DEL NORD' THEN 'VILARS DEL NORD' WHEN nombre_norm = 'VILES DE PONENT' THEN 'VILARS DE PONENT' WHEN nombre_norm = 'VILES DEL SUD' THEN 'VILARS DEL SUD' ELSE nombre_norm END AS nombre_match
+FROM (
+  SELECT c1 AS Distrito, regexp_replace(upper(regexp_replace(c1, '^[\s\x{00A0}]*[0-9]+\.[\s\x{00A0}]*', '')), '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g') AS nombre_norm
+  FROM padron_cells
+  WHERE workbook = 'padro_districtes_2024.xlsx' AND sheet = '6' AND row_num >= 4 AND c1 IS NOT NULL
+)
+"""
+
+CENSUS_C3_NUMBERS_SQL = r"""
+SELECT workbook, sheet, row_num, TRY_CAST(NULLIF(regexp_extract(c3, '^[\s\x{00A0}]*([+-]?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[\s\x{00A0}]*$', 1), '') AS DOUBLE) AS value FROM padron_cells
+"""
+
+CENSUS_C6_PERCENT_SQL = r"""
+SELECT workbook, sheet, row_num, TRY_CAST(NULLIF(regexp_extract(replace(replace(c6, '%', ''), 'nan', ''), '^[\s\x{00A0}]*([+-]?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[\s\x{00A0}]*$', 1), '') AS DOUBLE) AS value FROM padron_cells
+"""
+
+NON_FOOTNOTE_CENSUS_ROWS_SQL = r"""
+SELECT workbook, sheet, row_num, c1 FROM padron_cells
+WHERE c1 IS NULL OR NOT (strpos(c1, 'Nota:') > 0 OR strpos(c1, 'Fuente:') > 0)
+"""
+
+PIECES_OF_ZONE_17_SQL = r"""
+SELECT piece_id, coddistrit, nombre FROM district_pieces WHERE coddistrit = '17'
+"""
+
+
 def normalize_zone_names(spark: SparkSession, folder: str) -> DataFrame:
     """Zone names upper-cased with outer white space removed, accents kept."""
     p = city(spark, folder).table(ZONE_TABLE)
