@@ -19,7 +19,7 @@ from zonal.operators.spatial import ZoneIndex, assign, build_index
 from zonal.session import cut_lineage
 from zonal.sources.census import clean_census, silver_census
 from zonal.sources.tables import (CENSUS_TABLE, FACILITY_LAYERS, ZONE_TABLE, read_layer,
-                                  read_table, table_path)
+                                  read_silver_layer, read_table, table_path)
 
 ZONE_KEY = "coddistrit"
 ZONES_CRS = 4326
@@ -28,11 +28,18 @@ _CACHE: dict[tuple, "City"] = {}
 
 
 class City:
-    """Tables of one folder, with the zone dimension built on first use."""
+    """Tables of one folder, with the zone dimension built on first use.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    By default point layers and census cells are read from the folder's raw
+    tables.  With ``silver`` (a folder written by the silver jobs) the point
+    layers come from the silver GeoParquet tables and the census from the
+    silver census table instead.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, silver: str | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.silver = silver.rstrip("/") if silver else None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
@@ -49,6 +56,8 @@ class City:
 
     def census(self, workbook: str | None = None) -> DataFrame:
         """Cleaned census rows (footnotes dropped, names ready to match)."""
+        if self.silver:
+            return clean_census(self.spark.read.parquet(f"{self.silver}/silver_census"))
         cells = self.table(CENSUS_TABLE)
         return clean_census(silver_census(cells) if workbook is None
                             else silver_census(cells, workbook))
@@ -66,6 +75,8 @@ class City:
                             population().alias("Poblacion_2024"))
 
     def layer(self, name: str, columns: list[str] | None = None) -> DataFrame:
+        if self.silver:
+            return read_silver_layer(self.spark, f"{self.silver}/silver_{name}", name, columns)
         return read_layer(self.spark, self.folder, name, columns)
 
     def assigned(self, name: str, columns: list[str] | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonal.functions.geometry import with_positions
+from zonal.functions.geometry import members, wkb_to_geometry, with_positions
 
 ZONE_TABLE = "district_pieces"
 CENSUS_TABLE = "padron_cells"
@@ -53,3 +53,15 @@ def read_layers(spark: SparkSession, folder: str, names: list[str] | None = None
         df = read_layer(spark, folder, n)
         out = df if out is None else out.unionByName(df)
     return out
+
+
+def read_silver_layer(spark: SparkSession, path: str, name: str,
+                      columns: list[str] | None = None) -> DataFrame:
+    """A silver point layer (WKB geometry) in the same shape as ``read_layer``."""
+    df = spark.read.parquet(path)
+    fid = feature_id_column(df)
+    keep = [c for c in (columns or []) if c not in (fid, "geometry")]
+    g = df.select(F.lit(name).alias("layer"), F.col(fid).cast("long").alias("feature_id"), *keep,
+                  wkb_to_geometry(F.col("geometry")).alias("_g"))
+    return g.select("layer", "feature_id", *keep, F.col("_g.type").alias("geom_type"),
+                    F.when(F.col("_g").isNotNull(), members(F.col("_g"))).alias("pos"))
