@@ -94,11 +94,17 @@ def _wkb_to_struct(buf):
 
 
 @F.pandas_udf(GEOMETRY)
-def wkb_to_geometry(wkb: pd.Series) -> pd.DataFrame:
-    """WKB binary -> geometry struct; NULL or undecodable input gives NULL."""
+def _decode_wkb(wkb: pd.Series) -> pd.DataFrame:
     rows = [_wkb_to_struct(b) for b in wkb]
-    return pd.DataFrame({"type": [r["type"] if r else None for r in rows],
-                         "coords": [r["coords"] if r else None for r in rows]})
+    return pd.DataFrame({
+        "type": pd.Series([r["type"] if r else None for r in rows], dtype=object),
+        "coords": pd.Series([r["coords"] if r else None for r in rows], dtype=object)})
+
+
+def wkb_to_geometry(wkb: Column) -> Column:
+    """WKB binary -> geometry struct; NULL or undecodable input gives NULL."""
+    g = _decode_wkb(wkb)
+    return F.when(g["type"].isNotNull(), g)
 
 
 def encode_wkb(name: str, parts) -> bytes:
@@ -133,22 +139,43 @@ def encode_wkb(name: str, parts) -> bytes:
 
 
 @F.pandas_udf(T.BinaryType())
-def geometry_to_wkb(geom: pd.DataFrame) -> pd.Series:
-    """Geometry struct -> little-endian WKB; NULL stays NULL."""
-    types, coords = geom["type"], geom["coords"]
+def _encode_flat(kind: pd.Series, part_sizes: pd.Series, ring_sizes: pd.Series,
+                 xs: pd.Series, ys: pd.Series) -> pd.Series:
     out = []
-    for t, c in zip(types, coords):
-        if t is None or c is None:
+    for t, ps, rs, x, y in zip(kind, part_sizes, ring_sizes, xs, ys):
+        if t is None or ps is None:
             out.append(None)
             continue
-        parts = [[[(v["x"], v["y"]) for v in r] for r in p] for p in c]
-        if t == "Point" and not parts:
+        if t == "Point" and len(ps) == 0:
             out.append(struct.pack("<BIdd", 1, 1, float("nan"), float("nan")))
-        else:
-            out.append(encode_wkb(t, parts))
+            continue
+        parts, r, v = [], 0, 0
+        for n_rings in ps:
+            rings = []
+            for _ in range(int(n_rings)):
+                n = int(rs[r])
+                rings.append(list(zip(x[v:v + n].tolist(), y[v:v + n].tolist())))
+                r, v = r + 1, v + n
+            parts.append(rings)
+        out.append(encode_wkb(t, parts))
     return pd.Series(out, dtype=object)
 
 
+def geometry_to_wkb(geom: Column) -> Column:
+    """Geometry struct -> little-endian WKB; NULL stays NULL.
+
+    The struct is handed to the encoder as flat arrays (sizes and
+    coordinates), which cross the Arrow boundary without per-ring objects.
+    """
+    rings = F.flatten(geom["coords"])
+    verts = F.flatten(rings)
+    return _encode_flat(geom["type"],
+                        F.transform(geom["coords"], lambda p: F.size(p)),
+                        F.transform(rings, lambda r: F.size(r)),
+                        F.transform(verts, lambda v: v["x"]),
+                        F.transform(verts, lambda v: v["y"]))
+
+
 # --------------------------------------------------------------------------
 # GeoJSON geometry text -> geometry (JVM-side)
 # --------------------------------------------------------------------------
