@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zonal.functions.geometry import encode_wkb, ring_area, wkb_to_geometry
+from zonal.session import cut_lineage
 
 EDGE_COLS = ["x1", "y1", "x2", "y2"]
 
@@ -205,14 +206,17 @@ class Zones:
 
 
 def dissolve(pieces: DataFrame, by: str = "coddistrit", geometry: str = "geometry",
-             order: Column | None = None, attributes: list[str] | None = None) -> Zones:
+             order: Column | None = None, attributes: list[str] | None = None,
+             materialize: bool = False) -> Zones:
     """One row per non-NULL key: the union of its polygons and, per column,
     the first non-NULL value in row order.
 
     ``order`` defaults to the table's file order, so ``pieces`` must then be
     a direct file scan.  Output columns: key, attributes, ``n_polygons``,
     ``n_holes``, ``area`` (planar, in squared CRS units) and ``geometry``
-    (WKB of the union).
+    (WKB of the union).  With ``materialize`` the outline edges and the
+    zone table are written to the checkpoint folder, so both are computed
+    once however often they are used.
     """
     if attributes is None:
         attributes = [c for c in pieces.columns if c not in (by, geometry)]
@@ -220,12 +224,16 @@ def dissolve(pieces: DataFrame, by: str = "coddistrit", geometry: str = "geometr
     attrs = (pieces.filter(F.col(by).isNotNull()).groupBy(by)
              .agg(*first_non_null(attributes, order)))
     edges = boundary_edges(pieces, by, geometry)
+    if materialize:
+        edges = cut_lineage(edges)
     shapes = assemble_polygons(edges, by)
     table = attrs.join(shapes, by, "left").select(
         by, *attributes,
         F.coalesce("n_polygons", F.lit(0)).alias("n_polygons"),
         F.coalesce("n_holes", F.lit(0)).alias("n_holes"),
         F.coalesce("area", F.lit(0.0)).alias("area"), "geometry")
+    if materialize:
+        table = cut_lineage(table)
     return Zones(table=table, edges=edges, key=by)
 
 

@@ -148,43 +148,40 @@ def _cross(e: Column, px: Column, py: Column) -> Column:
     return (e["x2"] - e["x1"]) * (py - e["y1"]) - (e["y2"] - e["y1"]) * (px - e["x1"])
 
 
-# One pass over a cell's edges gives both answers: the accumulator adds
-# ON_OUTLINE for an edge through the point and +-1 per signed crossing of the
-# ray, so it is on the outline when >= ON_OUTLINE / 2, else it holds the
-# winding number.  A ray to the left counts crossings with opposite sign.
-ON_OUTLINE = 1 << 40
+def on_outline(edges: Column, px: Column, py: Column) -> Column:
+    """The point lies on one of the edges (exact: zero cross product, in the box)."""
+    return F.exists(edges, lambda e: (_cross(e, px, py) == 0)
+                    & (px >= F.least(e["x1"], e["x2"])) & (px <= F.greatest(e["x1"], e["x2"]))
+                    & (py >= F.least(e["y1"], e["y2"])) & (py <= F.greatest(e["y1"], e["y2"])))
 
 
-def _scan(edges: Column, side: Column, px: Column, py: Column) -> Column:
+def winding(edges: Column, side: Column, px: Column, py: Column) -> Column:
+    """Winding number from the signed crossings of a ray to the right
+    (``side`` = 1) or to the left (``side`` = -1) of the point.
+
+    An edge going up counts +1 when the point is on its left for a right
+    ray; a left ray sees the same crossings with the opposite sign.  With
+    ``k`` = +-1 for an edge spanning the ray's height, the edge is crossed
+    exactly when ``k * cross > 0`` and then contributes ``k``.
+    """
     def step(acc, e):
-        c = _cross(e, px, py)
-        on = ((c == 0) & (px >= F.least(e["x1"], e["x2"])) & (px <= F.greatest(e["x1"], e["x2"]))
-              & (py >= F.least(e["y1"], e["y2"])) & (py <= F.greatest(e["y1"], e["y2"])))
-        up = (e["y1"] <= py) & (e["y2"] > py)
-        down = (e["y2"] <= py) & (e["y1"] > py)
-        right = side > 0
-        delta = (F.when(on, F.lit(ON_OUTLINE))
-                 .when(up & right & (c > 0), 1).when(down & right & (c < 0), -1)
-                 .when(up & ~right & (c < 0), -1).when(down & ~right & (c > 0), 1)
-                 .otherwise(0)).cast("long")
-        return acc + delta
-    return F.aggregate(edges, F.lit(0).cast("long"), step)
+        k = (F.when((e["y1"] <= py) & (e["y2"] > py), side)
+             .when((e["y2"] <= py) & (e["y1"] > py), -side).otherwise(0))
+        return acc + F.when(k * _cross(e, px, py) > 0, k).otherwise(0)
+    return F.aggregate(edges, F.lit(0), step)
 
 
 def status(inside: Column, edges: Column, side: Column, px: Column, py: Column) -> Column:
     """2 = interior, 1 = on the outline, 0 = outside (for a candidate cell)."""
-    acc = _scan(edges, side, px, py)
     return (F.when(inside, 2)
-            .when(acc >= ON_OUTLINE // 2, 1)
-            .when(acc != 0, 2)
+            .when(on_outline(edges, px, py), 1)
+            .when(winding(edges, side, px, py) > 0, 2)
             .otherwise(0))
 
 
 def interior(inside: Column, edges: Column, side: Column, px: Column, py: Column) -> Column:
-    """Interior test with one scan: winding in [1, ON_OUTLINE / 2) (zones lie
-    left of their edges, so inside means a positive winding number)."""
-    acc = _scan(edges, side, px, py)
-    return inside | (F.shiftright(acc - 1, 39) == 0)
+    """Zones lie left of their edges, so inside means a positive winding."""
+    return inside | (~on_outline(edges, px, py) & (winding(edges, side, px, py) > 0))
 
 
 # --------------------------------------------------------------------------
@@ -229,11 +226,10 @@ def assign(points: DataFrame, index: ZoneIndex, pos: str = "pos",
     mem = mem.withColumns({"_px": F.col("_v.x"), "_py": F.col("_v.y")}).withColumns(
         {"_pr": F.floor(F.col("_py") / s), "_pc": F.floor(F.col("_px") / s)})
     cand = mem.join(cells, (F.col("_pr") == cells["_r"]) & (F.col("_pc") == cells["_c"]), "left")
-    cand = cand.select("_rid", "_n", *cols, "_k", F.col(ZONE).alias("_z"), cells["inside"],
-                       _scan(cells["edges"], cells["side"], F.col("_px"), F.col("_py")).alias("_acc"))
-    cand = cand.withColumn("_st", F.when(F.col("_z").isNull(), 0).when(F.col("inside"), 2)
-                           .when(F.col("_acc") >= ON_OUTLINE // 2, 1)
-                           .when(F.shiftright(F.col("_acc") - 1, 39) == 0, 2).otherwise(0))
+    cand = cand.select("_rid", "_n", *cols, "_k", F.col(ZONE).alias("_z"),
+                       F.when(F.col(ZONE).isNull(), 0).otherwise(
+                           status(cells["inside"], cells["edges"], cells["side"], F.col("_px"), F.col("_py")))
+                       .alias("_st"))
     per_row = cand.groupBy("_rid").agg(
         *[F.first(c).alias(c) for c in cols], F.first("_n").alias("_n"),
         F.collect_list(F.struct(F.col("_z").alias("z"), F.col("_k").alias("k"),

@@ -39,7 +39,7 @@ def _gold(spark: SparkSession, folder: str, which: str) -> DataFrame:
     c = city(spark, folder)
     build = {"health": gold_health_table, "schools": gold_schools_table,
              "housing": gold_housing_table, "social": gold_social_centres_table}[which]
-    return build(c)
+    return c.gold(which, build)
 
 
 def mean_by_name_of(spark: SparkSession, folder: str, table: str = "housing",
@@ -142,12 +142,10 @@ def service_comparison(spark: SparkSession, folder: str) -> DataFrame:
 def coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per layer: rows, assigned rows, zones with population or facilities, totals."""
     c = city(spark, folder)
-    a = c.assigned_all()
-    per_layer = a.groupBy("layer").agg(
-        F.count(F.lit(1)).alias("_out"),
-        F.count_if(F.col(ZONE_KEY).isNull()).alias("_unassigned"),
-        F.count(ZONE_KEY).alias("total_facilities"),
-        F.count_distinct(ZONE_KEY).alias("n_zones_with_facilities"))
+    per_layer = c.all_counts.groupBy("layer").agg(
+        F.coalesce(F.sum(F.when(F.col(ZONE_KEY).isNull(), F.col("n"))), F.lit(0)).alias("_unassigned"),
+        F.coalesce(F.sum(F.when(F.col(ZONE_KEY).isNotNull(), F.col("n"))), F.lit(0)).alias("total_facilities"),
+        F.count(ZONE_KEY).alias("n_zones_with_facilities"))
     pop = c.zone_population.agg(
         F.count(F.lit(1)).alias("n_zones"),
         F.count_if(F.col("Poblacion_2024") > 0).alias("n_zones_with_population"),

@@ -92,7 +92,7 @@ def facilities_in_zones(spark: SparkSession, folder: str, pattern: str = "vilars
 
 def count_by_zone(spark: SparkSession, folder: str, layer: str = "youth_centres") -> DataFrame:
     """Rows of a layer per zone, for zones holding at least one."""
-    return layer_counts(city(spark, folder).assigned(layer)).select(ZONE_KEY, "n")
+    return city(spark, folder).counts(layer)
 
 
 def attach_counts(spark: SparkSession, folder: str, layer: str = "youth_centres") -> DataFrame:
@@ -103,7 +103,10 @@ def attach_counts(spark: SparkSession, folder: str, layer: str = "youth_centres"
 
 def _social(spark: SparkSession, folder: str) -> DataFrame:
     c = city(spark, folder)
-    counts = layer_counts(c.assigned_all(list(SOCIAL_LAYERS)))
+    counts = None
+    for lyr in SOCIAL_LAYERS:
+        part = c.counts(lyr).withColumn("layer", F.lit(lyr))
+        counts = part if counts is None else counts.unionByName(part)
     return counts.groupBy(ZONE_KEY).agg(*[
         F.sum(F.when(F.col("layer") == lyr, F.col("n"))).cast("long").alias(col)
         for lyr, col in SOCIAL_LAYERS.items()])
@@ -126,7 +129,7 @@ def row_total_by_zone(spark: SparkSession, folder: str) -> DataFrame:
 
 def _youth_with_population(spark: SparkSession, folder: str) -> DataFrame:
     c = city(spark, folder)
-    counts = layer_counts(c.assigned("youth_centres")).select(ZONE_KEY, "n")
+    counts = c.counts("youth_centres")
     return (c.zone_population.select(ZONE_KEY, F.col("Poblacion_2024").alias("pop"))
             .join(counts, ZONE_KEY, "left")
             .withColumn("n", F.coalesce("n", F.lit(0)).cast("long")))

@@ -47,8 +47,7 @@ class City:
     @cached_property
     def zones(self) -> Zones:
         """Dissolved zones (key, attributes, counts, area, WKB union)."""
-        z = dissolve(self.table(ZONE_TABLE), by=ZONE_KEY)
-        return Zones(table=cut_lineage(z.table), edges=cut_lineage(z.edges), key=ZONE_KEY)
+        return dissolve(self.table(ZONE_TABLE), by=ZONE_KEY, materialize=True)
 
     @cached_property
     def index(self) -> ZoneIndex:
@@ -83,6 +82,35 @@ class City:
         """Rows of a point layer with the containing zone (NULL if none)."""
         return assign(self.layer(name, columns), self.index, "pos", ZONE_KEY)
 
+    def counts(self, name: str) -> DataFrame:
+        """(zone, n) for one layer, kept for the session once computed."""
+        memo = self.__dict__.setdefault("_counts", {})
+        if name not in memo:
+            every = self.__dict__.get("_all_counts")
+            if every is not None:
+                memo[name] = every.filter(F.col("layer") == name).select(ZONE_KEY, "n")
+            else:
+                memo[name] = cut_lineage(layer_counts(self.assigned(name)).select(ZONE_KEY, "n"))
+        return memo[name]
+
+    @property
+    def all_counts(self) -> DataFrame:
+        """(layer, zone, n) for every layer, unassigned rows under a NULL
+        zone: the finest grain of the counting jobs, one pass over all layers."""
+        if "_all_counts" not in self.__dict__:
+            counts = (self.assigned_all().groupBy("layer", ZONE_KEY)
+                      .agg(F.count(F.lit(1)).alias("n")))
+            self.__dict__["_all_counts"] = cut_lineage(counts)
+            self.__dict__.setdefault("_counts", {}).clear()
+        return self.__dict__["_all_counts"]
+
+    def gold(self, name: str, build) -> DataFrame:
+        """A gold table of this session, built once."""
+        memo = self.__dict__.setdefault("_gold", {})
+        if name not in memo:
+            memo[name] = cut_lineage(build(self))
+        return memo[name]
+
     def assigned_all(self, names: list[str] | None = None) -> DataFrame:
         """All layers in one pass: one union of scans, one join."""
         names = names or FACILITY_LAYERS

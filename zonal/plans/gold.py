@@ -41,7 +41,7 @@ def _write(df: DataFrame, spark: SparkSession, name: str, out: str | None) -> Da
 
 def zone_counts(c: City, layer: str) -> DataFrame:
     """(zone, n): rows of one layer inside each zone."""
-    return layer_counts(c.assigned(layer)).select(ZONE_KEY, "n")
+    return c.counts(layer)
 
 
 def gold_health_table(c: City) -> DataFrame:
@@ -55,7 +55,8 @@ def gold_health_table(c: City) -> DataFrame:
 
 def gold_health(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Health facilities per zone and per 10,000 inhabitants (GeoParquet)."""
-    return _write(gold_health_table(city(spark, folder)), spark, "gold_health", out)
+    c = city(spark, folder)
+    return _write(c.gold("health", gold_health_table), spark, "gold_health", out)
 
 
 def _fine_counts(c: City, layer: str, cats: list[str]) -> DataFrame:
@@ -95,7 +96,8 @@ def gold_schools_table(c: City) -> DataFrame:
 
 def gold_schools(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Schools per zone, per 10,000 inhabitants, by folded ownership regime."""
-    return _write(gold_schools_table(city(spark, folder)), spark, "gold_schools", out)
+    c = city(spark, folder)
+    return _write(c.gold("schools", gold_schools_table), spark, "gold_schools", out)
 
 
 def gold_housing_table(c: City) -> DataFrame:
@@ -122,7 +124,8 @@ def gold_housing_table(c: City) -> DataFrame:
 
 def gold_housing(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Protected dwellings per zone, per 10,000, by promoter and by tenure."""
-    return _write(gold_housing_table(city(spark, folder)), spark, "gold_housing", out)
+    c = city(spark, folder)
+    return _write(c.gold("housing", gold_housing_table), spark, "gold_housing", out)
 
 
 SOCIAL_LAYERS = {"youth_centres": "num_juv", "elderly_centres": "num_may",
@@ -132,10 +135,13 @@ SOCIAL_LAYERS = {"youth_centres": "num_juv", "elderly_centres": "num_may",
 def combined_social_counts(c: City) -> DataFrame:
     """Zones holding a centre of any of the three layers; 0 for a missing layer.
 
-    One pass: the three layers are assigned together and counted with one
-    conditional aggregate (instead of joining three count tables).
+    The three small count tables are stacked and folded with one conditional
+    aggregate (instead of chained outer joins).
     """
-    counts = layer_counts(c.assigned_all(list(SOCIAL_LAYERS)))
+    counts = None
+    for lyr in SOCIAL_LAYERS:
+        part = c.counts(lyr).withColumn("layer", F.lit(lyr))
+        counts = part if counts is None else counts.unionByName(part)
     return counts.groupBy(ZONE_KEY).agg(*[
         F.coalesce(F.sum(F.when(F.col("layer") == lyr, F.col("n"))), F.lit(0)).cast("long").alias(col)
         for lyr, col in SOCIAL_LAYERS.items()])
@@ -153,19 +159,20 @@ def gold_social_centres_table(c: City) -> DataFrame:
 
 def gold_social_centres(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Youth, elderly and civic centres per zone, their total and rate."""
-    return _write(gold_social_centres_table(city(spark, folder)), spark, "gold_social_centres", out)
+    c = city(spark, folder)
+    return _write(c.gold("social", gold_social_centres_table), spark, "gold_social_centres", out)
 
 
 def zone_point_counts_by_layer(spark: SparkSession, folder: str) -> DataFrame:
     """(layer, zone, n) for all six layers from one join over their union."""
     c = city(spark, folder)
-    return layer_counts(c.assigned_all()).select("layer", ZONE_KEY, "n")
+    return c.all_counts.filter(F.col(ZONE_KEY).isNotNull()).select("layer", ZONE_KEY, "n")
 
 
 def zone_indicators_all_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and per-10,000 rates of all six layers per zone, one pass."""
     c = city(spark, folder)
-    counts = layer_counts(c.assigned_all())
+    counts = c.all_counts.filter(F.col(ZONE_KEY).isNotNull())
     wide = counts.groupBy(ZONE_KEY).agg(*[
         F.sum(F.when(F.col("layer") == lyr, F.col("n"))).alias(f"n_{LAYER_SHORT[lyr]}")
         for lyr in FACILITY_LAYERS])

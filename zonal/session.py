@@ -37,13 +37,16 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the checkpoint folder.
+    """Materialise ``df`` as a Parquet table in the shared folder, read back.
 
-    Reliable checkpoints survive the loss of executors, unlike cached or
-    locally checkpointed data.
+    The table survives the loss of executors (unlike cached or locally
+    checkpointed data) and costs one job; an RDD checkpoint would compute
+    the plan twice.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/zonal-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def estimated_bytes(df: DataFrame, array_col: str | None = None,
