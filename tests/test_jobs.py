@@ -169,6 +169,10 @@ def test_layer_counts_agree_across_jobs(spark, tables):
             assert r[f"n_{s}"] == long.get((layer, r.coddistrit), 0)
     lookup = assignments.facility_zone_assignment(spark, tables)
     assert lookup.filter(F.col("coddistrit").isNotNull()).count() == sum(long.values())
+    by_zone = assignments.count_by_zone(spark, tables, "housing_units").collect()
+    assert all(r.coddistrit is not None for r in by_zone)
+    assert {r.coddistrit: r.n for r in by_zone} == {
+        z: n for (lyr, z), n in long.items() if lyr == "housing_units"}
     audit = {r.layer: r for r in analysis.coverage_audit(spark, tables).collect()}
     for layer in gold.LAYER_SHORT:
         assert audit[layer].total_facilities == sum(n for (lyr, _), n in long.items() if lyr == layer)

@@ -88,7 +88,8 @@ class City:
         if name not in memo:
             every = self.__dict__.get("_all_counts")
             if every is not None:
-                memo[name] = every.filter(F.col("layer") == name).select(ZONE_KEY, "n")
+                memo[name] = (every.filter((F.col("layer") == name) & F.col(ZONE_KEY).isNotNull())
+                              .select(ZONE_KEY, "n"))
             else:
                 memo[name] = cut_lineage(layer_counts(self.assigned(name)).select(ZONE_KEY, "n"))
         return memo[name]
