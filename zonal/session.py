@@ -66,3 +66,16 @@ def maybe_broadcast(df: DataFrame, size_bytes: int,
     """Broadcast hint only for a side whose measured size is under ``limit``."""
     return F.broadcast(df) if size_bytes <= limit else df
 
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a narrow scan over the available cores.
+
+    Large inputs already arrive in many splits and are left alone.  A table
+    stored as one unsplittable block (a single Parquet row group) would
+    otherwise be parsed and joined by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonal.functions.geometry import members, wkb_to_geometry, with_positions
+from zonal.session import spread
 
 ZONE_TABLE = "district_pieces"
 CENSUS_TABLE = "padron_cells"
@@ -42,7 +43,7 @@ def read_layer(spark: SparkSession, folder: str, name: str,
     keep = [c for c in (columns or []) if c not in (fid, "geometry")]
     base = df.select(F.lit(name).alias("layer"), F.col(fid).cast("long").alias("feature_id"),
                      *keep, "geometry")
-    return with_positions(base, "geometry", drop=True)
+    return with_positions(spread(base), "geometry", drop=True)
 
 
 def read_layers(spark: SparkSession, folder: str, names: list[str] | None = None) -> DataFrame:
