@@ -145,17 +145,21 @@ def _from_lonlat(lon: Column, lat: Column, srid: int) -> tuple[Column, Column]:
     return projection(srid).forward(lon, lat)
 
 
+def _same(from_srid: int, to_srid: int) -> bool:
+    """Both CRSs supported, and converting between them changes nothing."""
+    for s in (from_srid, to_srid):
+        if not supported(s):
+            raise ValueError(f"unsupported CRS EPSG:{s}")
+    return from_srid == to_srid or (from_srid in GEOGRAPHIC and to_srid in GEOGRAPHIC)
+
+
 def transform(x: Column, y: Column, from_srid: int, to_srid: int) -> tuple[Column, Column]:
     """Column expressions for (x, y) converted between two supported CRSs.
 
     Equal CRSs (or the two geographic ones) leave the columns untouched, so
     the values stay bit-identical.
     """
-    for s in (from_srid, to_srid):
-        if not supported(s):
-            raise ValueError(f"unsupported CRS EPSG:{s}")
-    same = from_srid == to_srid or (from_srid in GEOGRAPHIC and to_srid in GEOGRAPHIC)
-    if same:
+    if _same(from_srid, to_srid):
         return x, y
     lon, lat = _to_lonlat(x, y, from_srid)
     return _from_lonlat(lon, lat, to_srid)
@@ -163,9 +167,7 @@ def transform(x: Column, y: Column, from_srid: int, to_srid: int) -> tuple[Colum
 
 def transform_geometry(geom: Column, from_srid: int, to_srid: int) -> Column:
     """A geometry struct with every vertex converted; a no-op for equal CRSs."""
-    same = from_srid == to_srid or (from_srid in GEOGRAPHIC and to_srid in GEOGRAPHIC)
-    if same:
-        transform(F.lit(0.0), F.lit(0.0), from_srid, to_srid)
+    if _same(from_srid, to_srid):
         return geom
 
     def vertex(v):
@@ -174,3 +176,15 @@ def transform_geometry(geom: Column, from_srid: int, to_srid: int) -> Column:
     coords = F.transform(geom["coords"], lambda p: F.transform(
         p, lambda r: F.transform(r, vertex)))
     return F.when(geom.isNotNull(), F.struct(geom["type"].alias("type"), coords.alias("coords")))
+
+
+def transform_positions(positions: Column, from_srid: int, to_srid: int) -> Column:
+    """An ``array<struct<x, y>>`` of positions converted between CRSs; the
+    column itself when nothing changes (values stay bit-identical)."""
+    if _same(from_srid, to_srid):
+        return positions
+
+    def vertex(v):
+        nx, ny = transform(v["x"], v["y"], from_srid, to_srid)
+        return F.struct(nx.alias("x"), ny.alias("y"))
+    return F.transform(positions, vertex)

@@ -11,13 +11,15 @@ from edges, in Spark:
    (a seam, or a hole filled by another piece) and is dropped.
 
 The remaining directed edges are the union's outline.  They drive the
-spatial join directly; only the final polygon assembly (stitching edges
-into rings and writing WKB) runs per zone as a small pandas helper.
+spatial join directly.  Two small helpers run inside tasks: cutting each
+piece's WKB into oriented edges (numpy, per row) and the final polygon
+assembly per zone (stitching edges into rings and writing WKB).
 """
 
 from __future__ import annotations
 
 import math
+import struct
 from dataclasses import dataclass
 
 import pandas as pd
@@ -25,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zonal.functions.geometry import encode_wkb, ring_area, wkb_to_geometry
+from zonal.functions.geometry import encode_wkb
 from zonal.session import cut_lineage
 
 EDGE_COLS = ["x1", "y1", "x2", "y2"]
@@ -42,39 +44,108 @@ def first_non_null(cols: list[str], order: Column) -> list[Column]:
     return [F.min_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(c) for c in cols]
 
 
-def _oriented_rings(geom_df: DataFrame, key: str) -> DataFrame:
-    """One row per ring, oriented with the interior on its left."""
-    parts = geom_df.select(key, F.explode("geom.coords").alias("part"))
-    rings = parts.select(key, F.posexplode("part").alias("ri", "ring"))
-    closed = F.when(
-        (F.size("ring") > 0) & ((F.col("ring")[0]["x"] != F.element_at("ring", -1)["x"])
-                                | (F.col("ring")[0]["y"] != F.element_at("ring", -1)["y"])),
-        F.concat("ring", F.array(F.col("ring")[0]))).otherwise(F.col("ring"))
-    rings = rings.withColumn("ring", closed).filter(F.size("ring") >= 4)
-    area = ring_area(F.col("ring"))
-    flip = ((F.col("ri") == 0) & (area < 0)) | ((F.col("ri") > 0) & (area > 0))
-    return rings.select(key, F.when(flip, F.reverse("ring")).otherwise(F.col("ring")).alias("ring"))
+def polygon_rings(buf: bytes) -> list[list]:
+    """Rings of a WKB Polygon or MultiPolygon as (n, 2) arrays, per polygon.
+
+    Coordinates are read straight from the buffer; extra dimensions (Z, M)
+    are skipped.  Other geometry types give no rings.
+    """
+    import numpy as np
+    out = []
+    pos = 0
+
+    def geom():
+        nonlocal pos
+        order = "<" if buf[pos] == 1 else ">"
+        (code,) = struct.unpack_from(order + "I", buf, pos + 1)
+        pos += 5
+        dims = 2 + bool(code & 0x80000000) + bool(code & 0x40000000)
+        if code & 0x20000000:
+            pos += 4
+        code &= 0x0FFFFFFF
+        if code >= 1000:
+            dims = 2 + (code // 1000 in (1, 2)) + (code // 1000 == 3) * 2
+            code %= 1000
+        if code == 3:
+            (n_rings,) = struct.unpack_from(order + "I", buf, pos)
+            pos += 4
+            rings = []
+            for _ in range(n_rings):
+                (n,) = struct.unpack_from(order + "I", buf, pos)
+                pos += 4
+                arr = np.frombuffer(buf, dtype=order + "f8", count=n * dims, offset=pos)
+                rings.append(arr.reshape(n, dims)[:, :2])
+                pos += 8 * n * dims
+            out.append(rings)
+        elif code == 6:
+            (n_parts,) = struct.unpack_from(order + "I", buf, pos)
+            pos += 4
+            for _ in range(n_parts):
+                geom()
+        else:
+            raise ValueError(f"not a polygonal WKB geometry (type {code})")
+
+    geom()
+    return out
+
+
+def _edge_batches(key: str, geometry: str):
+    """mapInPandas body: WKB polygons -> directed edges, zone on the left."""
+    import numpy as np
+
+    def run(batches):
+        for pdf in batches:
+            keys, cols = [], [[], [], [], []]
+            for k, wkb in zip(pdf[key], pdf[geometry]):
+                if k is None or wkb is None:
+                    continue
+                try:
+                    polys = polygon_rings(bytes(wkb))
+                except (ValueError, struct.error):
+                    continue
+                for rings in polys:
+                    for ri, ring in enumerate(rings):
+                        if len(ring) == 0:
+                            continue
+                        if not np.array_equal(ring[0], ring[-1]):
+                            ring = np.vstack([ring, ring[:1]])
+                        if len(ring) < 4:
+                            continue
+                        x, y = ring[:, 0] - ring[0, 0], ring[:, 1] - ring[0, 1]
+                        area = float(np.sum(x[:-1] * y[1:] - x[1:] * y[:-1]))
+                        if (ri == 0 and area < 0) or (ri > 0 and area > 0):
+                            ring = ring[::-1]
+                        a, b = ring[:-1], ring[1:]
+                        keep = (a[:, 0] != b[:, 0]) | (a[:, 1] != b[:, 1])
+                        a, b = a[keep], b[keep]
+                        keys.extend([k] * len(a))
+                        for c, v in zip(cols, (a[:, 0], a[:, 1], b[:, 0], b[:, 1])):
+                            c.append(v)
+            cat = [np.concatenate(c) if c else np.empty(0) for c in cols]
+            yield pd.DataFrame({key: pd.Series(keys, dtype=object), "ax": cat[0], "ay": cat[1],
+                                "bx": cat[2], "by": cat[3]})
+    return run
 
 
-def boundary_edges(polygons: DataFrame, key: str, geometry: str = "geometry",
-                   decoded: bool = False) -> DataFrame:
+def boundary_edges(polygons: DataFrame, key: str, geometry: str = "geometry") -> DataFrame:
     """Directed outline edges of the union of each key's polygons.
 
-    ``polygons`` holds one polygon or multipolygon per row (WKB unless
-    ``decoded``); rows with a NULL key are ignored.  Returns
-    ``(key, x1, y1, x2, y2)`` with the zone on the left of each edge.
+    ``polygons`` holds one WKB polygon or multipolygon per row; rows with a
+    NULL key are ignored.  Returns ``(key, x1, y1, x2, y2)`` with the zone
+    on the left of each edge.
     """
-    src = polygons.filter(F.col(key).isNotNull())
-    geom = F.col(geometry) if decoded else wkb_to_geometry(F.col(geometry))
-    rings = _oriented_rings(src.select(key, geom.alias("geom")), key)
-    n = F.size("ring")
-    edges = rings.select(key, F.explode(F.arrays_zip(
-        F.slice("ring", 1, n - 1).alias("a"), F.slice("ring", 2, n - 1).alias("b"))).alias("e"))
+    src = polygons.filter(F.col(key).isNotNull()).select(key, geometry)
+    key_type = src.schema[key].dataType.simpleString()
+    edges = src.mapInPandas(_edge_batches(key, geometry),
+                            f"{key} {key_type}, ax double, ay double, bx double, by double")
+    a = F.struct(F.col("ax").alias("x"), F.col("ay").alias("y"))
+    b = F.struct(F.col("bx").alias("x"), F.col("by").alias("y"))
+    edges = edges.select(key, F.struct(a.alias("a"), b.alias("b")).alias("e"))
     a, b = F.col("e.a"), F.col("e.b")
     forward = (a["x"] < b["x"]) | ((a["x"] == b["x"]) & (a["y"] < b["y"]))
     lo = F.when(forward, a).otherwise(b)
     hi = F.when(forward, b).otherwise(a)
-    canon = edges.filter((a["x"] != b["x"]) | (a["y"] != b["y"])).select(
+    canon = edges.select(
         key, lo["x"].alias("lx"), lo["y"].alias("ly"), hi["x"].alias("hx"), hi["y"].alias("hy"),
         F.when(forward, 1).otherwise(-1).alias("d"))
     # One shuffle on (key, edge): repeated edges collapse, opposite ones cancel.

@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonal.functions.crs import transform_positions
 from zonal.operators.dissolve import Zones, dissolve
 from zonal.operators.indicators import first_census_match, population, zones_with_population
 from zonal.operators.spatial import ZoneIndex, assign, build_index
@@ -22,7 +23,8 @@ from zonal.sources.tables import (CENSUS_TABLE, FACILITY_LAYERS, ZONE_TABLE, rea
                                   read_silver_layer, read_table, table_path)
 
 ZONE_KEY = "coddistrit"
-ZONES_CRS = 4326
+ZONES_CRS = 4326   # zone polygons are stored in lon/lat
+LAYERS_CRS = 4326  # GeoJSON geometry without a crs member is lon/lat (RFC 7946)
 
 _CACHE: dict[tuple, "City"] = {}
 
@@ -74,9 +76,12 @@ class City:
                             population().alias("Poblacion_2024"))
 
     def layer(self, name: str, columns: list[str] | None = None) -> DataFrame:
+        """A point layer with its positions in the zones' CRS."""
         if self.silver:
-            return read_silver_layer(self.spark, f"{self.silver}/silver_{name}", name, columns)
-        return read_layer(self.spark, self.folder, name, columns)
+            df = read_silver_layer(self.spark, f"{self.silver}/silver_{name}", name, columns)
+        else:
+            df = read_layer(self.spark, self.folder, name, columns)
+        return df.withColumn("pos", transform_positions(F.col("pos"), LAYERS_CRS, ZONES_CRS))
 
     def assigned(self, name: str, columns: list[str] | None = None) -> DataFrame:
         """Rows of a point layer with the containing zone (NULL if none)."""
