@@ -276,17 +276,6 @@ def single_position(positions: Column) -> Column:
     return F.when(F.size(positions) == 1, positions[0])
 
 
-def geometry_to_geojson(geom: Column) -> Column:
-    """GeoJSON geometry object (as a struct) for a polygonal or point geometry."""
-    def ring_xy(r):
-        return F.transform(r, lambda v: F.array(v["x"], v["y"]))
-    polys = F.transform(geom["coords"], lambda p: F.transform(p, ring_xy))
-    is_multi = F.size(geom["coords"]) > 1
-    return F.when(geom.isNotNull(), F.struct(
-        F.when(is_multi, F.lit("MultiPolygon")).otherwise(F.lit("Polygon")).alias("type"),
-        F.when(is_multi, F.to_json(polys)).otherwise(F.to_json(polys[0])).alias("coordinates")))
-
-
 # --------------------------------------------------------------------------
 # Descriptions (JVM-side)
 # --------------------------------------------------------------------------

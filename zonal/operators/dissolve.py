@@ -25,14 +25,10 @@ from dataclasses import dataclass
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from zonal.functions.geometry import encode_wkb
 from zonal.session import cut_lineage
 
-EDGE_COLS = ["x1", "y1", "x2", "y2"]
-
-
 def row_order(df: DataFrame) -> Column:
     """Position of each row in the table's file order (file, then row)."""
     return F.struct(F.col("_metadata.file_path").alias("f"),
@@ -307,5 +303,3 @@ def dissolve(pieces: DataFrame, by: str = "coddistrit", geometry: str = "geometr
         table = cut_lineage(table)
     return Zones(table=table, edges=edges, key=by)
 
-
-EDGE_SCHEMA = T.StructType([T.StructField(c, T.DoubleType()) for c in EDGE_COLS])

@@ -10,7 +10,7 @@ from zonal.functions.measures import rate_per, rate_per_1000, row_total
 from zonal.functions.text import fold_category, fold_category_compact
 from zonal.operators.indicators import breakdown
 from zonal.operators.spatial import assign
-from zonal.plans.common import ZONE_KEY, ZONES_CRS, city, layer_counts
+from zonal.plans.common import ZONE_KEY, ZONES_CRS, city
 from zonal.plans.gold import SCHOOL_REGIMES, SOCIAL_LAYERS
 from zonal.session import run_folder
 

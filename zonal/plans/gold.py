@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from zonal.functions.measures import row_total
 from zonal.functions.text import fold_category, fold_category_compact
 from zonal.operators.indicators import breakdown, population, rate, with_counts
-from zonal.plans.common import ZONE_KEY, City, city, layer_counts
+from zonal.plans.common import ZONE_KEY, City, city
 from zonal.session import cut_lineage, run_folder
 from zonal.sources.geoparquet import write_geoparquet
 from zonal.sources.tables import FACILITY_LAYERS

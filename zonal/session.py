@@ -61,12 +61,6 @@ def estimated_bytes(df: DataFrame, array_col: str | None = None,
     return n * row_bytes + max(m, 0) * element_bytes
 
 
-def maybe_broadcast(df: DataFrame, size_bytes: int,
-                    limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
-    """Broadcast hint only for a side whose measured size is under ``limit``."""
-    return F.broadcast(df) if size_bytes <= limit else df
-
-
 
 def spread(df: DataFrame) -> DataFrame:
     """Spread a narrow scan over the available cores.

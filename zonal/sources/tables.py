@@ -46,16 +46,6 @@ def read_layer(spark: SparkSession, folder: str, name: str,
     return with_positions(spread(base), "geometry", drop=True)
 
 
-def read_layers(spark: SparkSession, folder: str, names: list[str] | None = None) -> DataFrame:
-    """All point layers as one tagged table (one scan per layer, one stage)."""
-    names = names or FACILITY_LAYERS
-    out = None
-    for n in names:
-        df = read_layer(spark, folder, n)
-        out = df if out is None else out.unionByName(df)
-    return out
-
-
 def read_silver_layer(spark: SparkSession, path: str, name: str,
                       columns: list[str] | None = None) -> DataFrame:
     """A silver point layer (WKB geometry) in the same shape as ``read_layer``."""
