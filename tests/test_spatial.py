@@ -29,6 +29,8 @@ PIECES = [
     (7, "E", "Eps", [square(7, 0, 10, 2)]),                             # overlaps D
     (1, "A", None, [square(0, 0, 2, 2)]),                               # repeated row
     (8, None, "no key", [square(20, 20, 21, 21)]),
+    (9, "F", "Phi", [square(20, 0, 24, 2)]),
+    (10, "F", "Phi", [square(21, 2, 22, 3)]),                           # meets F mid-edge
 ]
 
 
@@ -106,7 +108,9 @@ def expected(geom):
 def test_dissolve_merges_seams_islands_and_repeats(spark):
     z = dissolve(pieces_df(spark), order=F.col("pos"), attributes=["nombre"])
     rows = {r.coddistrit: r for r in z.table.collect()}
-    assert sorted(rows) == ["A", "B", "C", "D", "E"]
+    assert sorted(rows) == ["A", "B", "C", "D", "E", "F"]
+    f = rows["F"]
+    assert (f.n_polygons, f.n_holes) == (1, 0) and f.area == pytest.approx(9.0)
     a = rows["A"]
     assert a.nombre == " Alpha "          # first non-NULL in row order, not cleaned
     assert (a.n_polygons, a.n_holes) == (2, 0)
@@ -151,6 +155,10 @@ CASES = [
     ("multi split between zones", [(1, 1), (3, 6)]),
     ("multi one outside", [(1, 1), (11, 11)]),
     ("multi across the seam", [(1, 1), (2, 1), (3, 1)]),
+    ("T-junction seam", [(21.5, 2)]),
+    ("T-junction outline", [(23, 2)]),
+    ("T-junction corner", [(21, 2)]),
+    ("T-junction upper piece", [(21.5, 2.5)]),
 ]
 
 

@@ -6,8 +6,10 @@ from edges, in Spark:
 
 1. every ring is oriented so the zone lies on its left (outlines
    counter-clockwise, holes clockwise) and cut into directed edges;
-2. identical directed edges are kept once (repeated pieces add nothing);
-3. an edge met in both directions separates two pieces of the same zone
+2. an edge with another piece's vertex inside it is cut there, so pieces
+   meeting along part of an edge share identical edges;
+3. identical directed edges are kept once (repeated pieces add nothing);
+4. an edge met in both directions separates two pieces of the same zone
    (a seam, or a hole filled by another piece) and is dropped.
 
 The remaining directed edges are the union's outline.  They drive the
@@ -123,6 +125,59 @@ def _edge_batches(key: str, geometry: str):
     return run
 
 
+def split_at_vertices(edges: DataFrame, key: str) -> DataFrame:
+    """Cut edges at vertices of the same key lying inside them.
+
+    Where one piece meets another in the middle of an edge (a T-junction),
+    the longer edge is split so the shared part becomes an identical pair
+    that cancellation can remove.  Candidate (edge, vertex) pairs meet on a
+    grid cell; the test is exact (zero cross product, strictly between the
+    endpoints).  Edges without such vertices pass through unchanged.
+    """
+    lengths = edges.select(F.greatest(F.abs(F.col("bx") - F.col("ax")),
+                                      F.abs(F.col("by") - F.col("ay"))).alias("d"))
+    med = lengths.agg(F.percentile_approx("d", 0.5)).first()[0]
+    if not med:
+        return edges
+    s = float(4 * med)
+    e = edges.withColumn("_eid", F.monotonically_increasing_id())
+    e = cut_lineage(e)
+    verts = (e.select(key, F.col("ax").alias("vx"), F.col("ay").alias("vy"))
+             .unionByName(e.select(key, F.col("bx").alias("vx"), F.col("by").alias("vy")))
+             .distinct()
+             .withColumns({"_r": F.floor(F.col("vy") / s), "_c": F.floor(F.col("vx") / s)}))
+    lo_r, hi_r = F.floor(F.least("ay", "by") / s), F.floor(F.greatest("ay", "by") / s)
+    lo_c, hi_c = F.floor(F.least("ax", "bx") / s), F.floor(F.greatest("ax", "bx") / s)
+    cells = e.select(key, "_eid", "ax", "ay", "bx", "by",
+                     F.explode(F.sequence(lo_r, hi_r)).alias("_r"),
+                     F.sequence(lo_c, hi_c).alias("_cs")).select(
+        key, "_eid", "ax", "ay", "bx", "by", "_r", F.explode("_cs").alias("_c"))
+    cross = ((F.col("bx") - F.col("ax")) * (F.col("vy") - F.col("ay"))
+             - (F.col("by") - F.col("ay")) * (F.col("vx") - F.col("ax")))
+    inside = ((cross == 0)
+              & F.col("vx").between(F.least("ax", "bx"), F.greatest("ax", "bx"))
+              & F.col("vy").between(F.least("ay", "by"), F.greatest("ay", "by"))
+              & ~((F.col("vx") == F.col("ax")) & (F.col("vy") == F.col("ay")))
+              & ~((F.col("vx") == F.col("bx")) & (F.col("vy") == F.col("by"))))
+    hits = (cells.join(verts, [key, "_r", "_c"]).filter(inside)
+            .select("_eid", "vx", "vy").distinct())
+    t = (F.col("vx") - F.col("ax")) * (F.col("bx") - F.col("ax")) + \
+        (F.col("vy") - F.col("ay")) * (F.col("by") - F.col("ay"))
+    cuts = (e.join(hits, "_eid")
+            .groupBy("_eid", key, "ax", "ay", "bx", "by")
+            .agg(F.array_sort(F.collect_list(F.struct(t.alias("t"), "vx", "vy"))).alias("_v")))
+    pts = F.concat(F.array(F.struct(F.lit(0.0).alias("t"), F.col("ax").alias("vx"), F.col("ay").alias("vy"))),
+                   F.col("_v"),
+                   F.array(F.struct(F.lit(None).cast("double").alias("t"), F.col("bx").alias("vx"),
+                                    F.col("by").alias("vy"))))
+    split = cuts.select(key, F.explode(F.arrays_zip(
+        F.slice(pts, 1, F.size(pts) - 1).alias("p"), F.slice(pts, 2, F.size(pts) - 1).alias("q"))).alias("z"))
+    split = split.select(key, F.col("z.p.vx").alias("ax"), F.col("z.p.vy").alias("ay"),
+                         F.col("z.q.vx").alias("bx"), F.col("z.q.vy").alias("by"))
+    whole = e.join(hits.select("_eid").distinct(), "_eid", "left_anti").select(key, "ax", "ay", "bx", "by")
+    return whole.unionByName(split)
+
+
 def boundary_edges(polygons: DataFrame, key: str, geometry: str = "geometry") -> DataFrame:
     """Directed outline edges of the union of each key's polygons.
 
@@ -134,6 +189,7 @@ def boundary_edges(polygons: DataFrame, key: str, geometry: str = "geometry") ->
     key_type = src.schema[key].dataType.simpleString()
     edges = src.mapInPandas(_edge_batches(key, geometry),
                             f"{key} {key_type}, ax double, ay double, bx double, by double")
+    edges = split_at_vertices(edges, key)
     a = F.struct(F.col("ax").alias("x"), F.col("ay").alias("y"))
     b = F.struct(F.col("bx").alias("x"), F.col("by").alias("y"))
     edges = edges.select(key, F.struct(a.alias("a"), b.alias("b")).alias("e"))
