@@ -140,8 +140,8 @@ def split_at_vertices(edges: DataFrame, key: str) -> DataFrame:
     if not med:
         return edges
     s = float(4 * med)
-    e = edges.withColumn("_eid", F.monotonically_increasing_id())
-    e = cut_lineage(e)
+    # Identical edges share an id; they collapse during cancellation anyway.
+    e = edges.withColumn("_eid", F.xxhash64(key, "ax", "ay", "bx", "by"))
     verts = (e.select(key, F.col("ax").alias("vx"), F.col("ay").alias("vy"))
              .unionByName(e.select(key, F.col("bx").alias("vx"), F.col("by").alias("vy")))
              .distinct()
@@ -165,7 +165,7 @@ def split_at_vertices(edges: DataFrame, key: str) -> DataFrame:
         (F.col("vy") - F.col("ay")) * (F.col("by") - F.col("ay"))
     cuts = (e.join(hits, "_eid")
             .groupBy("_eid", key, "ax", "ay", "bx", "by")
-            .agg(F.array_sort(F.collect_list(F.struct(t.alias("t"), "vx", "vy"))).alias("_v")))
+            .agg(F.array_sort(F.collect_set(F.struct(t.alias("t"), "vx", "vy"))).alias("_v")))
     pts = F.concat(F.array(F.struct(F.lit(0.0).alias("t"), F.col("ax").alias("vx"), F.col("ay").alias("vy"))),
                    F.col("_v"),
                    F.array(F.struct(F.lit(None).cast("double").alias("t"), F.col("bx").alias("vx"),
@@ -174,6 +174,7 @@ def split_at_vertices(edges: DataFrame, key: str) -> DataFrame:
         F.slice(pts, 1, F.size(pts) - 1).alias("p"), F.slice(pts, 2, F.size(pts) - 1).alias("q"))).alias("z"))
     split = split.select(key, F.col("z.p.vx").alias("ax"), F.col("z.p.vy").alias("ay"),
                          F.col("z.q.vx").alias("bx"), F.col("z.q.vy").alias("by"))
+    split = split.filter((F.col("ax") != F.col("bx")) | (F.col("ay") != F.col("by")))
     whole = e.join(hits.select("_eid").distinct(), "_eid", "left_anti").select(key, "ax", "ay", "bx", "by")
     return whole.unionByName(split)
 
@@ -189,7 +190,8 @@ def boundary_edges(polygons: DataFrame, key: str, geometry: str = "geometry") ->
     key_type = src.schema[key].dataType.simpleString()
     edges = src.mapInPandas(_edge_batches(key, geometry),
                             f"{key} {key_type}, ax double, ay double, bx double, by double")
-    edges = split_at_vertices(edges, key)
+    # The decoded edges feed several branches below: decode them once.
+    edges = split_at_vertices(cut_lineage(edges), key)
     a = F.struct(F.col("ax").alias("x"), F.col("ay").alias("y"))
     b = F.struct(F.col("bx").alias("x"), F.col("by").alias("y"))
     edges = edges.select(key, F.struct(a.alias("a"), b.alias("b")).alias("e"))
