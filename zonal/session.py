@@ -73,3 +73,16 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def planned_bytes(df: DataFrame) -> int:
+    """Spark's own size estimate of a DataFrame's result (no job is run)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def right_sized(df: DataFrame, target: int = 128 * 1024 * 1024) -> DataFrame:
+    """Fewer output files for small results: one per ``target`` bytes."""
+    size = planned_bytes(df)
+    parts = df.rdd.getNumPartitions()
+    want = max(1, -(-size // target))
+    return df.coalesce(want) if want < parts else df
