@@ -10,10 +10,11 @@ cells followed by an exact test:
   zone are not stored at all.
 * A point's cell is ``(floor(y / s), floor(x / s))``.  A point in an
   interior cell is inside without further work.  A point in a boundary cell
-  is tested against the zone edges of its cell row that reach the cell:
-  it lies on the outline if it is on one of them, otherwise it is inside
-  when the winding number of the ray to its right is non-zero.  Both tests
-  use the sign of a cross product, never a division.
+  is tested against the zone edges of its cell row on one side of the cell
+  (right or left, whichever holds fewer): it lies on the outline if it is
+  on one of them, otherwise it is inside when the winding number of a ray
+  towards that side is positive.  Both tests use the sign of a cross
+  product, never a division.
 
 The index (one row per zone and cell) is small compared with the points.
 It is broadcast when its measured size is below a bound, so points are
