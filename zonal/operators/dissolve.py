@@ -159,24 +159,22 @@ def split_at_vertices(edges: DataFrame, key: str) -> DataFrame:
               & F.col("vy").between(F.least("ay", "by"), F.greatest("ay", "by"))
               & ~((F.col("vx") == F.col("ax")) & (F.col("vy") == F.col("ay")))
               & ~((F.col("vx") == F.col("bx")) & (F.col("vy") == F.col("by"))))
-    hits = (cells.join(verts, [key, "_r", "_c"]).filter(inside)
-            .select("_eid", "vx", "vy").distinct())
     t = (F.col("vx") - F.col("ax")) * (F.col("bx") - F.col("ax")) + \
         (F.col("vy") - F.col("ay")) * (F.col("by") - F.col("ay"))
-    cuts = (e.join(hits, "_eid")
+    # One grouping per edge: its cut points (none for most edges).
+    cuts = (cells.join(verts, [key, "_r", "_c"], "left")
             .groupBy("_eid", key, "ax", "ay", "bx", "by")
-            .agg(F.array_sort(F.collect_set(F.struct(t.alias("t"), "vx", "vy"))).alias("_v")))
-    pts = F.concat(F.array(F.struct(F.lit(0.0).alias("t"), F.col("ax").alias("vx"), F.col("ay").alias("vy"))),
-                   F.col("_v"),
-                   F.array(F.struct(F.lit(None).cast("double").alias("t"), F.col("bx").alias("vx"),
-                                    F.col("by").alias("vy"))))
+            .agg(F.array_sort(F.collect_set(F.when(inside, F.struct(t.alias("t"), "vx", "vy"))))
+                 .alias("_v")))
+    start_pt = F.struct(F.lit(0.0).alias("t"), F.col("ax").alias("vx"), F.col("ay").alias("vy"))
+    end_pt = F.struct(F.lit(None).cast("double").alias("t"), F.col("bx").alias("vx"),
+                      F.col("by").alias("vy"))
+    pts = F.concat(F.array(start_pt), F.col("_v"), F.array(end_pt))
     split = cuts.select(key, F.explode(F.arrays_zip(
         F.slice(pts, 1, F.size(pts) - 1).alias("p"), F.slice(pts, 2, F.size(pts) - 1).alias("q"))).alias("z"))
     split = split.select(key, F.col("z.p.vx").alias("ax"), F.col("z.p.vy").alias("ay"),
                          F.col("z.q.vx").alias("bx"), F.col("z.q.vy").alias("by"))
-    split = split.filter((F.col("ax") != F.col("bx")) | (F.col("ay") != F.col("by")))
-    whole = e.join(hits.select("_eid").distinct(), "_eid", "left_anti").select(key, "ax", "ay", "bx", "by")
-    return whole.unionByName(split)
+    return split.filter((F.col("ax") != F.col("bx")) | (F.col("ay") != F.col("by")))
 
 
 def boundary_edges(polygons: DataFrame, key: str, geometry: str = "geometry") -> DataFrame:
