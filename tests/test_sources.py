@@ -14,7 +14,7 @@ from zonal.functions.crs import transform
 from zonal.functions.geometry import (describe, encode_wkb, geometry_to_wkb, wkb_to_geometry,
                                       with_positions)
 from zonal.sources.geojson import feature, read_feature_collections, write_feature_collections
-from zonal.sources.geoparquet import geo_footer, write_geoparquet
+from zonal.sources.geoparquet import footer_srid, geo_footer, read_geoparquet, write_geoparquet
 
 
 def test_wkb_round_trip_and_description(spark):
@@ -128,3 +128,17 @@ def test_utm_control_points_and_round_trip(spark):
     assert abs(r.a - r.lon) < 1e-12 and abs(r.b - r.lat) < 1e-12
     with pytest.raises(ValueError):
         transform(F.col("x"), F.col("y"), 2062, 4326)
+
+
+def test_geoparquet_reader_converts_from_footer_crs(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="gpq-utm-"), "pts")
+    x, y, lon, lat = CONTROL[0][:4]
+    pt = struct.pack("<BIdd", 1, 1, x, y)
+    write_geoparquet(spark.createDataFrame([("a", bytearray(pt))], "k string, geometry binary"),
+                     path, srid=25830, geometry_types=["Point"])
+    assert footer_srid(spark, path) == 25830
+    g = read_geoparquet(spark, path, to_srid=4326).first().geometry
+    v = g.coords[0][0][0]
+    assert abs(v.x - lon) < 1e-9 and abs(v.y - lat) < 1e-9
+    same = read_geoparquet(spark, path, to_srid=25830).first().geometry.coords[0][0][0]
+    assert (same.x, same.y) == (x, y)
