@@ -43,7 +43,9 @@ def read_layer(spark: SparkSession, folder: str, name: str,
     keep = [c for c in (columns or []) if c not in (fid, "geometry")]
     base = df.select(F.lit(name).alias("layer"), F.col(fid).cast("long").alias("feature_id"),
                      *keep, "geometry")
-    return with_positions(spread(base), "geometry", drop=True)
+    # Parsed once below the spreading exchange, which both branches of the
+    # spatial join then share.
+    return spread(with_positions(base, "geometry", drop=True))
 
 
 def read_silver_layer(spark: SparkSession, path: str, name: str,
