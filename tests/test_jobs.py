@@ -183,3 +183,17 @@ def test_refresh_builds_gold_from_silver(spark, tables):
     assert summary["gold_health"] == gold.gold_health(spark, tables).count()
     assert summary["silver_housing_units"] == spark.read.parquet(f"{tables}/housing_units.parquet").count()
     assert len(summary) == 12
+
+
+def test_jobs_follow_changed_tables(spark, tables, tmp_path):
+    """Within one session, counts and gold tables show a layer's new content."""
+    for name in ("district_pieces", "padron_cells", "youth_centres", "elderly_centres", "civic_centres"):
+        spark.read.parquet(f"{tables}/{name}.parquet").coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    folder = str(tmp_path)
+    before = sum(r.n for r in assignments.count_by_zone(spark, folder).collect())
+    gold_before = gold.gold_social_centres(spark, folder).agg({"num_juv": "sum"}).first()[0]
+    few = spark.read.parquet(f"{tables}/youth_centres.parquet").limit(20)
+    few.write.mode("overwrite").parquet(f"{folder}/youth_centres.parquet")
+    after = sum(r.n for r in assignments.count_by_zone(spark, folder).collect())
+    gold_after = gold.gold_social_centres(spark, folder).agg({"num_juv": "sum"}).first()[0]
+    assert before == gold_before and after == gold_after and 0 < after <= 20 < before

@@ -99,8 +99,8 @@ def _edge_batches(key: str, geometry: str):
                     continue
                 try:
                     polys = polygon_rings(bytes(wkb))
-                except (ValueError, struct.error):
-                    continue
+                except (ValueError, struct.error) as e:
+                    raise ValueError(f"a piece of zone {k!r} is no readable polygon: {e}") from e
                 for rings in polys:
                     for ri, ring in enumerate(rings):
                         if len(ring) == 0:
@@ -236,7 +236,7 @@ def _stitch(edges: pd.DataFrame):
             here = ends[cur]
             cands = [j for j in outgoing.get(here, []) if not used[j]]
             if not cands:
-                break
+                raise ValueError(f"the outline through {here} does not close")
             if len(cands) > 1:
                 px, py = starts[cur]
                 din = math.atan2(here[1] - py, here[0] - px)

@@ -52,7 +52,10 @@ def breakdown(fine: DataFrame, key: str, category: str, rename: dict[str, str],
     long = fine.filter(F.col(category).isNotNull())
     if not keep_empty:
         long = long.filter(F.col(category) != "")
-    totals = long.groupBy(category).agg(F.sum("n").alias("t")).collect()
+    most = int(fine.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    totals = long.groupBy(category).agg(F.sum("n").alias("t")).limit(most + 1).collect()
+    if len(totals) > most:
+        raise ValueError(f"{category} has more than {most} values (spark.sql.pivotMaxValues), too many for columns")
     values = [r[0] for r in sorted(totals, key=lambda r: (-r["t"], r[0]))]
     wide = long.groupBy(key).pivot(category, values).agg(F.sum("n"))
     known = [v for v in rename if v in values]

@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 from zonal.session import DEFAULT_BROADCAST_LIMIT, cut_lineage, estimated_bytes
 
 ZONE = "_zone"
+CELL_BYTES = 64  # estimate for one cell without edges
 
 
 def _upto(lo: Column, hi: Column) -> Column:
@@ -57,7 +58,7 @@ class ZoneIndex:
         return F.broadcast(self.cells) if self.broadcast else self.cells
 
 
-def choose_cell_size(edges: DataFrame, max_cells: float = 2e7) -> float:
+def choose_cell_size(edges: DataFrame, max_cells: float) -> float:
     """About four typical outline edges per cell, with a bound on cell count."""
     row = edges.agg(
         F.percentile_approx(F.greatest(F.abs(F.col("x2") - F.col("x1")),
@@ -77,7 +78,8 @@ def choose_cell_size(edges: DataFrame, max_cells: float = 2e7) -> float:
 def build_index(edges: DataFrame, key: str, cell_size: float | None = None,
                 broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> ZoneIndex:
     """Grid index over zone outline edges ``(key, x1, y1, x2, y2)``."""
-    s = float(cell_size or choose_cell_size(edges))
+    # Interior cells take at most half of what may be broadcast.
+    s = float(cell_size or choose_cell_size(edges, broadcast_limit / (2 * CELL_BYTES)))
     eps = s * 1e-6
     e = edges.select(F.col(key).alias(ZONE), "x1", "y1", "x2", "y2")
     e = e.withColumns({"xmin": F.least("x1", "x2"), "xmax": F.greatest("x1", "x2"),
@@ -241,11 +243,3 @@ def assign(points: DataFrame, index: ZoneIndex, pos: str = "pos",
         F.filter("_sts", lambda t: (t["z"] == z) & (t["st"] >= 1)), lambda t: t["k"]))) == F.col("_n"))
     many = per_row.select(*cols, F.explode_outer(ok).alias(zone_col))
     return one.unionByName(many)
-
-
-def zone_counts(assigned: DataFrame, zone_col: str = "coddistrit",
-                by: list[str] | None = None, name: str = "n") -> DataFrame:
-    """Rows per zone (and optional extra keys); unassigned rows are left out."""
-    keys = [zone_col] + (by or [])
-    return (assigned.filter(F.col(zone_col).isNotNull())
-            .groupBy(*keys).agg(F.count(F.lit(1)).alias(name)))

@@ -171,11 +171,14 @@ def ensure_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_pivot(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-zone tenure counts of dwellings, one column per folded tenure."""
+    """Per-zone tenure counts of dwellings, one column per folded tenure.
+
+    Tenures without a letter fold to nothing; their column is SIN_CATEGORIA.
+    """
     c = city(spark, folder)
     a = c.assigned("housing_units", ["uso"])
     raw = (a.filter(F.col(ZONE_KEY).isNotNull() & F.col("uso").isNotNull())
            .groupBy(ZONE_KEY, "uso").agg(F.count(F.lit(1)).alias("n")))
     folded = (raw.withColumn("uso", fold_category_compact(F.col("uso")))
               .groupBy(ZONE_KEY, "uso").agg(F.sum("n").alias("n")))
-    return breakdown(folded, ZONE_KEY, "uso", {}, keep_empty=False)
+    return breakdown(folded, ZONE_KEY, "uso", {"": "SIN_CATEGORIA"}, keep_empty=True)

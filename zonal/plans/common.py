@@ -1,13 +1,12 @@
 """Shared inputs of the jobs over one folder of city tables.
 
-Zones are dissolved and indexed once per session and folder, then reused
+Zones are dissolved and indexed once per version of their table, then reused
 by every job: the zone side is a small dimension, the point layers are the
-facts.
+facts.  Everything else is read anew by each job.
 """
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,7 @@ from zonal.functions.crs import transform_positions
 from zonal.operators.dissolve import Zones, dissolve
 from zonal.operators.indicators import first_census_match, population, zones_with_population
 from zonal.operators.spatial import ZoneIndex, assign, build_index
-from zonal.session import cut_lineage
+from zonal.session import cut_lineage, file_stamps
 from zonal.sources.census import clean_census, silver_census
 from zonal.sources.tables import (CENSUS_TABLE, FACILITY_LAYERS, ZONE_TABLE, read_layer,
                                   read_silver_layer, read_table, table_path)
@@ -26,7 +25,8 @@ ZONE_KEY = "coddistrit"
 ZONES_CRS = 4326   # zone polygons are stored in lon/lat
 LAYERS_CRS = 4326  # GeoJSON geometry without a crs member is lon/lat (RFC 7946)
 
-_CACHE: dict[tuple, "City"] = {}
+# Zones and index by application and by the files of the zone table.
+_ZONES: dict[tuple, tuple[Zones, ZoneIndex]] = {}
 
 
 class City:
@@ -49,11 +49,20 @@ class City:
     @cached_property
     def zones(self) -> Zones:
         """Dissolved zones (key, attributes, counts, area, WKB union)."""
-        return dissolve(self.table(ZONE_TABLE), by=ZONE_KEY, materialize=True)
+        return self._zones_and_index[0]
 
     @cached_property
     def index(self) -> ZoneIndex:
-        return build_index(self.zones.edges, ZONE_KEY)
+        return self._zones_and_index[1]
+
+    @cached_property
+    def _zones_and_index(self) -> tuple[Zones, ZoneIndex]:
+        stamps = file_stamps(self.spark, table_path(self.folder, ZONE_TABLE))
+        key = (self.spark.sparkContext.applicationId, stamps)
+        if key not in _ZONES:
+            zones = dissolve(self.table(ZONE_TABLE), by=ZONE_KEY, materialize=True)
+            _ZONES[key] = zones, build_index(zones.edges, ZONE_KEY)
+        return _ZONES[key]
 
     def census(self, workbook: str | None = None) -> DataFrame:
         """Cleaned census rows (footnotes dropped, names ready to match)."""
@@ -88,7 +97,7 @@ class City:
         return assign(self.layer(name, columns), self.index, "pos", ZONE_KEY)
 
     def counts(self, name: str) -> DataFrame:
-        """(zone, n) for one layer, kept for the session once computed."""
+        """(zone, n) for one layer, computed once per City."""
         memo = self.__dict__.setdefault("_counts", {})
         if name not in memo:
             every = self.__dict__.get("_all_counts")
@@ -111,7 +120,7 @@ class City:
         return self.__dict__["_all_counts"]
 
     def gold(self, name: str, build) -> DataFrame:
-        """A gold table of this session, built once."""
+        """A gold table, built once per City."""
         memo = self.__dict__.setdefault("_gold", {})
         if name not in memo:
             memo[name] = cut_lineage(build(self))
@@ -128,17 +137,8 @@ class City:
 
 
 def city(spark: SparkSession, folder: str) -> City:
-    """The session's City for a folder, built once."""
-    path = table_path(folder, ZONE_TABLE)
-    try:
-        stamp = os.stat(path).st_mtime_ns if os.path.exists(path) else 0
-    except OSError:
-        stamp = 0
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder) if "://" not in folder
-           else folder, stamp)
-    if key not in _CACHE:
-        _CACHE[key] = City(spark, folder)
-    return _CACHE[key]
+    """The tables of a folder as they are now."""
+    return City(spark, folder)
 
 
 def layer_counts(assigned: DataFrame) -> DataFrame:

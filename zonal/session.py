@@ -16,14 +16,16 @@ def shared_root(spark: SparkSession) -> str:
     """Shared folder for intermediate tables and job output.
 
     The cluster names it in ``spark.checkpoint.dir``; it is read from the
-    session.  Only when nothing is configured (a bare local session) is a
-    fresh folder created and registered as the checkpoint directory.
+    session.  Only a local session may leave it out: it gets a fresh folder,
+    registered as the checkpoint directory.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         sc_dir = spark.sparkContext.getCheckpointDir()
         if sc_dir:
             return sc_dir.rsplit("/", 1)[0]
+        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="zonal-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
@@ -49,6 +51,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def file_stamps(spark: SparkSession, path: str) -> tuple:
+    """Name, size and time of every file below ``path``, on any file system."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(at, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def estimated_bytes(df: DataFrame, array_col: str | None = None,
                     row_bytes: int = 64, element_bytes: int = 40) -> int:
     """Upper estimate of a small table's size, from one aggregate row."""
@@ -59,30 +72,3 @@ def estimated_bytes(df: DataFrame, array_col: str | None = None,
     n = row["n"] or 0
     m = row["m"] if array_col else 0
     return n * row_bytes + max(m, 0) * element_bytes
-
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a narrow scan over the available cores.
-
-    Large inputs already arrive in many splits and are left alone.  A table
-    stored as one unsplittable block (a single Parquet row group) would
-    otherwise be parsed and joined by one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def planned_bytes(df: DataFrame) -> int:
-    """Spark's own size estimate of a DataFrame's result (no job is run)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def right_sized(df: DataFrame, target: int = 128 * 1024 * 1024) -> DataFrame:
-    """Fewer output files for small results: one per ``target`` bytes."""
-    size = planned_bytes(df)
-    parts = df.rdd.getNumPartitions()
-    want = max(1, -(-size // target))
-    return df.coalesce(want) if want < parts else df

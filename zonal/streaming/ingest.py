@@ -28,6 +28,9 @@ from zonal.operators.spatial import ZoneIndex, assign
 from zonal.plans.silver import silver_layer
 
 
+FILES_PER_BATCH = 1000
+
+
 @dataclass
 class StreamPaths:
     """Folders owned by one streaming job."""
@@ -54,29 +57,26 @@ def _same_fields(actual: T.StructType, declared: T.StructType) -> bool:
     return a == d
 
 
-def _split_by_schema(batch: DataFrame, declared: T.StructType, paths: StreamPaths,
-                     batch_id: int) -> DataFrame:
-    """The batch's rows from files matching the declared schema.
+def _file_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
+    """The paths of arriving files.  Their columns aren't read here, so a file
+    with other types can't stop the stream."""
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+            .select(F.col("_metadata.file_path").alias("file")))
+
+
+def _good_rows(batch: DataFrame, declared: T.StructType, paths: StreamPaths, batch_id: int) -> DataFrame:
+    """The rows of the batch's files that match the declared schema.
 
-    Only the batch's file names reach the driver (a short list); each
-    footer is read once.
+    At most ``files_per_batch`` file names reach the driver; the footers are
+    read by tasks.  Others are listed in the batch's part of ``rejected``.
     """
     spark = batch.sparkSession
-    files = [r[0] for r in batch.select("_file").distinct().collect()]
+    files = [r.file for r in batch.distinct().collect()]
     bad = [f for f in files if not _same_fields(spark.read.parquet(f).schema, declared)]
     if bad:
-        (spark.createDataFrame([(f, batch_id) for f in bad], "file string, batch long")
-         .write.mode("append").parquet(paths.rejected))
-        batch = batch.filter(~F.col("_file").isin(bad))
-    return batch
-
-
-def _file_stream(spark: SparkSession, source: str, schema: T.StructType,
-                 files_per_batch: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source).withColumn("_file", F.col("_metadata.file_path"))
+        _write_batch(spark.createDataFrame([(f,) for f in bad], "file string"), paths.rejected, batch_id)
+    good = [f for f in files if f not in bad]
+    return spark.read.schema(declared).parquet(*good) if good else spark.createDataFrame([], declared)
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -86,7 +86,7 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def run_silver_ingest(spark: SparkSession, source: str, schema: T.StructType, root: str,
-                      files_per_batch: int | None = None) -> StreamPaths:
+                      files_per_batch: int = FILES_PER_BATCH) -> StreamPaths:
     """Ingest every file now present into the layer's silver table, then stop.
 
     Rows are standardised as in the silver layer job (geometry as WKB in
@@ -95,7 +95,7 @@ def run_silver_ingest(spark: SparkSession, source: str, schema: T.StructType, ro
     paths = StreamPaths(root)
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        good = _split_by_schema(batch, schema, paths, batch_id).drop("_file")
+        good = _good_rows(batch, schema, paths, batch_id)
         _write_batch(silver_layer(good), paths.output, batch_id)
 
     q = (_file_stream(spark, source, schema, files_per_batch).writeStream
@@ -118,24 +118,23 @@ def silver_points(silver: DataFrame, key: str = "id") -> DataFrame:
 
 def run_zone_counts(spark: SparkSession, source: str, schema: T.StructType, index: ZoneIndex,
                     root: str, zone_col: str = "coddistrit",
-                    files_per_batch: int | None = None) -> StreamPaths:
+                    files_per_batch: int = FILES_PER_BATCH) -> StreamPaths:
     """Keep per-zone row counts of a file stream current, then stop.
 
     Each batch is assigned to zones (broadcast index, no shuffle of the
-    points) and counted map-side; the small per-batch counts are the job's
-    state, and the published table is their sum.
+    points) and counted map-side.  It publishes a new version of the table: the
+    one before it plus its own counts.  A repeated batch replaces its version.
     """
     paths = StreamPaths(root)
-    parts = f"{root}/batch_counts"
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        good = _split_by_schema(batch, schema, paths, batch_id).drop("_file")
+        good = _good_rows(batch, schema, paths, batch_id)
         pts = with_positions(good.select("geometry"), "geometry", drop=True)
         counts = (assign(pts, index, "pos", zone_col).filter(F.col(zone_col).isNotNull())
                   .groupBy(zone_col).agg(F.count(F.lit(1)).alias("n")))
-        _write_batch(counts, parts, batch_id)
-        total = (spark.read.parquet(parts).groupBy(zone_col)
-                 .agg(F.sum("n").cast("long").alias("num_viviendas")))
+        before = _version(batch.sparkSession, paths, zone_col, before=batch_id)
+        total = (before.unionByName(counts.withColumnRenamed("n", "num_viviendas")).groupBy(zone_col)
+                 .agg(F.sum("num_viviendas").cast("long").alias("num_viviendas")))
         total.write.mode("overwrite").parquet(f"{paths.output}/v={batch_id}")
 
     q = (_file_stream(spark, source, schema, files_per_batch).writeStream
@@ -145,13 +144,17 @@ def run_zone_counts(spark: SparkSession, source: str, schema: T.StructType, inde
     return paths
 
 
-def read_zone_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The latest published counts (the newest ``v=<batch>`` version)."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(paths.output)
+def _version(spark: SparkSession, paths: StreamPaths, zone_col: str, before: int | None = None) -> DataFrame:
+    """The newest complete version of the counts, or an empty table."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(paths.output)
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    versions = [int(st.getPath().getName()[2:]) for st in fs.listStatus(path)
-                if st.getPath().getName().startswith("v=")] if fs.exists(path) else []
-    if not versions:
-        return spark.createDataFrame([], "coddistrit string, num_viviendas long")
-    return spark.read.parquet(f"{paths.output}/v={max(versions)}")
+    done = [int(st.getPath().getParent().getName()[2:])
+            for st in fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(path, "v=*/_SUCCESS")) or []]
+    done = [v for v in done if before is None or v < before]
+    schema = f"{zone_col} string, num_viviendas long"
+    return spark.read.schema(schema).parquet(f"{paths.output}/v={max(done)}") if done else spark.createDataFrame([], schema)
+
+
+def read_zone_counts(spark: SparkSession, paths: StreamPaths, zone_col: str = "coddistrit") -> DataFrame:
+    """The latest published counts."""
+    return _version(spark, paths, zone_col)
