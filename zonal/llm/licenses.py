@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,10 +130,11 @@ def places(text: Column, pattern: Column) -> Column:
 
 def matches(text: Column) -> Column:
     """All matches of the rules whose keywords are in ``text``, before any is suppressed."""
-    rules = F.array(*(F.struct(F.lit(rank).alias("rank"), F.lit(label).alias("label"),
-                               F.array(*(F.lit(f" {w}") for w in words)).alias("keywords"),
-                               F.lit(f" (?:{pattern})(?= )").alias("pattern"))
-                      for rank, label, words, pattern in signature_rules()))
+    # One constant, parsed once; a literal for each field takes seconds to plan.
+    rules = F.from_json(F.lit(json.dumps([
+        {"rank": rank, "label": label, "keywords": [f" {w}" for w in words], "pattern": f" (?:{pattern})(?= )"}
+        for rank, label, words, pattern in signature_rules()])),
+        "array<struct<rank: int, label: string, keywords: array<string>, pattern: string>>")
     near = F.filter(rules, lambda r: F.exists(r["keywords"], lambda w: F.contains(text, w)))
     return F.flatten(F.transform(near, lambda r: F.transform(
         places(text, r["pattern"]),

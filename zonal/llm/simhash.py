@@ -142,14 +142,19 @@ def _flips(bits: Iterable[int], most: int) -> list[int]:
     return [_signed(c) for k in range(most + 1) for c in combinations(bits, k)]
 
 
+def _constants(values: list[int]) -> Column:
+    """A constant array, parsed once; a literal for each value takes far longer to plan."""
+    return F.from_json(F.lit(str(values)), "array<bigint>")
+
+
 def linked_fingerprints(prints: DataFrame, distance: int, largest_bucket: int = LARGEST_BUCKET) -> DataFrame:
     """Links (a, b) that connect distinct fingerprints at most ``distance`` bits apart.
 
     Each fingerprint is indexed by the bits of every group and probes the keys
     within the group's threshold; pairs that meet are verified.  Fingerprints
-    around a crowded bucket are linked to all values within half the distance
-    instead: two of them share such a midpoint just if they are close enough.
-    The midpoints count as nodes of the graph.  ``distance`` must be even.
+    around a crowded bucket list all values within half the distance instead: two
+    of them share such a midpoint just if they are close enough, and are linked
+    to the smallest one that has it.  ``distance`` must be even.
     """
     if distance % 2:
         raise ValueError("the bit distance must be even")
@@ -162,7 +167,7 @@ def linked_fingerprints(prints: DataFrame, distance: int, largest_bucket: int =
     index = prints.select(F.col("fingerprint").alias("b"), F.explode(F.array(*map(at, keys, range(len(keys))))).alias("k"))
 
     def around_key(part: int) -> Column:
-        return F.transform(F.array(*map(F.lit, _flips(*groups[part]))), lambda f: at(keys[part].bitwiseXOR(f), part))
+        return F.transform(_constants(_flips(*groups[part])), lambda f: at(keys[part].bitwiseXOR(f), part))
 
     probes = prints.select(F.col("fingerprint").alias("a"),
                            F.explode(F.concat(*map(around_key, range(len(groups))))).alias("k"))
@@ -174,8 +179,10 @@ def linked_fingerprints(prints: DataFrame, distance: int, largest_bucket: int =
     pairs = probes.join(index.join(crowded, ["part", "key"], "left_anti"), ["part", "key"]) \
         .filter((F.col("a") < F.col("b")) & close).select("a", "b")
     around = probes.join(crowded, ["part", "key"], "left_semi").select("a").distinct()
-    half = F.array(*map(F.lit, _flips(range(BITS), distance // 2)))
-    return pairs.union(around.select("a", F.explode(F.transform(half, lambda f: F.col("a").bitwiseXOR(f))).alias("b")))
+    half = _constants(_flips(range(BITS), distance // 2))
+    listed = around.select("a", F.explode(F.transform(half, lambda f: F.col("a").bitwiseXOR(f))).alias("middle"))
+    least = listed.groupBy("middle").agg(F.min("a").alias("b"))
+    return pairs.union(listed.join(least, "middle").filter("a <> b").select("a", "b").distinct())
 
 
 def near_duplicates(docs: DataFrame, words_per_shingle: int, distance: int,
