@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import numpy as np
 
-PRECISION = 20  # shares of a symbol are counted in 1 / 2**PRECISION
-LANES = 1024
-SEGMENT_STEPS = 512
+PRECISION = 18  # shares of a symbol are counted in 1 / 2**PRECISION, so there may be as many symbols
+LANES = 8192
+SEGMENT_STEPS = 128
 LOW = np.uint64(1 << 31)  # states lie in [2**31, 2**63)
 WORD = np.uint64(32)
 BITS = np.uint64(PRECISION)

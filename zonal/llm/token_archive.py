@@ -21,7 +21,7 @@ from zonal.llm.rans import Codec, shares
 from zonal.llm.tokens import text_encoder, word_tokenizer_file
 from zonal.session import run_folder
 
-BLOCK_TOKENS = 1 << 20
+BLOCK_TOKENS = 1 << 21
 BLOCKS = ("file int, block int, first_token long, n_tokens long, crc32 long, doc_ids array<long>, "
           "doc_tokens array<long>, stream binary, segment_words array<long>, segment_states array<binary>")
 BLOCK_TYPES = pa.schema([
@@ -56,11 +56,10 @@ def token_counts(tokens: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in _ids(batch):
-                new = np.bincount(ids)
-                if len(new) > len(counts):
-                    counts = np.pad(counts, (0, len(new) - len(counts)))
-                counts[:len(new)] += new
+            new = np.bincount(np.concatenate([np.empty(0, np.uint16), *_ids(batch)]))
+            if len(new) > len(counts):
+                counts = np.pad(counts, (0, len(new) - len(counts)))
+            counts[:len(new)] += new
         used = np.flatnonzero(counts)
         yield pa.record_batch({"token": pa.array(used, pa.int64()), "n": pa.array(counts[used], pa.int64())})
 
