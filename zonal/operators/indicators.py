@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,10 +11,11 @@ from zonal.functions.measures import fill_and_cast, rate_per
 from zonal.functions.text import normalize_name
 
 
-def zones_with_population(zones: DataFrame, census: DataFrame, key: str = "coddistrit") -> DataFrame:
-    """Attach census population to zones by cleaned name.
+def zones_with_population(zones: DataFrame, census: DataFrame, key: str = "coddistrit",
+                          measures: Sequence[str] = ("Poblacion_2024",)) -> DataFrame:
+    """Attach census population, or other ``measures``, to zones by cleaned name.
 
-    ``census`` is the cleaned census (``nombre_match``, ``Poblacion_2024``,
+    ``census`` is the cleaned census (``nombre_match``, the measures,
     ``row_num``).  One row per zone and matching census row; one row with
     NULL population for a zone without a match (names compare exactly;
     NULL never matches).  The census is tiny: adaptive execution turns the
@@ -20,7 +23,7 @@ def zones_with_population(zones: DataFrame, census: DataFrame, key: str = "coddi
     """
     z = zones.select(key, "nombre", normalize_name(F.col("nombre")).alias("nombre_norm"))
     z = z.withColumn("nombre_match", F.col("nombre_norm"))
-    c = census.select(F.col("nombre_match").alias("_cm"), "Poblacion_2024",
+    c = census.select(F.col("nombre_match").alias("_cm"), *measures,
                       F.col("row_num").alias("_census_row"))
     return z.join(c, z["nombre_match"] == c["_cm"], "left").drop("_cm")
 

@@ -77,3 +77,36 @@ def compare(tables: list[DataFrame], on: str = "nombre") -> DataFrame:
 def preview(df: DataFrame, key: str, n: int = 10) -> DataFrame:
     """The ``n`` rows with the smallest key (a distributed top-n)."""
     return df.orderBy(F.asc_nulls_last(key)).limit(n)
+
+
+def inequality(counts: DataFrame, key: str) -> DataFrame:
+    """How unevenly each layer's ``n`` facilities are spread over the ``p`` inhabitants of zones.
+
+    ``counts`` has ``layer``, the zone ``key``, ``n`` and ``p``, one row per
+    layer and zone.  Zones without inhabitants don't take part.  ``gini`` is the
+    mean difference between all pairs of inhabitants, found from running totals
+    over the zones in order of n / p; it is NULL for a layer without facilities.
+    The least and best served zones have their rate per 10,000; of equals the
+    smallest key counts.
+    """
+    whole = "decimal(19,0)"  # products of two totals stay exact
+    served = F.col("n") / F.col("p")
+    before = Window.partitionBy("layer").orderBy("served", key).rowsBetween(Window.unboundedPreceding, -1)
+    zones = counts.filter("p > 0").withColumn("served", served) \
+        .withColumns({v: F.col(v).cast(whole) for v in ("n", "p")}) \
+        .withColumns({f"{v}_before": F.coalesce(F.sum(v).over(before).cast(whole), F.lit(0).cast(whole))
+                      for v in ("n", "p")})
+    gap = F.col("n") * F.col("p_before") - F.col("p") * F.col("n_before")
+    per_10k = F.col("n").cast("double") / (F.col("p").cast("double") / 10_000)
+
+    def first_by(order: Column) -> Column:
+        return F.min(F.struct(order.alias("order"), F.col(key).alias("zone"), per_10k.alias("rate")))
+
+    found = zones.groupBy("layer").agg(
+        F.count("*").alias("n_zones"), F.sum(gap).cast("double").alias("gaps"),
+        F.sum("n").cast("double").alias("all_n"), F.sum("p").cast("double").alias("all_p"),
+        first_by(F.col("served")).alias("lowest"), first_by(-F.col("served")).alias("highest"))
+    return found.select(
+        "layer", "n_zones", F.try_divide("gaps", F.col("all_n") * F.col("all_p")).alias("gini"),
+        F.col("lowest.zone").alias("lowest_zone"), F.col("lowest.rate").alias("lowest_por_10k"),
+        F.col("highest.zone").alias("highest_zone"), F.col("highest.rate").alias("highest_por_10k"))
