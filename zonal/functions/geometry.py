@@ -180,55 +180,62 @@ def geometry_to_wkb(geom: Column) -> Column:
 # GeoJSON geometry text -> geometry (JVM-side)
 # --------------------------------------------------------------------------
 
-POSITIONS = T.ArrayType(VERTEX)
+# How deep the positions of each type are nested in ``coordinates``.
+GEOJSON_DEPTH = {"Point": 0, "MultiPoint": 1, "LineString": 1, "MultiLineString": 2, "Polygon": 2, "MultiPolygon": 3}
 
 
-def _geojson(text: Column) -> Column:
-    return F.from_json(text, "type string, coordinates array<string>")
+def geojson_geometry(text: Column) -> Column:
+    """Decode GeoJSON text of any type but collections into a geometry struct.
 
+    NULL, empty or unparsable text and positions without two numbers give NULL.
+    """
+    j = F.from_json(text, "type string, coordinates string")
 
-def geojson_type(text: Column) -> Column:
-    """The GeoJSON type as written (NULL for NULL or unparsable text)."""
-    return _geojson(text)["type"]
+    def numbers(depth: int) -> Column:
+        return F.from_json(j["coordinates"], "array<" * (depth + 1) + "double" + ">" * (depth + 1))
 
+    def ring(positions: Column) -> Column:
+        return F.transform(positions, lambda v: F.struct(F.get(v, 0).alias("x"), F.get(v, 1).alias("y")))
 
-def geojson_positions(text: Column) -> Column:
-    """Positions of a GeoJSON Point or MultiPoint as ``array<struct<x, y>>``.
+    def lines(rings: Column) -> Column:
+        return F.transform(rings, ring)
 
-    One JSON parse per row; numbers are read as text and converted with
-    Java's correctly rounded parser, so each keeps the exact double the
-    text denotes.  NULL, empty or unparsable text, other geometry types and
-    MultiPoints without members (or with a broken member) give NULL.  A plain
-    Point takes no per-element lambda.
-    """
-    j = _geojson(text)
-    kind, coords = j["type"], j["coordinates"]
+    parts = {"Point": F.array(F.array(ring(F.array(numbers(0))))),
+             "MultiPoint": F.transform(numbers(1), lambda v: F.array(ring(F.array(v)))),
+             "LineString": F.array(F.array(ring(numbers(1)))),
+             "MultiLineString": F.transform(numbers(2), lambda r: F.array(ring(r))),
+             "Polygon": F.array(lines(numbers(2))),
+             "MultiPolygon": F.transform(numbers(3), lines)}
+    coords = F.coalesce(*(F.when(j["type"] == kind, c) for kind, c in parts.items()))
+    geometry = F.struct(j["type"].alias("type"), coords.alias("coords"))
 
-    def num(t):
-        return F.trim(t).try_cast("double")
+    def usable(g: Column) -> Column:
+        positions = F.flatten(F.flatten(g["coords"]))
+        return (F.size(positions) > 0) & F.forall(positions, lambda v: v["x"].isNotNull() & v["y"].isNotNull())
 
-    px, py = num(F.get(coords, 0)), num(F.get(coords, 1))
-    point = F.when(px.isNotNull() & py.isNotNull(),
-                   F.array(F.struct(px.alias("x"), py.alias("y"))))
+    # The lambda's argument is the decoded value, so it is decoded once.
+    return F.get(F.filter(F.array(geometry), usable), 0)
 
-    def member(e):
-        parts = F.split(F.regexp_replace(e, r"^\s*\[|\]\s*$", ""), ",")
-        return F.struct(num(F.get(parts, 0)).alias("x"), num(F.get(parts, 1)).alias("y"))
-    multi = F.transform(coords, member)
-    multi = F.when((F.size(coords) > 0)
-                   & ~F.exists(multi, lambda v: v["x"].isNull() | v["y"].isNull()), multi)
-    return (F.when(kind == "Point", point)
-            .when(kind == "MultiPoint", multi))
+
+def geojson_text(geom: Column) -> Column:
+    """GeoJSON text of a geometry struct; numbers are written so that they read back unchanged."""
+    lines = F.transform(geom["coords"], lambda p: F.transform(p, lambda r: F.transform(r, lambda v: F.array(v["x"], v["y"]))))
+    shapes = {"Point": lines[0][0][0], "MultiPoint": F.transform(lines, lambda p: p[0][0]),
+              "LineString": lines[0][0], "MultiLineString": F.transform(lines, lambda p: p[0]),
+              "Polygon": lines[0], "MultiPolygon": lines}
+    return F.coalesce(*(F.when(geom["type"] == kind, F.to_json(F.struct(geom["type"].alias("type"), c.alias("coordinates"))))
+                        for kind, c in shapes.items()))
 
 
 def with_positions(df: DataFrame, text: str = "geometry", type_col: str = "geom_type",
                    pos_col: str = "pos", drop: bool = False) -> DataFrame:
     """Add ``type_col`` and ``pos_col`` decoded from GeoJSON text column ``text``.
 
-    Same result as ``geojson_type`` / ``geojson_positions``, computed in
-    stages (parse, numbers, positions, validity) so each step is evaluated
-    once per row; on large layers this is several times cheaper than one
-    nested expression.
+    Positions are those of a Point or MultiPoint; other types, MultiPoints
+    with a broken member, and NULL, empty or unparsable text have none.
+    Computed in stages (parse, numbers, positions, validity) so each step is
+    evaluated once per row; on large layers this is several times cheaper than
+    one nested expression.
     """
     keep = [c for c in df.columns if not (drop and c == text)]
     j = df.select(*keep, F.from_json(F.col(text), "type string, coordinates array<string>").alias("_j"))
@@ -256,11 +263,6 @@ def points_geometry(kind: Column, positions: Column) -> Column:
         F.transform(positions, lambda v: F.array(F.array(v))).alias("coords")))
 
 
-def geojson_points(text: Column) -> Column:
-    """Decode GeoJSON Point or MultiPoint text into a geometry struct."""
-    return points_geometry(geojson_type(text), geojson_positions(text))
-
-
 def members(geom: Column) -> Column:
     """Array of the vertices of a point geometry (one per member)."""
     return F.transform(geom["coords"], lambda p: p[0][0])

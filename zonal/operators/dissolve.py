@@ -1,21 +1,21 @@
 """Merging zone pieces into one zone per key (dissolve).
 
 A zone may arrive as several rows: adjacent pieces sharing a seam, islands,
-pieces filling another piece's hole, repeated rows.  The union is built
-from edges, in Spark:
+pieces that cross, cover or repeat each other, or fill another piece's hole.
+Their union is built from edges, in Spark:
 
 1. every ring is oriented so the zone lies on its left (outlines
    counter-clockwise, holes clockwise) and cut into directed edges;
-2. an edge with another piece's vertex inside it is cut there, so pieces
-   meeting along part of an edge share identical edges;
-3. identical directed edges are kept once (repeated pieces add nothing);
-4. an edge met in both directions separates two pieces of the same zone
-   (a seam, or a hole filled by another piece) and is dropped.
+2. equal edges are merged: opposite directions cancel out (a seam);
+3. edges are cut where another edge ends on them or crosses them;
+4. the number of pieces on each side of an edge follows from the edges to its
+   right; an edge belongs to the outline if one of its sides has none.
 
 The remaining directed edges are the union's outline.  They drive the
-spatial join directly.  Two small helpers run inside tasks: cutting each
-piece's WKB into oriented edges (numpy, per row) and the final polygon
-assembly per zone (stitching edges into rings and writing WKB).
+spatial join directly.  A zone of one piece needs only the first step.  Two
+small helpers run inside tasks: cutting each piece's WKB into oriented edges
+(numpy, per row) and the final polygon assembly per zone (stitching edges into
+rings and writing WKB).
 """
 
 from __future__ import annotations
@@ -93,8 +93,8 @@ def _edge_batches(key: str, geometry: str):
 
     def run(batches):
         for pdf in batches:
-            keys, cols = [], [[], [], [], []]
-            for k, wkb in zip(pdf[key], pdf[geometry]):
+            keys, alone, cols = [], [], [[], [], [], []]
+            for k, wkb, only in zip(pdf[key], pdf[geometry], pdf["alone"]):
                 if k is None or wkb is None:
                     continue
                 try:
@@ -117,64 +117,123 @@ def _edge_batches(key: str, geometry: str):
                         keep = (a[:, 0] != b[:, 0]) | (a[:, 1] != b[:, 1])
                         a, b = a[keep], b[keep]
                         keys.extend([k] * len(a))
+                        alone.extend([only] * len(a))
                         for c, v in zip(cols, (a[:, 0], a[:, 1], b[:, 0], b[:, 1])):
                             c.append(v)
             cat = [np.concatenate(c) if c else np.empty(0) for c in cols]
-            yield pd.DataFrame({key: pd.Series(keys, dtype=object), "ax": cat[0], "ay": cat[1],
-                                "bx": cat[2], "by": cat[3]})
+            yield pd.DataFrame({key: pd.Series(keys, dtype=object), "alone": pd.Series(alone, dtype=bool),
+                                "ax": cat[0], "ay": cat[1], "bx": cat[2], "by": cat[3]})
     return run
 
 
-def split_at_vertices(edges: DataFrame, key: str) -> DataFrame:
-    """Cut edges at vertices of the same key lying inside them.
+ENDS = ["ax", "ay", "bx", "by"]
 
-    Where one piece meets another in the middle of an edge (a T-junction),
-    the longer edge is split so the shared part becomes an identical pair
-    that cancellation can remove.  Candidate (edge, vertex) pairs meet on a
-    grid cell; the test is exact (zero cross product, strictly between the
-    endpoints).  Edges without such vertices pass through unchanged.
+
+def _end(name: str, side: str = "") -> tuple[Column, Column]:
+    return F.col(f"{side}{name}x"), F.col(f"{side}{name}y")
+
+
+def _cross(o: tuple, p: tuple, q: tuple) -> Column:
+    """Positive if ``q`` lies left of the line from ``o`` to ``p``."""
+    return (p[0] - o[0]) * (q[1] - o[1]) - (p[1] - o[1]) * (q[0] - o[0])
+
+
+def _merged(edges: DataFrame, key: str) -> DataFrame:
+    """Each edge once, from its lower (or left) end, with ``m``: pieces to its left less those to its right."""
+    up = (F.col("by") > F.col("ay")) | ((F.col("by") == F.col("ay")) & (F.col("bx") > F.col("ax")))
+    ends = (F.when(up, F.col(c)).otherwise(F.col(o)).alias(c) for c, o in zip(ENDS, ["bx", "by", "ax", "ay"]))
+    return edges.select(key, *ends, F.when(up, F.col("m")).otherwise(-F.col("m")).alias("m")) \
+        .groupBy(key, *ENDS).agg(F.sum("m").alias("m")).filter("m <> 0")
+
+
+def _by_cell(edges: DataFrame, size: float) -> DataFrame:
+    """Every edge once for each grid cell it passes: ``row`` and ``cell``."""
+    (ax, ay), (bx, by) = _end("a"), _end("b")
+    slope = (bx - ax) / F.nullif(by - ay, F.lit(0.0))
+
+    def x_at(y: Column) -> Column:
+        return ax + (y - ay) * slope
+
+    rows = edges.withColumn("row", F.explode(F.sequence(F.floor(ay / size), F.floor(by / size))))
+    enters, leaves = x_at(F.greatest(ay, F.col("row") * size)), x_at(F.least(by, (F.col("row") + 1) * size))
+    room = size / 1000  # for rounding
+    first = F.greatest(F.least(enters, leaves) - room, F.least(ax, bx))  # a level edge has neither
+    last = F.least(F.greatest(enters, leaves) + room, F.greatest(ax, bx))
+    return rows.withColumn("cell", F.explode(F.sequence(F.floor(first / size), F.floor(F.greatest(first, last) / size))))
+
+
+def _cut(edges: DataFrame, key: str, marks: DataFrame) -> DataFrame:
+    """Cut edges at ``marks``: points (vx, vy), each with the ends of the edge it lies on."""
+    (ax, ay), (bx, by) = _end("a"), _end("b")
+    along = (F.col("vx") - ax) * (bx - ax) + (F.col("vy") - ay) * (by - ay)
+    marks = marks.groupBy(key, *ENDS).agg(F.array_sort(F.collect_set(F.struct(along.alias("t"), "vx", "vy"))).alias("marks"))
+
+    def point(x: Column, y: Column) -> Column:
+        return F.array(F.struct(F.lit(0.0).alias("t"), x.alias("vx"), y.alias("vy")))
+
+    line = F.concat(point(ax, ay), F.coalesce("marks", F.array()), point(bx, by))
+    steps = F.arrays_zip(F.slice("line", 1, F.size("line") - 1).alias("p"), F.slice("line", 2, F.size("line") - 1).alias("q"))
+    cut = edges.join(marks, [key, *ENDS], "left").select(key, "m", line.alias("line")).select(key, "m", F.explode(steps).alias("e"))
+    return _merged(cut.select(key, "m", F.col("e.p.vx").alias("ax"), F.col("e.p.vy").alias("ay"),
+                              F.col("e.q.vx").alias("bx"), F.col("e.q.vy").alias("by"))
+                   .filter("ax <> bx or ay <> by"), key)
+
+
+def cut_at_ends(edges: DataFrame, key: str, size: float) -> DataFrame:
+    """Cut edges where another edge of the zone ends on them, so that shared parts become equal edges."""
+    ends = edges.select(key, F.explode(F.array(F.struct(F.col("ax").alias("vx"), F.col("ay").alias("vy")),
+                                               F.struct(F.col("bx").alias("vx"), F.col("by").alias("vy")))).alias("v")) \
+        .select(key, "v.*").distinct() \
+        .withColumns({"row": F.floor(F.col("vy") / size), "cell": F.floor(F.col("vx") / size)})
+    a, b, v = _end("a"), _end("b"), _end("v")
+    inside = ((_cross(a, b, v) == 0) & v[0].between(F.least(a[0], b[0]), F.greatest(a[0], b[0])) & v[1].between(a[1], b[1])
+              & ~((v[0] == a[0]) & (v[1] == a[1])) & ~((v[0] == b[0]) & (v[1] == b[1])))
+    return _cut(edges, key, _by_cell(edges, size).join(ends, [key, "row", "cell"]).filter(inside).select(key, *ENDS, "vx", "vy"))
+
+
+def cut_at_crossings(edges: DataFrame, key: str, size: float) -> DataFrame:
+    """Cut edges where they cross.  The crossing is rounded to 40 binary digits, so that
+    edges which cross in one place get the same point."""
+    cells = _by_cell(edges.drop("m"), size)
+    other = cells.select(key, "row", "cell", *(F.col(c).alias(f"o{c}") for c in ENDS))
+    a, b, c, d = _end("a"), _end("b"), _end("a", "o"), _end("b", "o")
+    apart = (F.signum(_cross(a, b, c)) * F.signum(_cross(a, b, d)) < 0) & (F.signum(_cross(c, d, a)) * F.signum(_cross(c, d, b)) < 0)
+    share = _cross(c, d, a) / (_cross(c, d, a) - _cross(c, d, b))
+
+    def rounded(x: Column) -> Column:
+        unit = F.pow(F.lit(2.0), F.floor(F.log2(F.greatest(F.abs(x), F.lit(1e-30)))) - 40)
+        return F.round(x / unit) * unit
+
+    pairs = cells.join(other, [key, "row", "cell"]) \
+        .filter((F.struct(*ENDS) < F.struct(*(f"o{e}" for e in ENDS))) & apart) \
+        .select(key, *ENDS, *(f"o{e}" for e in ENDS), rounded(a[0] + share * (b[0] - a[0])).alias("vx"),
+                rounded(a[1] + share * (b[1] - a[1])).alias("vy"))
+    both = F.array(F.struct(*ENDS), F.struct(*(F.col(f"o{e}").alias(e) for e in ENDS)))
+    return _cut(edges, key, pairs.select(key, "vx", "vy", F.explode(both).alias("e")).select(key, "e.*", "vx", "vy"))
+
+
+def outline(edges: DataFrame, key: str, size: float) -> DataFrame:
+    """Edges with pieces on one side only, directed so that these lie on the left.
+
+    A line from the middle of an edge to the right passes other edges; their
+    ``m`` add up to the number of pieces just right of the edge, or just above
+    a level one.  Edges meet by rows of the grid.
     """
-    lengths = edges.select(F.greatest(F.abs(F.col("bx") - F.col("ax")),
-                                      F.abs(F.col("by") - F.col("ay"))).alias("d"))
-    med = lengths.agg(F.percentile_approx("d", 0.5)).first()[0]
-    if not med:
-        return edges
-    s = float(4 * med)
-    # Identical edges share an id; they collapse during cancellation anyway.
-    e = edges.withColumn("_eid", F.xxhash64(key, "ax", "ay", "bx", "by"))
-    verts = (e.select(key, F.col("ax").alias("vx"), F.col("ay").alias("vy"))
-             .unionByName(e.select(key, F.col("bx").alias("vx"), F.col("by").alias("vy")))
-             .distinct()
-             .withColumns({"_r": F.floor(F.col("vy") / s), "_c": F.floor(F.col("vx") / s)}))
-    lo_r, hi_r = F.floor(F.least("ay", "by") / s), F.floor(F.greatest("ay", "by") / s)
-    lo_c, hi_c = F.floor(F.least("ax", "bx") / s), F.floor(F.greatest("ax", "bx") / s)
-    cells = e.select(key, "_eid", "ax", "ay", "bx", "by",
-                     F.explode(F.sequence(lo_r, hi_r)).alias("_r"),
-                     F.sequence(lo_c, hi_c).alias("_cs")).select(
-        key, "_eid", "ax", "ay", "bx", "by", "_r", F.explode("_cs").alias("_c"))
-    cross = ((F.col("bx") - F.col("ax")) * (F.col("vy") - F.col("ay"))
-             - (F.col("by") - F.col("ay")) * (F.col("vx") - F.col("ax")))
-    inside = ((cross == 0)
-              & F.col("vx").between(F.least("ax", "bx"), F.greatest("ax", "bx"))
-              & F.col("vy").between(F.least("ay", "by"), F.greatest("ay", "by"))
-              & ~((F.col("vx") == F.col("ax")) & (F.col("vy") == F.col("ay")))
-              & ~((F.col("vx") == F.col("bx")) & (F.col("vy") == F.col("by"))))
-    t = (F.col("vx") - F.col("ax")) * (F.col("bx") - F.col("ax")) + \
-        (F.col("vy") - F.col("ay")) * (F.col("by") - F.col("ay"))
-    # One grouping per edge: its cut points (none for most edges).
-    cuts = (cells.join(verts, [key, "_r", "_c"], "left")
-            .groupBy("_eid", key, "ax", "ay", "bx", "by")
-            .agg(F.array_sort(F.collect_set(F.when(inside, F.struct(t.alias("t"), "vx", "vy"))))
-                 .alias("_v")))
-    start_pt = F.struct(F.lit(0.0).alias("t"), F.col("ax").alias("vx"), F.col("ay").alias("vy"))
-    end_pt = F.struct(F.lit(None).cast("double").alias("t"), F.col("bx").alias("vx"),
-                      F.col("by").alias("vy"))
-    pts = F.concat(F.array(start_pt), F.col("_v"), F.array(end_pt))
-    split = cuts.select(key, F.explode(F.arrays_zip(
-        F.slice(pts, 1, F.size(pts) - 1).alias("p"), F.slice(pts, 2, F.size(pts) - 1).alias("q"))).alias("z"))
-    split = split.select(key, F.col("z.p.vx").alias("ax"), F.col("z.p.vy").alias("ay"),
-                         F.col("z.q.vx").alias("bx"), F.col("z.q.vy").alias("by"))
-    return split.filter((F.col("ax") != F.col("bx")) | (F.col("ay") != F.col("by")))
+    (ax, ay), (bx, by) = _end("a"), _end("b")
+    middle = (ax + bx) / 2, (ay + by) / 2
+    level = ay == by
+    rows = edges.filter(~level).select(key, F.explode(F.sequence(F.floor(ay / size), F.floor(by / size))).alias("row"),
+                                       *(F.col(c).alias(f"o{c}") for c in ENDS), F.col("m").alias("om"))
+    c, d = _end("a", "o"), _end("b", "o")
+    same = (ax == c[0]) & (ay == c[1]) & (bx == d[0]) & (by == d[1])
+    passed = (c[1] <= middle[1]) & (middle[1] < d[1]) & (_cross(c, d, middle) > 0) & ~same
+    beside = edges.withColumn("row", F.floor(middle[1] / size)).join(rows, [key, "row"], "left") \
+        .groupBy(key, *ENDS, "m").agg(F.sum(F.when(passed, F.col("om")).otherwise(0)).alias("n"))
+    left = F.when(level, F.col("n")).otherwise(F.col("n") + F.col("m")) != 0
+    right = F.when(level, F.col("n") - F.col("m")).otherwise(F.col("n")) != 0
+    return beside.filter(left != right).select(
+        key, *(F.when(left, F.col(c)).otherwise(F.col(o)).alias(name)
+               for c, o, name in zip(ENDS, ["bx", "by", "ax", "ay"], ["x1", "y1", "x2", "y2"])))
 
 
 def boundary_edges(polygons: DataFrame, key: str, geometry: str = "geometry") -> DataFrame:
@@ -184,33 +243,22 @@ def boundary_edges(polygons: DataFrame, key: str, geometry: str = "geometry") ->
     NULL key are ignored.  Returns ``(key, x1, y1, x2, y2)`` with the zone
     on the left of each edge.
     """
-    src = polygons.filter(F.col(key).isNotNull()).select(key, geometry)
+    src = polygons.filter(F.col(key).isNotNull() & F.col(geometry).isNotNull()).select(key, geometry)
+    shape = F.xxhash64(geometry)
+    pieces = src.distinct().join(src.groupBy(key).agg((F.min(shape) == F.max(shape)).alias("alone")), key)
     key_type = src.schema[key].dataType.simpleString()
-    edges = src.mapInPandas(_edge_batches(key, geometry),
-                            f"{key} {key_type}, ax double, ay double, bx double, by double")
     # The decoded edges feed several branches below: decode them once.
-    edges = split_at_vertices(cut_lineage(edges), key)
-    a = F.struct(F.col("ax").alias("x"), F.col("ay").alias("y"))
-    b = F.struct(F.col("bx").alias("x"), F.col("by").alias("y"))
-    edges = edges.select(key, F.struct(a.alias("a"), b.alias("b")).alias("e"))
-    a, b = F.col("e.a"), F.col("e.b")
-    forward = (a["x"] < b["x"]) | ((a["x"] == b["x"]) & (a["y"] < b["y"]))
-    lo = F.when(forward, a).otherwise(b)
-    hi = F.when(forward, b).otherwise(a)
-    canon = edges.select(
-        key, lo["x"].alias("lx"), lo["y"].alias("ly"), hi["x"].alias("hx"), hi["y"].alias("hy"),
-        F.when(forward, 1).otherwise(-1).alias("d"))
-    # One shuffle on (key, edge): repeated edges collapse, opposite ones cancel.
-    kept = (canon.groupBy(key, "lx", "ly", "hx", "hy")
-            .agg(F.min("d").alias("dmin"), F.max("d").alias("dmax"))
-            .filter(F.col("dmin") == F.col("dmax")))
-    fwd = F.col("dmin") == 1
-    return kept.select(
-        key,
-        F.when(fwd, F.col("lx")).otherwise(F.col("hx")).alias("x1"),
-        F.when(fwd, F.col("ly")).otherwise(F.col("hy")).alias("y1"),
-        F.when(fwd, F.col("hx")).otherwise(F.col("lx")).alias("x2"),
-        F.when(fwd, F.col("hy")).otherwise(F.col("ly")).alias("y2"))
+    edges = cut_lineage(pieces.mapInPandas(_edge_batches(key, geometry), f"{key} {key_type}, alone boolean, "
+                                           "ax double, ay double, bx double, by double"))
+    ready = edges.filter("alone").select(key, *(F.col(c).alias(n) for c, n in zip(ENDS, ["x1", "y1", "x2", "y2"])))
+    several = edges.filter("not alone")
+    length = F.greatest(F.abs(F.col("bx") - F.col("ax")), F.abs(F.col("by") - F.col("ay")))
+    usual = several.agg(F.percentile_approx(length, 0.5)).first()[0]
+    if not usual:
+        return ready
+    size = 4.0 * usual
+    cut = cut_at_ends(_merged(several.withColumn("m", F.lit(1)), key), key, size)
+    return ready.unionByName(outline(cut_lineage(cut_at_crossings(cut_lineage(cut), key, size)), key, size))
 
 
 # --------------------------------------------------------------------------
@@ -253,11 +301,26 @@ def _stitch(edges: pd.DataFrame):
             cur = cands[0]
             used[cur] = True
             ring.append(ends[cur])
-        if ring[-1] == ring[0] and len(ring) >= 4:
-            rings.append(ring)
+        rings += _simple_rings(ring)
     return rings
 
 
+def _simple_rings(ring: list) -> list[list]:
+    """Split a closed ring that touches itself at vertices: a gap that touches the outline is a hole."""
+    out, path, at = [], [], {}
+    for v in ring:
+        if v in at:
+            loop = path[at[v]:]
+            for w in loop:
+                del at[w]
+            del path[-len(loop):]
+            if len(loop) >= 3:
+                out.append([*loop, v])
+        at[v] = len(path)
+        path.append(v)
+    return out
+
+
 def _signed_area(ring) -> float:
     x0, y0 = ring[0]
     return sum((ax - x0) * (by - y0) - (bx - x0) * (ay - y0)
@@ -284,9 +347,8 @@ def assemble(edges: pd.DataFrame) -> tuple[bytes | None, int, int, float]:
     for h in holes:
         best, best_area = None, None
         for k, o in enumerate(outers):
-            verts = set(o)
-            probe = next((v for v in h if v not in verts), h[0])
-            if _inside_ring(probe, o):
+            middle = (h[0][0] + h[1][0]) / 2, (h[0][1] + h[1][1]) / 2  # never on the outline
+            if _inside_ring(middle, o):
                 a = _signed_area(o)
                 if best is None or a < best_area:
                     best, best_area = k, a

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonal.functions.geometry import describe, wkb_to_geometry
+from zonal.functions.geometry import describe, geojson_geometry, geometry_to_wkb, wkb_to_geometry
 from zonal.functions.measures import fill_and_cast
 from zonal.functions.text import (apply_aliases, coerce_numeric, fold_category, fold_category_compact,
                                   is_footnote, normalize_name, parse_percent, strip_ordinal)
+from zonal.operators.dissolve import assemble_polygons, boundary_edges
 from zonal.plans.common import ZONE_KEY, city
 from zonal.session import run_folder
 from zonal.sources.census import silver_census
@@ -133,6 +134,17 @@ def dissolve_zones(spark: SparkSession, folder: str) -> DataFrame:
         ZONE_KEY, "nombre", "etiqueta", "superficie_ha", "n_polygons", "n_holes", "area", "geometry")
 
 
+def catchment_areas(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per catchment: the union of its pieces in their own coordinates (metres)."""
+    pieces = city(spark, folder).table("catchment_pieces").filter("catchment_id is not null")
+    shapes = pieces.select("catchment_id", geometry_to_wkb(geojson_geometry(F.col("geometry"))).alias("geometry"))
+    areas = assemble_polygons(boundary_edges(shapes, "catchment_id"), "catchment_id")
+    return pieces.groupBy("catchment_id").agg(F.count_distinct("piece_id").alias("n_pieces")) \
+        .join(areas, "catchment_id", "left") \
+        .select("catchment_id", "n_pieces", F.coalesce("area", F.lit(0.0)).alias("area"),
+                *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_polygons", "n_holes")), "geometry")
+
+
 def geoparquet_sink(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Dissolved zones written as GeoParquet and read back."""
     z = city(spark, folder).zones.table.select(ZONE_KEY, "nombre", "geometry")
