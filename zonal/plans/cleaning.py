@@ -11,7 +11,7 @@ from zonal.functions.text import (apply_aliases, coerce_numeric, fold_category,
                                   is_footnote, normalize_name, parse_percent, strip_ordinal)
 from zonal.operators.dissolve import assemble_polygons, boundary_edges
 from zonal.plans.common import ZONE_KEY, city
-from zonal.session import run_folder
+from zonal.session import cut_lineage, run_folder
 from zonal.sources.census import silver_census
 from zonal.sources.geoparquet import write_geoparquet
 from zonal.sources.tables import CENSUS_TABLE, ZONE_TABLE
@@ -137,7 +137,7 @@ def dissolve_zones(spark: SparkSession, folder: str) -> DataFrame:
 def catchment_areas(spark: SparkSession, folder: str) -> DataFrame:
     """One row per catchment: the union of its pieces in their own coordinates (metres)."""
     pieces = city(spark, folder).table("catchment_pieces").filter("catchment_id is not null")
-    shapes = pieces.select("catchment_id", geometry_to_wkb(geojson_geometry(F.col("geometry"))).alias("geometry"))
+    shapes = cut_lineage(pieces.select("catchment_id", geometry_to_wkb(geojson_geometry(F.col("geometry"))).alias("geometry")))
     areas = assemble_polygons(boundary_edges(shapes, "catchment_id"), "catchment_id")
     return pieces.groupBy("catchment_id").agg(F.count_distinct("piece_id").alias("n_pieces")) \
         .join(areas, "catchment_id", "left") \
