@@ -295,3 +295,18 @@ def test_licenses(spark):
     assert labels == {1: {"mit"}, 2: {"gpl-3.0", "reserved"}, 3: set(), 4: set(), 5: set(), 6: {"apache-2.0"}, 7: {"cc-by-nc", "cc-by"}, 8: {"mpl-2.0", "mpl"}}
     assert len(found[6].matches) == 300 and found[2].n_words == 11 and found[7].base["cc-by"] == [(0, 2), (5, 7)]
     assert 200 < len(licenses.signature_rules())
+
+
+def test_licenses_are_found_without_their_names(spark):
+    spdx = "// SPDX-License-Identifier: "
+    texts = {spdx + "MIT": "mit", spdx + "ISC\nint x;": "isc", spdx + "MPL-2.0": "mpl-2.0", spdx + "EPL-2.0": "epl-2.0", spdx + "BSD-3-Clause": "bsd-3-clause",
+             spdx + "GPL-3.0-or-later": "gpl-3.0", spdx + "Apache-2.0 OR MIT": "apache-2.0,mit", spdx + "CC-BY-SA-4.0": "cc-by-sa",
+             "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
+             "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+             "Neither the name of the author nor the names of its contributors may be used to endorse or promote products": "bsd-3-clause",
+             "GNU General Public License v3.0": "gpl-3.0", "Apache License v2.0": "apache-2.0", "the GNU GPL version 2": "gpl-2.0",
+             "the GNU Lesser General Public License as published by\n * the Free Software Foundation; either version 2.1 of the License": "lgpl-2.1",
+             "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
+             "This is free and unencumbered software released into the public domain.": "unlicense", "a permission slip, hereby general": ""}
+    found = licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: ",".join(sorted({m.label for m in r.matches or []})) for r in found} == dict(enumerate(texts.values()))

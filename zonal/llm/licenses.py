@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,21 +11,21 @@ from pyspark.sql import functions as F
 # Label of each license, words of which one is in every match, and its name as a pattern over
 # lower-case words without punctuation.
 LICENSES = """
-    afl-3.0        academic               academic free license( v| version)? 3( 0)?
-    agpl-3.0       affero,agpl            (gnu )?affero general public license( v| version)? 3( 0)?
+    afl-3.0        academic               academic free license( v| version)? ?3( 0)?
+    agpl-3.0       affero,agpl            (gnu )?affero general public license( v| version)? ?3( 0)?
     agpl           affero,agpl            (gnu )?affero general public license|agpl
-    apache-1.1     apache                 apache( software)? license( v| version)? 1 1
-    apache-2.0     apache                 apache( software)? license( v| version)? 2( 0)?|apache 2 0
+    apache-1.1     apache                 apache( software)? license( v| version)? ?1 1
+    apache-2.0     apache                 apache( software)? license( v| version)? ?2( 0)?|apache 2 0
     apache         apache                 apache( software)? license
-    artistic-2.0   artistic               artistic license( v| version)? 2( 0)?
+    artistic-2.0   artistic               artistic license( v| version)? ?2( 0)?
     artistic       artistic               artistic license
     beerware       beerware               beerware( license)?
     bsd-2-clause   bsd,freebsd            (bsd 2 clause|2 clause bsd|simplified bsd|freebsd)( license)?
     bsd-3-clause   bsd,freebsd            (bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)( license)?
     bsd-4-clause   bsd,freebsd            (bsd 4 clause|4 clause bsd|original bsd)( license)?
     bsd            bsd,freebsd            bsd( style)? license
-    bsl-1.0        boost                  boost software license( v| version)?( 1 0)?
-    busl-1.1       business               business source license( v| version)?( 1 1)?
+    bsl-1.0        boost                  boost software license( v| version)?( ?1 0)?
+    busl-1.1       business               business source license( v| version)?( ?1 1)?
     cc-by          cc,commons             cc by( [1-4] [05])?|creative commons attribution( [1-4] [05])?
     cc-by-nc       cc,commons             cc by nc( [1-4] [05])?|creative commons attribution non ?commercial( [1-4] [05])?
     cc-by-nc-nd    cc,commons             cc by nc nd( [1-4] [05])?|creative commons attribution non ?commercial no ?deriv(ative)?s( [1-4] [05])?
@@ -32,49 +33,76 @@ LICENSES = """
     cc-by-nd       cc,commons             cc by nd( [1-4] [05])?|creative commons attribution no ?deriv(ative)?s( [1-4] [05])?
     cc-by-sa       cc,commons             cc by sa( [1-4] [05])?|creative commons attribution share ?alike( [1-4] [05])?
     cc0-1.0        cc0,commons            cc0( 1 0)?|creative commons zero( 1 0)?
-    cddl-1.0       common                 common development and distribution license( v| version)?( 1 0)?
+    cddl-1.0       common                 common development and distribution license( v| version)?( ?1 0)?
     cecill-2.1     cecill                 cecill( free software)? license( agreement)?( 2 1)?
-    cpl-1.0        common                 common public license( v| version)?( 1 0)?
-    ecl-2.0        educational            educational community license( v| version)?( 2 0)?
-    epl-1.0        eclipse                eclipse public license( v| version)? 1 0
-    epl-2.0        eclipse                eclipse public license( v| version)? 2 0
+    cpl-1.0        common                 common public license( v| version)?( ?1 0)?
+    ecl-2.0        educational            educational community license( v| version)?( ?2 0)?
+    epl-1.0        eclipse                eclipse public license( v| version)? ?1 0
+    epl-2.0        eclipse                eclipse public license( v| version)? ?2 0
     epl            eclipse                eclipse public license
-    eupl-1.2       european               european union public licen[cs]e( v| version)?( 1 2)?
-    gfdl           documentation          (gnu )?free documentation license( v| version)?( 1 [123])?
-    gpl-2.0        general,gpl            (gnu )?general public license( v| version)? 2( 0)?|gpl ?v?2( 0)?
-    gpl-3.0        general,gpl            (gnu )?general public license( v| version)? 3( 0)?|gpl ?v?3( 0)?
+    eupl-1.2       european               european union public licen[cs]e( v| version)?( ?1 2)?
+    gfdl           documentation          (gnu )?free documentation license( v| version)?( ?1 [123])?
+    gpl-2.0        general,gpl            (gnu )?general public license( v| version)? ?2( 0)?|(gnu )?gpl ?(v|version)? ?2( 0)?
+    gpl-3.0        general,gpl            (gnu )?general public license( v| version)? ?3( 0)?|(gnu )?gpl ?(v|version)? ?3( 0)?
     gpl            general,gpl            (gnu )?general public license|gnu gpl
     isc            isc                    isc license
-    lgpl-2.1       general,lgpl           (gnu )?(lesser|library) general public license( v| version)? 2( 1)?|lgpl ?v?2( 1)?
-    lgpl-3.0       general,lgpl           (gnu )?lesser general public license( v| version)? 3( 0)?|lgpl ?v?3( 0)?
+    lgpl-2.1       general,lgpl           (gnu )?(lesser|library) general public license( v| version)? ?2( 1)?|(gnu )?lgpl ?(v|version)? ?2( 1)?
+    lgpl-3.0       general,lgpl           (gnu )?lesser general public license( v| version)? ?3( 0)?|(gnu )?lgpl ?(v|version)? ?3( 0)?
     lgpl           general,lgpl           (gnu )?(lesser|library) general public license|gnu lgpl
-    lppl-1.3c      latex                  latex project public license( v| version)?( 1 3c)?
+    lppl-1.3c      latex                  latex project public license( v| version)?( ?1 3c)?
     mit            license                (the )?(mit|expat|x11) license
     mit-0          attribution            mit no attribution( license)?
-    mpl-1.1        mozilla                mozilla public license( v| version)? 1 1
-    mpl-2.0        mozilla                mozilla public license( v| version)? 2( 0)?
+    mpl-1.1        mozilla                mozilla public license( v| version)? ?1 1
+    mpl-2.0        mozilla                mozilla public license( v| version)? ?2( 0)?
     mpl            mozilla                mozilla public license
     ms-pl          microsoft              microsoft public license
     ms-rl          microsoft              microsoft reciprocal license
     ncsa           illinois               university of illinois ncsa open source license
-    odbl-1.0       database               open (data commons open )?database license( v| version)?( 1 0)?
-    odc-by-1.0     commons                open data commons attribution license( v| version)?( 1 0)?
-    ofl-1.1        font                   (sil )?open font license( v| version)?( 1 1)?
+    odbl-1.0       database               open (data commons open )?database license( v| version)?( ?1 0)?
+    odc-by-1.0     commons                open data commons attribution license( v| version)?( ?1 0)?
+    ofl-1.1        font                   (sil )?open font license( v| version)?( ?1 1)?
     openssl        openssl                openssl license
-    osl-3.0        open                   open software license( v| version)?( 3 0)?
-    pddl-1.0       dedication             public domain dedication and license( v| version)?( 1 0)?
-    php-3.01       php                    php license( v| version)?( 3 01)?
+    osl-3.0        open                   open software license( v| version)?( ?3 0)?
+    pddl-1.0       dedication             public domain dedication and license( v| version)?( ?1 0)?
+    php-3.01       php                    php license( v| version)?( ?3 01)?
     postgresql     postgresql             postgresql license
-    psf-2.0        python,psf             (python software foundation|psf) license( agreement)?( v| version)?( 2( 0)?)?
+    psf-2.0        python,psf             (python software foundation|psf) license( agreement)?( v| version)?( ?2( 0)?)?
     ruby           ruby                   ruby license
-    sspl-1.0       server                 server side public license( v| version)?( 1 0)?
+    sspl-1.0       server                 server side public license( v| version)?( ?1 0)?
     unlicense      unlicense              (the )?unlicense
-    upl-1.0        permissive             universal permissive license( v| version)?( 1 0)?
+    upl-1.0        permissive             universal permissive license( v| version)?( ?1 0)?
     vim            vim                    vim license
     w3c            w3c                    w3c software( notice)?( and)? license
-    wtfpl          wtfpl,want             do what the f u c k you want to public license|wtfpl
+    wtfpl          wtfpl,want             do what the f ?u ?c ?k you want to public license|wtfpl
     zlib           zlib                   zlib( libpng)? license
-    zpl-2.1        zope                   zope public license( v| version)?( 2 1)?
+    zpl-2.1        zope                   zope public license( v| version)?( ?2 1)?
+"""
+# Sentences of the licenses' own texts and of the file headers they ask for, many without the name.
+SENTENCES = r"""
+    agpl-3.0       affero                 (gnu )?affero general public license as published by the free software foundation( either)? version 3( of the license)?
+    apache-2.0     hereby                 each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable (copyright|patent) license
+    beerware       retain                 as long as you retain this notice you can do whatever you want with this stuff
+    bsd            redistribution         redistribution and use in source and binary forms( with or without modification( are permitted)?)?
+    bsd            warranties             this software is provided by( \S+){1,15}? as is and any express or implied warranties
+    bsd-3-clause   endorse                neither the names? of( \S+){1,15}? may be used to endorse or promote products
+    bsd-4-clause   mentioning             all advertising materials mentioning features or use of this software must display
+    bsl-1.0        hereby                 permission is hereby granted free of charge to any person or organization obtaining a copy of the software
+    bsl-1.0        merchantability        warranties of merchantability fitness for a particular purpose title and non ?infringement
+    cc0-1.0        waived                 to the extent possible under law( \S+){1,15}? waived all copyright and related
+    gpl-2.0        general                (gnu )?general public license as published by the free software foundation( either)? version 2( of the license)?
+    gpl-3.0        general                (gnu )?general public license as published by the free software foundation( either)? version 3( of the license)?
+    isc            hereby                 permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted
+    isc            disclaims              the software is provided as is and the author disclaims all warranties
+    lgpl-2.1       general                (gnu )?(lesser|library) general public license as published by the free software foundation( either)? version 2( 1)?( of the license)?
+    lgpl-3.0       general                (gnu )?lesser general public license as published by the free software foundation( either)? version 3( of the license)?
+    mit            hereby                 permission is hereby granted free of charge( to any person obtaining a copy( of this software( and associated documentation files)?)?)?
+    mit            merchantability        warranties of merchantability fitness for a particular purpose and non ?infringement
+    mpl-2.0        mpl                    if a copy of the mpl was not distributed with this file
+    ofl-1.1        hereby                 permission is hereby granted free of charge to any person obtaining a copy of the font software
+    postgresql     hereby                 permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted
+    unlicense      unencumbered           this is free and unencumbered software released into the public domain
+    zlib           permission             permission is granted to anyone to use this software for any purpose including commercial applications
+    zlib           liable                 without any express or implied warranty in no event will the authors be held liable
 """
 # Statements about rights that name no license.
 NOTICES = r"""
@@ -87,10 +115,11 @@ NOTICES = r"""
 FRAMES = """
     4  (licensed|released|distributed|published|available|provided|made available) under( the)?( terms of)?( the)? {name}
     4  (under|subject to) the terms( and conditions)? of( the)? {name}
-    3  spdx license identifier {name}
     2  {name}
 """
-NOTICE_RANK, TOP_RANK = 1, 4
+# What follows the tag is an identifier, or several joined by "or" and "and".
+IDENTIFIER = "spdx license identifier ({name}|{id})( only| or later)?|{id}(?<=spdx license identifier [a-z0-9 ]{{1,60}} (or|and) {id})"
+NOTICE_RANK, IDENTIFIER_RANK, TOP_RANK = 1, 3, 4
 BASE_PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
 
 
@@ -98,13 +127,19 @@ PUNCTUATION = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def signature_rules() -> list[tuple[int, str, list[str], str]]:
-    """Rank, label, keywords and pattern of every rule, about 260 in all."""
+    """Rank, label, keywords and pattern of every rule.
+
+    Each license is found by its name, its identifier, and sentences of its text.
+    """
     def lines(table: str, columns: int) -> list[list[str]]:
         return [line.split(None, columns - 1) for line in table.strip().splitlines()]
 
     named = [(int(rank), label, words.split(","), frame.format(name=f"({name})"))
              for label, words, name in lines(LICENSES, 3) for rank, frame in lines(FRAMES, 2)]
-    return named + [(NOTICE_RANK, label, words.split(","), pattern) for label, words, pattern in lines(NOTICES, 3)]
+    tagged = [(IDENTIFIER_RANK, label, ["spdx"], IDENTIFIER.format(name=name, id=re.sub(r"[-.]", " ", label)))
+              for label, _, name in lines(LICENSES, 3)]
+    sentences = [(TOP_RANK, label, words.split(","), pattern) for label, words, pattern in lines(SENTENCES, 3)]
+    return named + tagged + sentences + [(NOTICE_RANK, label, words.split(","), pattern) for label, words, pattern in lines(NOTICES, 3)]
 
 
 def _words(text: Column) -> Column:
