@@ -287,6 +287,16 @@ def test_urls_follow_rules_and_aliases(spark):
                    6: (None, "allow"), 7: (None, "allow"), 8: ("www.example.com/en/", "allow"), 9: (None, "allow"), 10: (None, "allow")}
 
 
+def test_relative_links_lead_to_pages_of_the_site(spark):
+    canonical, refresh = '<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'
+    pages = [("http://a.net/es/x", ""), ("http://a.net/home", refresh.format("/es/x")), ("http://a.net/b/c/d", canonical.format("../../es/./x")),
+             ("http://a.net", canonical.format("es/x")), ("http://b.org/q", canonical.format("//a.net/es/x")),
+             ("http://b.org/mail", canonical.format("mailto:a.net/es/x")), ("http://b.org/es/y", canonical.format("x")), ("http://b.org/top", canonical.format("#es"))]
+    got = url_rules.judge(spark.createDataFrame([(k, *p) for k, p in enumerate(pages)], "page_id long, url string, html string"),
+                          spark.sql(url_rules.CRAWL_RULES_SQL)).collect()
+    assert {r.page_id for r in got if r.verdict == "block"} == {0, 1, 2, 3, 4}
+
+
 def test_licenses(spark):
     texts = {1: "Released under the MIT License.", 2: "See the GNU General Public License, version 3; all rights reserved", 3: None, 4: "",
              5: "mit dem Apache", 6: "SPDX-License-Identifier: Apache-2.0\n" * 300, 7: "CC BY-NC 4.0 cc by", 8: "under the Mozilla Public License 2.0, Mozilla Public License"}

@@ -32,6 +32,30 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def resolved(link: Column, page: Column) -> Column:
+    """The address a link on ``page`` leads to; null where it leads to no other page.
+
+    ``..`` and ``.`` in its path stay.
+    """
+    site = F.regexp_extract(page, r"(?s)^(.*?://[^/?#]*)", 1)
+    path = F.when(path_of(page) == "", "/").otherwise(path_of(page))
+    return F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), link) \
+        .when((link == "") | (site == "") | link.rlike(r"^(#|[A-Za-z][A-Za-z0-9+.-]*:)"), None) \
+        .when(link.startswith("//"), F.concat(F.regexp_extract(site, r"(?s)^(.*?:)//", 1), link)) \
+        .when(link.startswith("/"), F.concat(site, link)) \
+        .when(link.startswith("?"), F.concat(site, path, link)) \
+        .otherwise(F.concat(site, F.regexp_replace(path, r"[^/]*$", ""), link))
+
+
+def without_dots(path: Column) -> Column:
+    """``path`` with its ``.`` and ``..`` followed."""
+    followed = F.aggregate(F.split(path, "/"), F.expr("cast(array() as array<string>)"), lambda done, part:
+                           F.when(part == ".", done)
+                           .when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+                           .otherwise(F.concat(done, F.array(part))))
+    return F.when(path.contains("/."), F.array_join(followed, "/")).otherwise(path)
+
+
 def usual_address(url: Column) -> Column:
     """The address to which sites redirect the variants of a page.
 
@@ -39,7 +63,7 @@ def usual_address(url: Column) -> Column:
     closing slash don't tell pages apart.
     """
     host = F.regexp_replace(host_of(url), r"^(www|m)\.", "")
-    return F.when(host == "", url).otherwise(F.concat(host, F.regexp_replace(path_of(url), r"(\.html)?/?$", "")))
+    return F.when(host == "", url).otherwise(F.concat(host, F.regexp_replace(without_dots(path_of(url)), r"(\.html)?/?$", "")))
 
 
 def aliases(pages: DataFrame) -> DataFrame:
@@ -48,7 +72,8 @@ def aliases(pages: DataFrame) -> DataFrame:
     ``pages`` has url and html.
     """
     targets = F.array(F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REFRESH, 1))
-    linked = pages.select("url", F.explode(F.filter(targets, lambda t: t.contains("://"))).alias("target"))
+    linked = pages.select("url", F.explode(targets).alias("link")) \
+        .select("url", resolved(F.col("link"), F.col("url")).alias("target")).filter("target is not null")
     return pages.select("url", usual_address(F.col("url")).alias("target")).union(
         linked.select("url", usual_address(F.col("target")).alias("target")))
 
