@@ -297,6 +297,15 @@ def test_relative_links_lead_to_pages_of_the_site(spark):
     assert {r.page_id for r in got if r.verdict == "block"} == {0, 1, 2, 3, 4}
 
 
+def test_queries_tell_pages_apart(spark):
+    link = '<link rel="canonical" href="{}">'
+    pages = [("http://a.net/es/?p=1&q=2", ""), ("http://b.org/view?id=1", link.format("http://a.net/es/?p=1&amp;q=2")), ("http://b.org/view?id=2", ""),
+             ("http://b.org/view?utm_source=mail&id=1#top", ""), ("http://b.org/view", "")]
+    got = url_rules.judge(spark.createDataFrame([(k, *p) for k, p in enumerate(pages)], "page_id long, url string, html string"),
+                          spark.sql(url_rules.CRAWL_RULES_SQL)).collect()
+    assert {r.page_id for r in got if r.verdict == "block"} == {0, 1, 3}
+
+
 def test_licenses(spark):
     texts = {1: "Released under the MIT License.", 2: "See the GNU General Public License, version 3; all rights reserved", 3: None, 4: "",
              5: "mit dem Apache", 6: "SPDX-License-Identifier: Apache-2.0\n" * 300, 7: "CC BY-NC 4.0 cc by", 8: "under the Mozilla Public License 2.0, Mozilla Public License"}

@@ -20,6 +20,8 @@ CRAWL_RULES_SQL = """
 CANONICAL = r'(?i)<link\b(?=[^>]*\brel=["\']?canonical\b)[^>]*?\bhref=["\']?([^"\'\s>]+)'
 REFRESH = r'(?i)<meta\b(?=[^>]*\bhttp-equiv=["\']?refresh\b)[^>]*?\burl=["\']?([^"\'\s>]+)'
 
+TRACKING = r"(?i)^(utm_[^=]*|gclid|dclid|gbraid|wbraid|fbclid|msclkid|yclid|igshid|mc_cid|mc_eid)(=|$)"
+
 
 def host_of(url: Column) -> Column:
     """What follows the first ``://``, up to a slash, query or fragment; A-Z lower-cased."""
@@ -32,6 +34,13 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def query_of(url: Column) -> Column:
+    """The query with its question mark, without parameters that only track visitors; may be empty."""
+    query = F.regexp_extract(url, r"(?s)^.*?://[^?#]*\?([^#]*)", 1)
+    kept = F.array_join(F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike(TRACKING)), "&")
+    return F.when(kept == "", "").otherwise(F.concat(F.lit("?"), kept))
+
+
 def resolved(link: Column, page: Column) -> Column:
     """The address a link on ``page`` leads to; null where it leads to no other page.
 
@@ -59,11 +68,11 @@ def without_dots(path: Column) -> Column:
 def usual_address(url: Column) -> Column:
     """The address to which sites redirect the variants of a page.
 
-    Protocol, a leading ``www.`` or ``m.``, query, fragment, ``.html`` and a
-    closing slash don't tell pages apart.
+    Protocol, a leading ``www.`` or ``m.``, tracking parameters, fragment, ``.html``
+    and a closing slash don't tell pages apart; the rest of the query does.
     """
     host = F.regexp_replace(host_of(url), r"^(www|m)\.", "")
-    return F.when(host == "", url).otherwise(F.concat(host, F.regexp_replace(without_dots(path_of(url)), r"(\.html)?/?$", "")))
+    return F.when(host == "", url).otherwise(F.concat(host, F.regexp_replace(without_dots(path_of(url)), r"(\.html)?/?$", ""), query_of(url)))
 
 
 def aliases(pages: DataFrame) -> DataFrame:
@@ -71,7 +80,8 @@ def aliases(pages: DataFrame) -> DataFrame:
 
     ``pages`` has url and html.
     """
-    targets = F.array(F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REFRESH, 1))
+    found = F.array(F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REFRESH, 1))
+    targets = F.transform(found, lambda t: F.replace(t, F.lit("&amp;"), F.lit("&")))
     linked = pages.select("url", F.explode(targets).alias("link")) \
         .select("url", resolved(F.col("link"), F.col("url")).alias("target")).filter("target is not null")
     return pages.select("url", usual_address(F.col("url")).alias("target")).union(
