@@ -136,6 +136,15 @@ def test_quality_limits_follow_the_group(spark):
     assert kept == set(range(600))
 
 
+def test_small_groups_are_judged_by_their_own_range(spark):
+    # Made-up groups: a small one without spaces between most words, beside a large one with short words.
+    text = lambda k, size: " ".join(f"{'x' * size}{k}{j}" for j in range(30))
+    rows = [(k, text(k, 4), "en", "a") for k in range(300)] + [(k, text(k, 60), "zh", "b") for k in range(300, 340)] + [(340, text(340, 9), "de", "c")]
+    odd = [(900, text(900, 200), "zh", "b")]
+    kept = quality.good_documents(spark.createDataFrame(rows + odd, "doc_id long, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in kept} == set(range(341))
+
+
 def test_components(spark):
     r = random.Random(1)
     edges = [(k, k + 1) for k in range(100, 160)] + [(500, 500 + k) for k in range(1, 80)] + [(r.randrange(90), r.randrange(90)) for _ in range(60)]

@@ -1,9 +1,8 @@
 """Quality rules whose limits follow each language and source.
 
-Every document gets a few counts.  Quantile sketches of the resulting rates,
-one per language and source, are merged into one per language and one for the
-corpus.  A document fails where a rate lies far outside its own group's usual
-range, so no limit is tied to one language or site.
+Every document gets a few counts, and every language and source quantile
+sketches of the resulting rates.  A document fails where a rate lies far outside
+its own group's usual range, so no limit is tied to one language or site.
 """
 
 from __future__ import annotations
@@ -21,14 +20,16 @@ from zonal.session import cut_lineage
 WINDOW = 5
 SYMBOLS = b"#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_stuttered")
-# A group with fewer documents uses its language's limits, a small language the corpus's.
-LEAST_DOCUMENTS = 200
 # Limits lie this many interquartile ranges beyond the quartiles; the range counts as
 # at least the given value, so that a very uniform group doesn't reject slight deviations.
 RANGES = 6.0
 LEAST_RANGE = {"word_length": 0.8, "symbols_per_word": 0.01, "dup_lines_per_word": 0.015, "repeated_share": 0.03,
                "stuttered_share": 0.03}
 
+# A quartile of n documents is off by about the interquartile range over the root of n.
+# Ranges are widened by this many such errors, so small groups are judged more leniently.
+ERRORS = 2.0
+
 
 def repeated_words(words: list[bytes]) -> int:
     """Words inside windows of WINDOW words that occur at least twice in the list."""
@@ -111,22 +112,10 @@ def limits(counts: DataFrame) -> DataFrame:
     per_source = cut_lineage(counts.filter(~base_failed()).groupBy("lang", "source").agg(
         F.count("*").alias("n"), *(F.kll_sketch_agg_double(c).alias(r) for r, c in rates().items())))
 
-    def merged(groups: DataFrame) -> DataFrame:
-        return groups.agg(F.sum("n").alias("n"), *(F.kll_merge_agg_double(r).alias(r) for r in names))
-
-    per_lang = merged(per_source.groupBy("lang"))
-    corpus = merged(per_source.groupBy())
-    chosen = (per_source.alias("s").join(per_lang.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang")))
-              .crossJoin(F.broadcast(corpus.alias("c"))))  # one row
     quartiles = F.array(F.lit(0.25), F.lit(0.75))
-
-    def of(r: str) -> Column:
-        sketch = F.when(F.col("s.n") >= LEAST_DOCUMENTS, F.col(f"s.{r}")) \
-            .when(F.col("l.n") >= LEAST_DOCUMENTS, F.col(f"l.{r}")).otherwise(F.col(f"c.{r}"))
-        return F.kll_sketch_get_quantile_double(sketch, quartiles).alias(r)
-
-    found = chosen.select("s.lang", "s.source", *(of(r) for r in names))
-    room = {r: F.greatest(F.col(r)[1] - F.col(r)[0], F.lit(least)) * RANGES for r, least in LEAST_RANGE.items()}
+    found = per_source.select("lang", "source", "n", *(F.kll_sketch_get_quantile_double(r, quartiles).alias(r) for r in names))
+    wider = RANGES * (1 + ERRORS / F.sqrt("n"))
+    room = {r: F.greatest(F.col(r)[1] - F.col(r)[0], F.lit(least)) * wider for r, least in LEAST_RANGE.items()}
     return found.select("lang", "source", F.struct(*(
         F.struct((F.col(r)[0] - room[r]).alias("low"), (F.col(r)[1] + room[r]).alias("high")).alias(r)
         for r in names)).alias("limits"))
