@@ -225,6 +225,17 @@ def test_passages_are_cut_out(spark, docs, none):
     assert decontamination.without_passages(none, benchmark).count() == 0
 
 
+@pytest.mark.parametrize("block_words", [1, 1000])
+def test_coverage_counts_all_items_together(spark, block_words):
+    a, b, own = (" ".join(f"{w}{k}" for k in range(10)) for w in ("a", "b", "own"))
+    benchmark = spark.createDataFrame([("1", a), ("2", b)], "item_id string, text string").coalesce(1)
+    # Cutting the second item out of document 3 joins the halves of the first.
+    halves = f"{own} {own} {own} {a[:14]} {b} {a[15:]}"
+    docs = spark.createDataFrame([(1, f"{a} {own} {b}"), (2, f"{a} {own}"), (3, halves)], "doc_id long, text string")
+    clean = decontamination.without_passages(docs, benchmark, block_words=block_words).collect()
+    assert {r.doc_id: r.text.strip() for r in clean} == {2: own, 3: f"{own} {own} {own}"}
+
+
 @pytest.mark.parametrize("common", [5, 1 << 17])
 def test_scores_use_exact_counts(docs, none, rows, common):
     tokens = lambda t: [*(t or "").encode().lower().split(), b""]

@@ -195,35 +195,37 @@ def merged(spans: list) -> list[tuple[int, int]]:
 
 
 def without_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
-                     largest_coverage: float = LARGEST_COVERAGE) -> DataFrame:
+                     largest_coverage: float = LARGEST_COVERAGE, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``docs`` with benchmark passages cut out of ``text``.
 
     Documents in which they cover more than ``largest_coverage`` of the words are
-    dropped.  Cutting is repeated while the joined rest matches anew.  All
-    other columns stay as they are, a null text too.
+    dropped.  Cutting is repeated while the joined rest matches any item anew.
+    All other columns stay as they are, a null text too.
     """
     at = docs.columns.index("text")
-    for automaton in automata(benchmark, window):
-        block = docs.sparkSession.sparkContext.broadcast(automaton)
-
-        def run(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
-            search = block.value.search
-            for batch in batches:
-                texts, kept = batch.column(at).cast(pa.binary()).to_pylist(), []
-                for k, text in enumerate(texts):
-                    words = normalised_words(text)
-                    spans, _ = search(words)
-                    keep = sum(e - s for s, e in spans) <= largest_coverage * len(words)
-                    while keep and spans:
-                        texts[k] = without_spans(texts[k], spans)
-                        spans, _ = search(normalised_words(texts[k]))
-                    kept.append(keep)
-                columns = list(batch.columns)
-                columns[at] = pa.array(texts, pa.binary()).cast(batch.schema.field(at).type)
-                yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names).filter(pa.array(kept, pa.bool_()))
-
-        docs = docs.mapInArrow(run, docs.schema)
-    return docs
+    blocks = [docs.sparkSession.sparkContext.broadcast(a) for a in automata(benchmark, window, block_words)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        searches = [block.value.search for block in blocks]
+
+        def passages(words: list[bytes]) -> list[tuple[int, int]]:
+            return merged([span for search in searches for span in search(words)[0]])
+
+        for batch in batches:
+            texts, kept = batch.column(at).cast(pa.binary()).to_pylist(), []
+            for k, text in enumerate(texts):
+                words = normalised_words(text)
+                spans = passages(words)
+                keep = sum(e - s for s, e in spans) <= largest_coverage * len(words)
+                while keep and spans:
+                    texts[k] = without_spans(texts[k], spans)
+                    spans = passages(normalised_words(texts[k]))
+                kept.append(keep)
+            columns = list(batch.columns)
+            columns[at] = pa.array(texts, pa.binary()).cast(batch.schema.field(at).type)
+            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names).filter(pa.array(kept, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
