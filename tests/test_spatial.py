@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from zonal.functions.geometry import encode_wkb, with_positions
 from zonal.operators.dissolve import assemble, dissolve
-from zonal.operators.spatial import assign, build_index
+from zonal.operators.spatial import _cross, assign, build_index
 
 
 def square(x0, y0, x1, y1):
@@ -201,3 +201,23 @@ def test_random_points_and_repeated_rows(spark):
     want = sorted((i, zname or "") for i, (_, pts) in enumerate(cases) for zname in expected(pts))
     want += [(100, ""), (101, ""), (102, ""), (103, "")]
     assert got == sorted(want)
+
+
+def test_points_rounded_onto_slanted_edges_get_exact_signs(spark):
+    r = random.Random(4)
+    rows = []
+    for k in range(10_000):
+        x1, y1, x2, y2 = (c + r.uniform(-0.05, 0.05) for c in (-0.37, 39.47, -0.37, 39.47))
+        t = r.random()
+        rows.append((x1, y1, x2, y2, x1 + t * (x2 - x1), y1 + t * (y2 - y1)) if k % 10 else (x1, y1, x2, y2, x2, y2))
+
+    def sign(x1, y1, x2, y2, px, py):
+        x1, y1, x2, y2, px, py = map(Fraction, (x1, y1, x2, y2, px, py))
+        cross = (x2 - x1) * (py - y1) - (y2 - y1) * (px - x1)
+        return (cross > 0) - (cross < 0)
+
+    edges = spark.createDataFrame(rows, "x1 double, y1 double, x2 double, y2 double, px double, py double")
+    got = edges.select("*", F.signum(_cross(F.struct("x1", "y1", "x2", "y2"), F.col("px"), F.col("py"))).alias("s")).collect()
+    assert [g.s for g in got] == [sign(*tuple(g)[:6]) for g in got]
+    rounded = [(x2 - x1) * (py - y1) - (y2 - y1) * (px - x1) for x1, y1, x2, y2, px, py in rows]
+    assert any((c > 0) - (c < 0) != sign(*row) for c, row in zip(rounded, rows))  # plain doubles don't suffice

@@ -14,7 +14,7 @@ cells followed by an exact test:
   (right or left, whichever holds fewer): it lies on the outline if it is
   on one of them, otherwise it is inside when the winding number of a ray
   towards that side is positive.  Both tests use the sign of a cross
-  product, never a division.
+  product, never a division; it is exact for the stored coordinates.
 
 The index (one row per zone and cell) is small compared with the points.
 It is broadcast when its measured size is below a bound, so points are
@@ -147,8 +147,52 @@ def build_index(edges: DataFrame, key: str, cell_size: float | None = None,
 # Exact tests on the edges of a boundary cell
 # --------------------------------------------------------------------------
 
+def _sum(a: Column, b: Column) -> tuple[Column, Column]:
+    """Rounded sum and its rounding error, both exact."""
+    s = a + b
+    t = s - a
+    return s, (a - (s - t)) + (b - t)
+
+
+def _product(a: Column, b: Column) -> Column:
+    """Rounded product and its rounding error as an array; their sum is exact."""
+    def halves(x: Column) -> tuple[Column, Column]:
+        big = x * 134217729.0  # 2^27 + 1 splits 53 binary digits into two halves
+        high = big - (big - x)
+        return high, x - high
+
+    p, (a1, a2), (b1, b2) = a * b, halves(a), halves(b)
+    return F.array(((a1 * b1 - p) + a1 * b2 + a2 * b1) + a2 * b2, p)
+
+
+def _exact_sign(terms: Column) -> Column:
+    """Sign of the exact sum of an array of doubles.
+
+    Terms are added to a list of parts that don't overlap, the largest last.
+    """
+    def added(parts: Column, term: Column) -> Column:
+        def step(state: Column, part: Column) -> Column:
+            s, error = _sum(state["sum"], part)
+            return F.struct(s.alias("sum"), F.concat(state["rest"], F.array(error)).alias("rest"))
+        start = F.struct(term.alias("sum"), F.array().cast("array<double>").alias("rest"))
+        return F.aggregate(parts, start, step, lambda end: F.filter(F.concat(end["rest"], F.array(end["sum"])), lambda x: x != 0))
+    return F.aggregate(terms, F.array().cast("array<double>"), added,
+                       lambda parts: F.coalesce(F.signum(F.get(parts, F.size(parts) - 1)), F.lit(0.0)))
+
+
 def _cross(e: Column, px: Column, py: Column) -> Column:
-    return (e["x2"] - e["x1"]) * (py - e["y1"]) - (e["y2"] - e["y1"]) * (px - e["x1"])
+    """Positive if the point is left of the edge, negative if right of it, 0 on its line.
+
+    The sign is exact for the stored doubles: where rounding could change it, it
+    comes from exact sums.
+    """
+    x1, y1, x2, y2 = (e[c] for c in ("x1", "y1", "x2", "y2"))
+    a, b = (x2 - x1) * (py - y1), (y2 - y1) * (px - x1)
+    # The rounding error is at most (3 + 16 u) u (|a| + |b|), with u = 2^-53.
+    certain = F.abs(a - b) > (F.abs(a) + F.abs(b)) * 3.4e-16
+    exact = _exact_sign(F.concat(_product(x2, py), _product(-x2, y1), _product(-x1, py),
+                                 _product(-y2, px), _product(y2, x1), _product(y1, px)))
+    return F.when(certain, a - b).otherwise(exact)
 
 
 def on_outline(edges: Column, px: Column, py: Column) -> Column:
