@@ -190,16 +190,16 @@ def _cross(e: Column, px: Column, py: Column) -> Column:
     a, b = (x2 - x1) * (py - y1), (y2 - y1) * (px - x1)
     # The rounding error is at most (3 + 16 u) u (|a| + |b|), with u = 2^-53.
     certain = F.abs(a - b) > (F.abs(a) + F.abs(b)) * 3.4e-16
-    exact = _exact_sign(F.concat(_product(x2, py), _product(-x2, y1), _product(-x1, py),
-                                 _product(-y2, px), _product(y2, x1), _product(y1, px)))
+    factors = F.arrays_zip(F.array(x2, -x2, -x1, -y2, y2, y1).alias("a"), F.array(py, y1, py, px, x1, px).alias("b"))
+    exact = _exact_sign(F.flatten(F.transform(factors, lambda f: _product(f["a"], f["b"]))))
     return F.when(certain, a - b).otherwise(exact)
 
 
 def on_outline(edges: Column, px: Column, py: Column) -> Column:
     """The point lies on one of the edges (exact: zero cross product, in the box)."""
-    return F.exists(edges, lambda e: (_cross(e, px, py) == 0)
+    return F.exists(edges, lambda e: (py >= F.least(e["y1"], e["y2"])) & (py <= F.greatest(e["y1"], e["y2"]))
                     & (px >= F.least(e["x1"], e["x2"])) & (px <= F.greatest(e["x1"], e["x2"]))
-                    & (py >= F.least(e["y1"], e["y2"])) & (py <= F.greatest(e["y1"], e["y2"])))
+                    & (_cross(e, px, py) == 0))
 
 
 def winding(edges: Column, side: Column, px: Column, py: Column) -> Column:
@@ -207,14 +207,13 @@ def winding(edges: Column, side: Column, px: Column, py: Column) -> Column:
     (``side`` = 1) or to the left (``side`` = -1) of the point.
 
     An edge going up counts +1 when the point is on its left for a right
-    ray; a left ray sees the same crossings with the opposite sign.  With
-    ``k`` = +-1 for an edge spanning the ray's height, the edge is crossed
-    exactly when ``k * cross > 0`` and then contributes ``k``.
+    ray; a left ray sees the same crossings with the opposite sign.  Only
+    edges that span the ray's height need a cross product.
     """
     def step(acc, e):
-        k = (F.when((e["y1"] <= py) & (e["y2"] > py), side)
-             .when((e["y2"] <= py) & (e["y1"] > py), -side).otherwise(0))
-        return acc + F.when(k * _cross(e, px, py) > 0, k).otherwise(0)
+        up = e["y1"] <= py
+        k = F.when(up, side).otherwise(-side)
+        return acc + F.when((up != (e["y2"] <= py)) & (k * _cross(e, px, py) > 0), k).otherwise(0)
     return F.aggregate(edges, F.lit(0), step)
 
 
