@@ -304,7 +304,40 @@ def test_urls_follow_rules_and_aliases(spark):
     got = {r.page_id: (r.rule, r.verdict) for r in url_rules.judge(
         spark.createDataFrame(pages, "page_id long, url string, html string"), spark.sql(url_rules.CRAWL_RULES_SQL)).collect()}
     assert got == {1: ("net/es/", "block"), 2: (None, "block"), 3: (None, "allow"), 4: ("example.com/en/", "block"), 5: (None, "allow"),
-                   6: (None, "allow"), 7: (None, "allow"), 8: ("www.example.com/en/", "allow"), 9: (None, "allow"), 10: (None, "allow")}
+                   6: (None, "allow"), 7: (None, "allow"), 8: ("www.example.com/en/", "allow"), 9: (None, "allow"), 10: (None, "block")}
+
+
+def test_verdicts_follow_random_links(spark):
+    """Against a walk over the links; most targets were not crawled."""
+    r = random.Random(12)
+    hosts = ["a.net", "www.a.net", "www.net", "m.org", "www.org", "b.org", "x.example.com", "www.example.com", "example.com"]
+    address = lambda: f"http://{r.choice(hosts)}/{r.choice(['es', 'fr', 'en', 'de'])}/{r.randrange(12)}"
+    pages = [(k, address(), f'<link rel="canonical" href="{address()}">' if k % 3 else "") for k in range(90)]
+    rules = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+
+    def verdict(url):
+        host, path = url[7:].split("/", 1)
+        fits = [rule for rule in rules if ("." + host).endswith("." + rule.split("/", 1)[0]) and path.startswith(rule.split("/", 1)[1])]
+        return rules[max(fits, key=len)] if fits else None
+
+    usual = lambda url: re.sub(r"^(www|m)\.(?=[^./]+\.)", "", url[7:])
+    links = {}
+    for _, url, html in pages:
+        for target in [url, *re.findall('href="(.*?)"', html)]:
+            for a, b in ((url, usual(target)), (target, usual(target))):
+                links.setdefault(a, set()).add(b)
+                links.setdefault(b, set()).add(a)
+    want = {}
+    for k, url, _ in pages:
+        seen, ahead = {url}, [url]
+        while ahead:
+            new = links[ahead.pop()] - seen
+            seen |= new
+            ahead += new
+        met = {verdict(u) for u in seen if u.startswith("http")}
+        want[k] = verdict(url) or ("block" if "block" in met and "allow" not in met else "allow")
+    got = url_rules.judge(spark.createDataFrame(pages, "page_id long, url string, html string"), spark.sql(url_rules.CRAWL_RULES_SQL))
+    assert {g.page_id: g.verdict for g in got.collect()} == want and len(set(want.values())) == 2
 
 
 def test_relative_links_lead_to_pages_of_the_site(spark):

@@ -18,6 +18,7 @@ from zonal.session import cut_lineage
 from zonal.sources.files import file_system
 
 BLOCK_BYTES = 32 << 20
+BLOCKS_PER_TASK = 8  # of very many blocks; few blocks get a task each
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +51,8 @@ def block_ends(files: DataFrame, end_ids: Sequence[int], width: int, block_bytes
                 yield pa.record_batch({"path": pa.array([path]), "offset": pa.array([offset]),
                                        "ends": pa.array([ends], pa.list_(pa.int64()))})
 
-    return blocks.repartition(int(n)).mapInArrow(run, "path string, offset long, ends array<long>")
+    tasks = max(min(n, 16 * files.sparkSession.sparkContext.defaultParallelism), n // BLOCKS_PER_TASK)
+    return blocks.repartition(int(tasks)).mapInArrow(run, "path string, offset long, ends array<long>")
 
 
 def document_spans(files: DataFrame, end_ids: Sequence[int], width: int = 2, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -63,8 +65,8 @@ def document_spans(files: DataFrame, end_ids: Sequence[int], width: int = 2, blo
     stitched = found.select("path", "offset", F.size("ends").alias("n"), F.array_max("ends").alias("last")).select(
         "path", "offset", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
         F.coalesce(F.max("last").over(earlier), F.lit(0)).alias("open"))
-    starts = F.concat(F.array("open"), "ends")
+    # A document begins where the one before it ends.
+    starts = F.slice(F.concat(F.array("open"), "ends"), F.lit(1), F.size("ends"))
     return found.join(stitched, ["path", "offset"]) \
-        .select("path", "before", starts.alias("starts"), F.posexplode("ends").alias("k", "end")) \
-        .select("path", (F.col("before") + F.col("k")).alias("number"), F.get("starts", F.col("k")).alias("start"), "end") \
-        .select("path", "number", "start", (F.col("end") - F.col("start")).alias("n_tokens"))
+        .select("path", "before", F.posexplode(F.arrays_zip(starts.alias("start"), F.col("ends").alias("end"))).alias("k", "d")) \
+        .select("path", (F.col("before") + F.col("k")).alias("number"), "d.start", (F.col("d.end") - F.col("d.start")).alias("n_tokens"))

@@ -68,24 +68,19 @@ def without_dots(path: Column) -> Column:
 def usual_address(url: Column) -> Column:
     """The address to which sites redirect the variants of a page.
 
-    Protocol, a leading ``www.`` or ``m.``, tracking parameters, fragment, ``.html``
+    Protocol, a leading ``www.`` or ``m.`` before a domain, tracking parameters, fragment, ``.html``
     and a closing slash don't tell pages apart; the rest of the query does.
     """
-    host = F.regexp_replace(host_of(url), r"^(www|m)\.", "")
+    host = F.regexp_replace(host_of(url), r"^(www|m)\.(?=[^.]+\.)", "")
     return F.when(host == "", url).otherwise(F.concat(host, F.regexp_replace(without_dots(path_of(url)), r"(\.html)?/?$", ""), query_of(url)))
 
 
-def aliases(pages: DataFrame) -> DataFrame:
-    """Pairs of addresses that lead to the same page: redirects and canonical links.
-
-    ``pages`` has url and html.
-    """
+def link_targets(pages: DataFrame) -> DataFrame:
+    """``url`` and the ``target`` of its canonical link or redirect, for ``pages`` (url, html) that have one."""
     found = F.array(F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REFRESH, 1))
     targets = F.transform(found, lambda t: F.replace(t, F.lit("&amp;"), F.lit("&")))
-    linked = pages.select("url", F.explode(targets).alias("link")) \
+    return pages.select("url", F.explode(targets).alias("link")) \
         .select("url", resolved(F.col("link"), F.col("url")).alias("target")).filter("target is not null")
-    return pages.select("url", usual_address(F.col("url")).alias("target")).union(
-        linked.select("url", usual_address(F.col("target")).alias("target")))
 
 
 def matched_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -110,14 +105,18 @@ def judge(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``rule`` and ``verdict`` for every row of ``pages`` (page_id, url, html).
 
     A page that a rule fits follows it.  Another page is blocked if one of its
-    aliases is blocked and none is explicitly allowed.  Null URLs are allowed.
+    aliases is blocked and none is explicitly allowed.  Aliases are the addresses that
+    redirects and canonical links lead to, whether these were crawled or not.  Null URLs
+    are allowed; repeated rows are judged alike.
     """
     def node(url: Column) -> Column:
         return F.unhex(F.md5(url.cast("binary")))
 
-    urls = cut_lineage(matched_rules(pages.select("url").filter("url is not null").distinct(), rules))
-    links = aliases(pages.filter("url is not null")).select(node(F.col("url")).alias("a"), node(F.col("target")).alias("b"))
-    groups = components(links)
+    linked = cut_lineage(link_targets(pages.filter("url is not null")))
+    known = pages.select("url").filter("url is not null").union(linked.select("target")).distinct()
+    urls = cut_lineage(matched_rules(known, rules))
+    leads = known.select("url", F.col("url").alias("target")).union(linked)
+    groups = components(leads.select(node(F.col("url")).alias("a"), node(usual_address(F.col("target"))).alias("b")))
 
     def rooted(table: DataFrame) -> DataFrame:
         own = node(F.col("url"))
