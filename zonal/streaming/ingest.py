@@ -18,6 +18,7 @@ are listed in a ``rejected`` table, and their rows are not ingested.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,7 +72,7 @@ def _good_rows(batch: DataFrame, declared: T.StructType, paths: StreamPaths, bat
     read by tasks.  Others are listed in the batch's part of ``rejected``.
     """
     spark = batch.sparkSession
-    files = [r.file for r in batch.distinct().collect()]
+    files = [unquote(r.file) for r in batch.distinct().collect()]  # names come encoded
     bad = [f for f in files if not _same_fields(spark.read.parquet(f).schema, declared)]
     if bad:
         _write_batch(spark.createDataFrame([(f,) for f in bad], "file string"), paths.rejected, batch_id)
@@ -132,7 +133,7 @@ def run_zone_counts(spark: SparkSession, source: str, schema: T.StructType, inde
         pts = with_positions(good.select("geometry"), "geometry", drop=True)
         counts = (assign(pts, index, "pos", zone_col).filter(F.col(zone_col).isNotNull())
                   .groupBy(zone_col).agg(F.count(F.lit(1)).alias("n")))
-        before = _version(batch.sparkSession, paths, zone_col, before=batch_id)
+        before = latest_version(batch.sparkSession, paths, f"{zone_col} string, num_viviendas long", before=batch_id)
         total = (before.unionByName(counts.withColumnRenamed("n", "num_viviendas")).groupBy(zone_col)
                  .agg(F.sum("num_viviendas").cast("long").alias("num_viviendas")))
         total.write.mode("overwrite").parquet(f"{paths.output}/v={batch_id}")
@@ -144,17 +145,16 @@ def run_zone_counts(spark: SparkSession, source: str, schema: T.StructType, inde
     return paths
 
 
-def _version(spark: SparkSession, paths: StreamPaths, zone_col: str, before: int | None = None) -> DataFrame:
-    """The newest complete version of the counts, or an empty table."""
+def latest_version(spark: SparkSession, paths: StreamPaths, schema: str, before: int | None = None) -> DataFrame:
+    """The newest complete version of a job's output, or an empty table."""
     path = spark._jvm.org.apache.hadoop.fs.Path(paths.output)
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
     done = [int(st.getPath().getParent().getName()[2:])
             for st in fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(path, "v=*/_SUCCESS")) or []]
     done = [v for v in done if before is None or v < before]
-    schema = f"{zone_col} string, num_viviendas long"
     return spark.read.schema(schema).parquet(f"{paths.output}/v={max(done)}") if done else spark.createDataFrame([], schema)
 
 
 def read_zone_counts(spark: SparkSession, paths: StreamPaths, zone_col: str = "coddistrit") -> DataFrame:
     """The latest published counts."""
-    return _version(spark, paths, zone_col)
+    return latest_version(spark, paths, f"{zone_col} string, num_viviendas long")
