@@ -236,17 +236,52 @@ def test_coverage_counts_all_items_together(spark, block_words):
     assert {r.doc_id: r.text.strip() for r in clean} == {2: own, 3: f"{own} {own} {own}"}
 
 
-@pytest.mark.parametrize("common", [5, 1 << 17])
-def test_scores_use_exact_counts(docs, none, rows, common):
+def plain_scores(rows):
+    """Every row's score by a word-pair model written out plainly."""
+    fold = lambda i: 0 if i is None else zlib.crc32(str(i).encode()) % 7
+    texts = [(fold(r[0]), [b"", *(r[1] or "").encode().lower().split(), b""]) for r in rows]
+
+    def model(folds):
+        own = [t for f, t in texts if f in folds]
+        words, pairs = Counter(w for t in own for w in t[1:]), Counter(p for t in own for p in zip(t, t[1:]))
+        size = sum(words.values()) + len(words) + 1
+        return lambda a, b: ((words[b] + 1) / size, pairs[a, b] / words[a] if words[a] else 0,
+                             math.ceil(math.log2(words[a] + 1)))
+
+    fitted, final, weight = model({0, 1, 4, 5, 6}), model({0, 1, 3, 4, 5, 6}), Counter()
+    seen = [fitted(*p) for f, t in texts if f == 3 for p in zip(t, t[1:])]
+    buckets = range(40)
+    weight = [0.5] * 40
+    for _ in range(50):
+        share = [(k, weight[k] * after / (weight[k] * after + (1 - weight[k]) * alone)) for alone, after, k in seen]
+        weight = [(sum(s for k, s in share if k == b) + 1) / (sum(k == b for k, _ in share) + 2) for b in buckets]
+    weight[0] = 0
+    return [sum(math.log10(weight[k] * after + (1 - weight[k]) * alone) for alone, after, k in
+                (final(*p) for p in zip(t, t[1:]))) for _, t in texts]
+
+
+@pytest.mark.parametrize("sizes", [(), (50, 100)])
+def test_scores_match_a_plain_model(docs, none, rows, sizes):
     tokens = lambda t: [*(t or "").encode().lower().split(), b""]
     held = lambda i: i is not None and zlib.crc32(str(i).encode()) % 7 == 2
     counts = Counter(w for r in rows if not held(r[0]) for w in tokens(r[1]))
     total = sum(counts.values())
-    got = sorted(((str(r.doc_id), r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 4), r.held_out)
-                  for r in language_model.score(docs, common).collect()))
-    assert got == sorted((str(r[0]), len(tokens(r[1])), sum(w in counts for w in tokens(r[1])), total, round(sum(
-        math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in tokens(r[1])), 4), held(r[0])) for r in rows)
-    assert language_model.score(none).count() == 0
+    got = sorted(language_model.score(docs, *sizes).collect(), key=lambda r: (str(r.doc_id), r.n_tokens))
+    want = sorted(((str(r[0]), len(tokens(r[1])), sum(w in counts for w in tokens(r[1])), total, round(sum(
+        math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in tokens(r[1])), 4), held(r[0])), s)
+        for r, s in zip(rows, plain_scores(rows)))
+    assert [(str(r.doc_id), r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 4), r.held_out) for r in got] == \
+        [w for w, _ in want]
+    assert [r.score for r in got] == pytest.approx([s for _, s in want], rel=1e-3)
+    assert language_model.score(none, *sizes).count() == 0
+
+
+def test_long_texts_are_split_between_words(monkeypatch):
+    monkeypatch.setattr(language_model, "SLICE_BYTES", 4)
+    for text in (b"", b" ", b"Ab", b"one two  three\nfour ", b"abcdefgh i  j      ", b"      a"):
+        parts = list(language_model.pieces(text))
+        assert [w for p in parts for w in p[1:]] == [*text.lower().split(), b""]
+        assert [p[0] for p in parts] == [b"", *(p[-1] for p in parts[:-1])]
 
 
 def test_context_helps_on_held_out_texts(spark):

@@ -1,22 +1,25 @@
 """A word n-gram model with deleted interpolation, and its score for every document.
 
-Words are grouped: the commonest ones stand alone, the others share a group with
-words of the same ending.  A word's probability is that of its group, given the
-group of the word before, times the word's share of its group.  The first factor
-mixes the maximum-likelihood estimates with and without context.  The mixing
-weight depends on how often the context was seen and is learned by
-expectation-maximisation on counts of training documents that were set aside.
-
-Word counts cover the whole corpus and are joined to the documents, never
-broadcast; what every task gets is bounded by the constants below.
+A word's probability mixes two maximum-likelihood estimates: how often it follows
+the word before it, and how often it occurs at all.  The mixing weight depends on
+how often the word before was seen and is learned by expectation-maximisation on
+the counts of training documents that were set aside.
+
+Texts are numbered in chunks of bounded size.  Every chunk sends its distinct words
+and word pairs, with their counts, to the range of 64-bit hashes they fall in, and
+gets back the counts of the whole corpus in the order it asked.  So a frequent word
+or pair costs one entry per chunk, and no table of counts is broadcast.  Words and
+pairs are told apart by their hashes alone: among a hundred million, the odds that
+any two are mistaken for each other are below one in a thousand.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import re
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import repeat
-from zlib import crc32
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +30,18 @@ from pyspark.sql import functions as F
 from zonal.session import cut_lineage
 
 FOLDS, HELD_OUT_FOLD, WEIGHTS_FOLD = 7, 2, 3
-# The commonest words, whose counts every task gets instead of a join.
-COMMON_WORDS = 1 << 17
-# Groups of one word each, and groups of words by their last bytes.
-OWN_GROUPS, ENDING_GROUPS, ENDING = 512, 512, 3
-GROUPS = OWN_GROUPS + ENDING_GROUPS
-BUCKETS = 24
+CHUNK_WORDS = 1 << 18  # words numbered together
+RANGE_KEYS = 1 << 22  # words or pairs counted together, at most about
+SLICE_BYTES = 1 << 20  # of a long text, split into words at once
+SPACE = re.compile(rb"[ \t-\r]")
 END = b""  # the end of a text, among its words; also stands before the first one
+# Contexts are bucketed by the logarithm of their frequency.
+BUCKETS = 40
+# Steps in which a doubling of the ratio between the two estimates is told apart.
+RATIO_STEPS = 16
+
+CHUNK = ("chunk long, fitted_words long, deleted_words long, words binary, tokens binary, "
+         "rows array<long>, doc_ids array<long>, folds array<long>, lengths array<long>")
 
 
 def fold_of(doc_id: Column) -> Column:
@@ -41,180 +49,240 @@ def fold_of(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % FOLDS, F.lit(0))
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``word`` and its count ``n`` in training documents, 0 where only others have it.
-
-    ``docs`` has fold and text (binary).  Counts are summed per task first.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, others = Counter(), set()
-
-        def flush() -> pa.RecordBatch:
-            others.difference_update(counts)
-            out = pa.record_batch({"word": pa.array([*counts, *others], pa.binary()),
-                                   "n": pa.array([*counts.values(), *repeat(0, len(others))], pa.int64())})
-            counts.clear()
-            others.clear()
-            return out
-
-        for batch in batches:
-            for fold, text in zip(*(c.to_pylist() for c in batch.columns)):
-                words = (text or b"").lower().split()
-                if fold == HELD_OUT_FOLD:
-                    others.update(words, (END,))
-                else:
-                    counts.update(words)
-                    counts[END] += 1
-                if len(counts) + len(others) > 500_000:
-                    yield flush()
-        yield flush()
-
-    return docs.select("fold", "text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
+def packed(counts: np.ndarray) -> bytes:
+    """Whole numbers as planes of bytes, without the high bytes that none of them needs."""
+    used = max((int(counts.max()).bit_length() + 7) // 8, 1)
+    return counts.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :used].T.tobytes()
 
-class Numbers(dict):
-    """Numbers of the common words by rank; other words get one for their ending."""
 
-    def __missing__(self, word: bytes) -> int:
-        return len(self) + crc32(word[-ENDING:]) % ENDING_GROUPS
+def unpacked(data: bytes, n: int) -> np.ndarray:
+    out = np.zeros((n, 8), np.uint8)
+    out[:, :len(data) // n] = np.frombuffer(data, np.uint8).reshape(-1, n).T
+    return out.view("<i8").ravel()
 
 
-class Vocabulary:
-    """Common words with their counts; sent to tasks as plain values."""
+def pieces(text: bytes) -> Iterator[list[bytes]]:
+    """The words of a text and its end, each piece led by the word before it."""
+    at, before = 0, END
+    while True:
+        space = SPACE.search(text, at + SLICE_BYTES)
+        words = text[at:space.start() if space else len(text)].lower().split()
+        if not space:
+            words.append(END)
+        if words:
+            yield [before, *words]
+            before = words[-1]
+        if not space:
+            return
+        at = space.end()
 
-    def __init__(self, words: list[bytes], counts: np.ndarray):
-        self.number = Numbers(zip(words, range(len(words))))
-        self.common = len(words)
-        ends = [crc32(w[-ENDING:]) % ENDING_GROUPS for w in words[OWN_GROUPS:]]
-        own = min(OWN_GROUPS, len(words))
-        self.group = np.array([*range(own), *(OWN_GROUPS + e for e in ends), *range(OWN_GROUPS, GROUPS)])
-        self.counts = counts
 
-    def numbers(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
-
-
-def group_sizes(words: DataFrame, common: tuple) -> tuple[np.ndarray, np.ndarray]:
-    """Training tokens and distinct training words of each group."""
+def numbered(docs: DataFrame, chunk_words: int) -> DataFrame:
+    """Chunks of texts as word numbers; ``words`` are the sorted hashes that the numbers stand for."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(*shared.value)
+        from xxhash import xxh64_intdigest
+
+        number: defaultdict[bytes, int] = defaultdict()
+        number.default_factory = number.__len__
+        tokens, about = [], []
+        chunk = row = TaskContext.get().partitionId() << 32
+
+        def close() -> pa.RecordBatch:
+            hashes, place = np.unique(np.fromiter(map(xxh64_intdigest, number), "<u8", len(number)), return_inverse=True)
+            rows, ids, folds, lengths = zip(*about)
+            trained = [sum(n - 1 for f, n in zip(folds, lengths) if f != HELD_OUT_FOLD and (f == WEIGHTS_FOLD) == deleted)
+                       for deleted in (False, True)]
+            values = [chunk, *trained, hashes.tobytes(), packed(place[np.concatenate(tokens)]), rows, ids, folds, lengths]
+            number.clear()
+            tokens.clear()
+            about.clear()
+            return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], names=names)
+
+        size = 0
         for batch in batches:
-            group = vocabulary.group[vocabulary.numbers(batch.column(0).to_pylist())]
-            n = batch.column(1).to_numpy()
-            yield pa.record_batch({"g": pa.array(range(GROUPS), pa.int64()),
-                                   "n": pa.array(np.bincount(group, n, GROUPS).astype(np.int64)),
-                                   "kinds": pa.array(np.bincount(group, n > 0, GROUPS).astype(np.int64))})
-
-    shared = words.sparkSession.sparkContext.broadcast(common)
-    out = np.zeros((2, GROUPS))
-    for g, n, kinds in words.mapInArrow(run, "g long, n long, kinds long").groupBy("g").agg(F.sum("n"), F.sum("kinds")).collect():
-        out[:, g] = n, kinds
-    return out[0], out[1]
-
-
-def group_pairs(docs: DataFrame, common: tuple) -> np.ndarray:
-    """How often each group follows each other one: in fitted documents, and in those for the weights."""
+            for doc, fold, text in zip(*batch.columns):
+                for words in pieces(text.as_py() or b""):
+                    tokens.append(np.fromiter(map(number.__getitem__, words), np.int64, len(words)))
+                    about.append((row, doc.as_py(), fold.as_py(), len(words)))
+                    size += len(words)
+                    if size >= chunk_words:
+                        yield close()
+                        chunk, size = chunk + 1, 0
+                row += 1
+        if about:
+            yield close()
+
+    names = [c.split()[0] for c in CHUNK.split(", ")]
+    types = [pa.int64()] * 3 + [pa.binary()] * 2 + [pa.list_(pa.int64())] * 4
+    return docs.select("doc_id", "fold", "text").mapInArrow(run, CHUNK)
+
+
+class Chunk(NamedTuple):
+    """Words of a chunk with the word before each, and the piece and fold they belong to."""
+
+    words: np.ndarray  # hashes
+    before: np.ndarray  # number of the word before
+    word: np.ndarray
+    pairs: np.ndarray  # sorted hashes of the distinct pairs
+    pair: np.ndarray  # number of the pair
+    piece: np.ndarray
+    fold: np.ndarray
+
+
+def opened(row: dict) -> Chunk:
+    lengths, words = np.array(row["lengths"]), np.frombuffer(row["words"], "<u8")
+    tokens = unpacked(row["tokens"], lengths.sum())
+    inner = np.ones(len(tokens), bool)
+    inner[np.cumsum(lengths) - lengths] = False
+    at = np.flatnonzero(inner)
+    before, word = tokens[at - 1], tokens[at]
+    key = words[before] * np.uint64(0x9E3779B97F4A7C15) + words[word]
+    key = (key ^ key >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    pairs, pair = np.unique(key ^ key >> np.uint64(32), return_inverse=True)
+    piece = np.repeat(np.arange(len(lengths)), lengths - 1)
+    return Chunk(words, before, word, pairs, pair, piece, np.array(row["folds"])[piece])
+
+
+def asked(chunks: DataFrame, ranges: int) -> DataFrame:
+    """Every chunk's distinct words (``pairs`` false) and pairs by range of hashes, with its own counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(*shared.value)
-        pairs = np.zeros((2, GROUPS * GROUPS), np.int64)
-        for batch in batches:
-            for part in (batch.slice(k, 500) for k in range(0, batch.num_rows, 500)):
-                words: tuple[list, list] = [END], [END]
-                for fold, text in zip(*(c.to_pylist() for c in part.columns)):
-                    own = words[fold == WEIGHTS_FOLD]
-                    own += (text or b"").lower().split()
-                    own.append(END)
-                for counts, own in zip(pairs, words):
-                    group = vocabulary.group[vocabulary.numbers(own)]
-                    found, n = np.unique(group[:-1] * GROUPS + group[1:], return_counts=True)
-                    counts[found] += n
-        used = np.flatnonzero(pairs.any(axis=0))
-        yield pa.record_batch({"pair": pa.array(used), "fitted": pa.array(pairs[0, used]), "deleted": pa.array(pairs[1, used])})
-
-    shared = docs.sparkSession.sparkContext.broadcast(common)
-    table = docs.filter(F.col("fold") != HELD_OUT_FOLD).select("fold", "text") \
-        .mapInArrow(run, "pair long, fitted long, deleted long") \
-        .groupBy("pair").agg(F.sum("fitted").alias("fitted"), F.sum("deleted").alias("deleted")).toArrow()
-    out = np.zeros((2, GROUPS * GROUPS))
-    out[:, table["pair"].to_numpy()] = table["fitted"].to_numpy(), table["deleted"].to_numpy()
-    return out.reshape(2, GROUPS, GROUPS)
-
-
-def mixed(pairs: np.ndarray) -> np.ndarray:
-    """Probability of each group (column) after each other one (row)."""
-    fitted, deleted = pairs
-
-    def estimates(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        seen = counts.sum(axis=1)
-        after = np.divide(counts, seen[:, None], out=np.zeros_like(counts), where=seen[:, None] > 0)
-        alone = (counts.sum(axis=0) + 1) / (counts.sum() + GROUPS)
-        return after, alone, np.minimum(np.log2(seen + 1).astype(int), BUCKETS - 1)
-
-    after, alone, bucket = estimates(fitted)
-    weight, total = np.full(BUCKETS, 0.5), np.bincount(bucket, deleted.sum(axis=1), BUCKETS)
-    for _ in range(30):
-        share = weight[bucket][:, None] * after
-        share /= share + (1 - weight[bucket])[:, None] * alone
-        # One virtual count on each side keeps the weights between 0 and 1.
-        weight = (np.bincount(bucket, (deleted * share).sum(axis=1), BUCKETS) + 1) / (total + 2)
-    after, alone, bucket = estimates(fitted + deleted)  # all training counts, with the learned weights
-    weight = np.where((fitted + deleted).any(axis=1), weight[bucket], 0)[:, None]
-    return weight * after + (1 - weight) * alone
-
-
-def score(docs: DataFrame, common_words: int = COMMON_WORDS) -> DataFrame:
+        for row in (r for batch in batches for k in range(batch.num_rows) for r in batch.slice(k, 1).to_pylist()):
+            c, out = opened(row), []
+            deleted = c.fold == WEIGHTS_FOLD
+            fitted = ~deleted & (c.fold != HELD_OUT_FOLD)
+            for pairs, keys, place in (False, c.words, c.word), (True, c.pairs, c.pair):
+                counts = [np.bincount(place[m], minlength=len(keys)) for m in (fitted, deleted)]
+                part = (keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+                cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(keys)]
+                out += [(pairs, int(part[a]), row["chunk"], keys[a:b].tobytes(), *(packed(n[a:b]) for n in counts))
+                        for a, b in zip(cuts, cuts[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(zip(*out), types)], names=names)
+
+    names = ["pairs", "part", "chunk", "keys", "fitted", "deleted"]
+    types = [pa.bool_(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+    return chunks.select("chunk", "words", "tokens", "folds", "lengths").mapInArrow(
+        run, "pairs boolean, part long, chunk long, keys binary, fitted binary, deleted binary")
+
+
+def answered(table: pa.Table) -> pa.Table:
+    """Counts over the corpus for all that chunks asked in one range, in their order.
+
+    The first row also has the number of distinct words with such counts.
+    """
+    keys = [np.frombuffer(k, "<u8") for k in table["keys"].to_pylist()]
+    found, place = np.unique(np.concatenate(keys), return_inverse=True)
+    fitted, deleted = (np.bincount(place, np.concatenate([unpacked(n, len(k)) for n, k in zip(table[c].to_pylist(), keys)]),
+                                   len(found)).astype(np.int64) for c in ("fitted", "deleted"))
+    ends = np.cumsum([len(k) for k in keys])
+    counts = {"fitted": fitted, "trained": fitted + deleted}
+    single = not table["pairs"][0].as_py()
+    out = {"pairs": table["pairs"], "part": table["part"], "chunk": table["chunk"], "size": pa.array(map(len, keys), pa.int64())}
+    for name, n in counts.items():
+        out[name] = pa.array([packed(n[place[b - len(k):b]]) for k, b in zip(keys, ends)], pa.binary())
+        out[f"{name}_kinds"] = pa.array([int(np.count_nonzero(n)) * single, *[0] * (len(keys) - 1)], pa.int64())
+    return pa.table(out)
+
+
+ANSWER = ("pairs boolean, part long, chunk long, size long, fitted binary, fitted_kinds long, "
+          "trained binary, trained_kinds long")
+
+
+class Estimates(NamedTuple):
+    """For every word of a chunk: its count and its probability without context, how many times
+    as likely its context makes it, and the bucket of that context (0: never seen)."""
+
+    count: np.ndarray
+    alone: np.ndarray
+    ratio: np.ndarray
+    bucket: np.ndarray
+
+
+def estimates(chunk: Chunk, answers: list[dict], counts: str, total: int) -> Estimates:
+    """``counts`` names those to use; ``total`` is their sum plus the number of distinct words."""
+    words, pairs = (np.concatenate([unpacked(a[counts], a["size"]) for a in answers if a["pairs"] == kind])
+                    for kind in (False, True))
+    n, seen = words[chunk.word], words[chunk.before]
+    alone = (n + 1) / (total + 1)
+    return Estimates(n, alone, pairs[chunk.pair] / np.maximum(seen, 1) / alone,
+                     np.minimum(np.ceil(np.log2(seen + 1)).astype(int), BUCKETS - 1))
+
+
+def observed(chunks: DataFrame, total: int) -> DataFrame:
+    """How often the words set aside (``n``) have each ratio between the estimates, by context bucket."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        steps = 128 * RATIO_STEPS
+        found = np.zeros(BUCKETS * steps, np.int64)
+        for row in (r for batch in batches for k in range(batch.num_rows) for r in batch.slice(k, 1).to_pylist()):
+            chunk = opened(row)
+            e = estimates(chunk, row["answers"], "fitted", total)
+            own = chunk.fold == WEIGHTS_FOLD
+            ratio = e.ratio[own]
+            step = np.where(ratio > 0, np.rint(RATIO_STEPS * (np.log2(np.maximum(ratio, 2.0 ** -60)) + 64)), 0)
+            found += np.bincount(e.bucket[own] * steps + step.astype(int), minlength=len(found))
+        used = np.flatnonzero(found)
+        yield pa.record_batch({"bucket": pa.array(used // steps), "step": pa.array(used % steps), "n": pa.array(found[used])})
+
+    return chunks.filter(F.array_contains("folds", WEIGHTS_FOLD)).mapInArrow(run, "bucket long, step long, n long") \
+        .groupBy("bucket", "step").agg(F.sum("n").alias("n"))
+
+
+def learned_weights(seen: pa.Table) -> np.ndarray:
+    """Weight of the estimate with context for every bucket, by expectation-maximisation."""
+    bucket, step, n = (seen[c].to_numpy() for c in ("bucket", "step", "n"))
+    ratio = np.where(step > 0, 2.0 ** (step / RATIO_STEPS - 64), 0)
+    weight, total = np.full(BUCKETS, 0.5), np.bincount(bucket, n, BUCKETS)
+    for _ in range(50):
+        share = weight[bucket] * ratio
+        share /= share + 1 - weight[bucket]
+        # One virtual word on each side keeps the weights between 0 and 1.
+        weight = (np.bincount(bucket, n * share, BUCKETS) + 1) / (total + 2)
+    weight[0] = 0
+    return weight
+
+
+def score(docs: DataFrame, chunk_words: int = CHUNK_WORDS, range_keys: int = RANGE_KEYS) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text) with a model of the training folds.
 
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score (words
     by their smoothed frequency) and score.  Null texts are empty: an end mark.
-    A word that training lacks counts as the one unknown word of its group.
+    Repeated rows are scored, and counted, one by one.  The two sizes bound what a
+    task holds at once and don't change the result.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), fold_of(F.col("doc_id")).alias("fold"),
                        F.col("text").cast("binary").alias("text"))
-    words = cut_lineage(word_counts(docs))
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_if(F.col("n") > 0).alias("kinds")).first()
-    top = words.orderBy(F.desc("n"), "word").limit(common_words).toArrow()
-    common = top["word"].to_pylist(), top["n"].to_numpy()
-    size, kinds = group_sizes(words, common)
-    own_share = np.log10(size + kinds + 1)  # to be taken off a word's log count plus one
-    smoothed = float(np.log10(total.n + total.kinds + 1))
-    shared = docs.sparkSession.sparkContext.broadcast((common, np.log10(mixed(group_pairs(docs, common))), own_share))
+    chunks = cut_lineage(numbered(docs, chunk_words))
+    size = chunks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n))).first()[0] or 0
+    answers = asked(chunks, size // range_keys + 1).groupBy("pairs", "part").applyInArrow(answered, ANSWER)
+    # Ranges in ascending order give the counts in the order of the sorted hashes.
+    answers = answers.groupBy("chunk").agg(
+        F.sort_array(F.collect_list(F.struct("pairs", "part", "size", "fitted", "trained"))).alias("answers"),
+        F.sum("fitted_kinds").alias("fitted_kinds"), F.sum("trained_kinds").alias("trained_kinds"))
+    chunks = cut_lineage(chunks.join(answers, "chunk"))
+    n = chunks.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in
+                     ("fitted_words", "deleted_words", "fitted_kinds", "trained_kinds"))).first()
+    chunks = chunks.select("words", "tokens", "rows", "doc_ids", "folds", "lengths", "answers")
+    weight = learned_weights(observed(chunks, n.fitted_words + n.fitted_kinds).toArrow())
+    train_tokens = n.fitted_words + n.deleted_words
+    total = train_tokens + n.trained_kinds
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row with the sums over each document's common words, and one for each other word in it."""
-        common, after, own_share = shared.value
-        vocabulary = Vocabulary(*common)
-        known, log = vocabulary.counts > 0, np.log10(vocabulary.counts + 1)
-        row = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            for part in (batch.slice(k, 500) for k in range(0, batch.num_rows, 500)):
-                out = []
-                for doc, fold, text in zip(*(c.to_pylist() for c in part.columns)):
-                    found = [END, *(text or b"").lower().split(), END]
-                    at = vocabulary.numbers(found)
-                    group = vocabulary.group[at]
-                    chance = after[group[:-1], group[1:]].sum() - own_share[group[1:]].sum()
-                    rare = Counter(found[k] for k in np.flatnonzero(at >= vocabulary.common) if k)
-                    at = at[1:][at[1:] < vocabulary.common]
-                    logs = log[at].sum()
-                    # A key with a space equals no word; one per row keeps the join even.
-                    out.append((row, doc, fold == HELD_OUT_FOLD, b" %d" % row, len(found) - 1, int(known[at].sum()),
-                                float(logs - smoothed * (len(found) - 1)), float(logs + chance)))
-                    out += [(row, None, None, w, times, 0, 0.0, 0.0) for w, times in rare.items()]
-                    row += 1
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
-
-    names = ["row", "doc_id", "held_out", "word", "times", "known", "base", "score"]
-    types = [pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-    found = docs.mapInArrow(run, "row long, doc_id long, held_out boolean, word binary, times long, known long, "
-                                 "base double, score double").join(words, "word", "left")
-    added = F.when(F.col("n").isNotNull(), F.col("times") * F.log10(F.col("n") + 1)).otherwise(0.0)
+        for row in (r for batch in batches for k in range(batch.num_rows) for r in batch.slice(k, 1).to_pylist()):
+            chunk = opened(row)
+            e = estimates(chunk, row["answers"], "trained", total)
+            mixed = e.alone * (weight[e.bucket] * e.ratio + 1 - weight[e.bucket])
+            known, base, full = (np.bincount(chunk.piece, x) for x in (e.count > 0, np.log10(e.alone), np.log10(mixed)))
+            yield pa.record_batch({
+                "row": pa.array(row["rows"], pa.int64()), "doc_id": pa.array(row["doc_ids"], pa.int64()),
+                "held_out": pa.array([f == HELD_OUT_FOLD for f in row["folds"]]),
+                "n_tokens": pa.array([k - 1 for k in row["lengths"]], pa.int64()),
+                "n_known": pa.array(known.astype(np.int64)), "base_score": pa.array(base), "score": pa.array(full)})
+
+    found = chunks.mapInArrow(run, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, "
+                                   "base_score double, score double")
     return found.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"),
-        F.sum(F.when(F.col("n").isNull(), F.col("times"))).alias("n_tokens"),
-        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(F.col("known"))).alias("n_known"),
-        F.lit(total.n).cast("long").alias("train_tokens"),
-        F.sum(F.col("base") + added).alias("base_score"), F.sum(F.col("score") + added).alias("score")).drop("row")
+        F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"),
+        F.sum("n_known").alias("n_known"), F.lit(train_tokens).cast("long").alias("train_tokens"),
+        F.sum("base_score").alias("base_score"), F.sum("score").alias("score")).drop("row")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
