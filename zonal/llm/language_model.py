@@ -6,19 +6,21 @@ how often the word before was seen and is learned by expectation-maximisation on
 the counts of training documents that were set aside.
 
 Texts are numbered in chunks of bounded size.  Every chunk sends its distinct words
-and word pairs, with their counts, to the range of 64-bit hashes they fall in, and
-gets back the counts of the whole corpus in the order it asked.  So a frequent word
-or pair costs one entry per chunk, and no table of counts is broadcast.  Words and
-pairs are told apart by their hashes alone: among a hundred million, the odds that
-any two are mistaken for each other are below one in a thousand.
+and word pairs, with their counts, to the range of hashes they fall in, and gets
+back the counts of the whole corpus in the order it asked.  So a frequent word or
+pair costs one entry per chunk, and no table of counts is broadcast.  Words are told
+apart by 64-bit hashes: among a hundred million, the odds that any two are mistaken
+for each other are below one in a thousand.  Pairs have shorter hashes, which grow
+with the corpus so that one pair in a million is mistaken for another.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +32,7 @@ from pyspark.sql import functions as F
 from zonal.session import cut_lineage
 
 FOLDS, HELD_OUT_FOLD, WEIGHTS_FOLD = 7, 2, 3
-CHUNK_WORDS = 1 << 18  # words numbered together
+CHUNK_WORDS = 1 << 19  # words numbered together
 RANGE_KEYS = 1 << 22  # words or pairs counted together, at most about
 SLICE_BYTES = 1 << 20  # of a long text, split into words at once
 SPACE = re.compile(rb"[ \t-\r]")
@@ -40,8 +42,10 @@ BUCKETS = 40
 # Steps in which a doubling of the ratio between the two estimates is told apart.
 RATIO_STEPS = 16
 
-CHUNK = ("chunk long, fitted_words long, deleted_words long, words binary, tokens binary, "
-         "rows array<long>, doc_ids array<long>, folds array<long>, lengths array<long>")
+# What a document serves for: estimates, their weights, or neither.
+FITTED, SET_ASIDE, HELD_OUT = range(3)
+
+CHUNK = "chunk long, use long, words binary, kinds long, tokens binary, rows array<long>, doc_ids array<long>, lengths array<long>"
 
 
 def fold_of(doc_id: Column) -> Column:
@@ -49,18 +53,30 @@ def fold_of(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % FOLDS, F.lit(0))
 
 
-def packed(counts: np.ndarray) -> bytes:
-    """Whole numbers as planes of bytes, without the high bytes that none of them needs."""
-    used = max((int(counts.max()).bit_length() + 7) // 8, 1)
-    return counts.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :used].T.tobytes()
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers as planes of bytes, without the high ones that none of them needs, and compressed."""
+    used = max((int(numbers.max()).bit_length() + 7) // 8, 1)
+    planes = np.ascontiguousarray(numbers, numbers.dtype).view(np.uint8).reshape(-1, 8)[:, :used].T
+    squeeze = zlib.compressobj(1, strategy=zlib.Z_RLE)
+    return squeeze.compress(planes.tobytes()) + squeeze.flush()
 
 
 def unpacked(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(-1, n)
     out = np.zeros((n, 8), np.uint8)
-    out[:, :len(data) // n] = np.frombuffer(data, np.uint8).reshape(-1, n).T
+    out[:, :len(planes)] = planes.T
     return out.view("<i8").ravel()
 
 
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Ascending unsigned keys by their differences."""
+    return packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpacked_keys(data: bytes, n: int) -> np.ndarray:
+    return np.cumsum(unpacked(data, n).view("<u8"))
+
+
 def pieces(text: bytes) -> Iterator[list[bytes]]:
     """The words of a text and its end, each piece led by the word before it."""
     at, before = 0, END
@@ -77,60 +93,70 @@ def pieces(text: bytes) -> Iterator[list[bytes]]:
         at = space.end()
 
 
-def numbered(docs: DataFrame, chunk_words: int) -> DataFrame:
-    """Chunks of texts as word numbers; ``words`` are the sorted hashes that the numbers stand for."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class Numbering:
+    """Texts of one chunk, their words numbered as they come."""
+
+    def __init__(self):
+        self.number: defaultdict[bytes, int] = defaultdict()
+        self.number.default_factory = self.number.__len__
+        self.tokens, self.about, self.size = [], [], 0
+
+    def add(self, row: int, doc_id: int | None, words: list[bytes]) -> None:
+        self.tokens.append(np.fromiter(map(self.number.__getitem__, words), np.int64, len(words)))
+        self.about.append((row, doc_id, len(words)))
+        self.size += len(words)
+
+    def closed(self, chunk: int, use: int) -> pa.RecordBatch:
+        """A row in which numbers stand for the sorted hashes in ``words``."""
         from xxhash import xxh64_intdigest
 
-        number: defaultdict[bytes, int] = defaultdict()
-        number.default_factory = number.__len__
-        tokens, about = [], []
-        chunk = row = TaskContext.get().partitionId() << 32
+        hashes, place = np.unique(np.fromiter(map(xxh64_intdigest, self.number), "<u8", len(self.number)), return_inverse=True)
+        values = (chunk, use, packed_keys(hashes), len(hashes), packed(place[np.concatenate(self.tokens)]), *zip(*self.about))
+        types = [pa.int64()] * 2 + [pa.binary(), pa.int64(), pa.binary()] + [pa.list_(pa.int64())] * 3
+        return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)],
+                                          names=[c.split()[0] for c in CHUNK.split(", ")])
 
-        def close() -> pa.RecordBatch:
-            hashes, place = np.unique(np.fromiter(map(xxh64_intdigest, number), "<u8", len(number)), return_inverse=True)
-            rows, ids, folds, lengths = zip(*about)
-            trained = [sum(n - 1 for f, n in zip(folds, lengths) if f != HELD_OUT_FOLD and (f == WEIGHTS_FOLD) == deleted)
-                       for deleted in (False, True)]
-            values = [chunk, *trained, hashes.tobytes(), packed(place[np.concatenate(tokens)]), rows, ids, folds, lengths]
-            number.clear()
-            tokens.clear()
-            about.clear()
-            return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], names=names)
-
-        size = 0
+
+def numbered(docs: DataFrame, chunk_words: int) -> DataFrame:
+    """Chunks of texts that serve for the same; a long text may be spread over several."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = row = TaskContext.get().partitionId() << 32
+        open_chunks = [Numbering() for _ in range(3)]
         for batch in batches:
-            for doc, fold, text in zip(*batch.columns):
-                for words in pieces(text.as_py() or b""):
-                    tokens.append(np.fromiter(map(number.__getitem__, words), np.int64, len(words)))
-                    about.append((row, doc.as_py(), fold.as_py(), len(words)))
-                    size += len(words)
-                    if size >= chunk_words:
-                        yield close()
-                        chunk, size = chunk + 1, 0
+            for column in zip(*batch.columns):
+                doc_id, use, text = (x.as_py() for x in column)
+                for words in pieces(text or b""):
+                    open_chunks[use].add(row, doc_id, words)
+                    if open_chunks[use].size >= chunk_words:
+                        yield open_chunks[use].closed(chunk, use)
+                        open_chunks[use], chunk = Numbering(), chunk + 1
                 row += 1
-        if about:
-            yield close()
+        for use, last in enumerate(open_chunks):
+            if last.size:
+                yield last.closed(chunk + use, use)
+
+    fold = fold_of(F.col("doc_id"))
+    use = F.when(fold == HELD_OUT_FOLD, HELD_OUT).when(fold == WEIGHTS_FOLD, SET_ASIDE).otherwise(FITTED)
+    return docs.select(F.col("doc_id").cast("long"), use, F.col("text").cast("binary")).mapInArrow(run, CHUNK)
+
 
-    names = [c.split()[0] for c in CHUNK.split(", ")]
-    types = [pa.int64()] * 3 + [pa.binary()] * 2 + [pa.list_(pa.int64())] * 4
-    return docs.select("doc_id", "fold", "text").mapInArrow(run, CHUNK)
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for k in range(batch.num_rows) for row in batch.slice(k, 1).to_pylist())
 
 
 class Chunk(NamedTuple):
-    """Words of a chunk with the word before each, and the piece and fold they belong to."""
+    """Words of a chunk with the word before each, and the piece they belong to."""
 
-    words: np.ndarray  # hashes
+    words: np.ndarray  # sorted hashes
     before: np.ndarray  # number of the word before
     word: np.ndarray
     pairs: np.ndarray  # sorted hashes of the distinct pairs
     pair: np.ndarray  # number of the pair
     piece: np.ndarray
-    fold: np.ndarray
 
 
-def opened(row: dict) -> Chunk:
-    lengths, words = np.array(row["lengths"]), np.frombuffer(row["words"], "<u8")
+def opened(row: dict, pair_bits: int) -> Chunk:
+    lengths, words = np.array(row["lengths"]), unpacked_keys(row["words"], row["kinds"])
     tokens = unpacked(row["tokens"], lengths.sum())
     inner = np.ones(len(tokens), bool)
     inner[np.cumsum(lengths) - lengths] = False
@@ -138,53 +164,51 @@ def opened(row: dict) -> Chunk:
     before, word = tokens[at - 1], tokens[at]
     key = words[before] * np.uint64(0x9E3779B97F4A7C15) + words[word]
     key = (key ^ key >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    pairs, pair = np.unique(key ^ key >> np.uint64(32), return_inverse=True)
-    piece = np.repeat(np.arange(len(lengths)), lengths - 1)
-    return Chunk(words, before, word, pairs, pair, piece, np.array(row["folds"])[piece])
+    pairs, pair = np.unique(key >> np.uint64(64 - pair_bits), return_inverse=True)
+    return Chunk(words, before, word, pairs, pair, np.repeat(np.arange(len(lengths)), lengths - 1))
 
 
-def asked(chunks: DataFrame, ranges: int) -> DataFrame:
+def asked(chunks: DataFrame, ranges: int, pair_bits: int) -> DataFrame:
     """Every chunk's distinct words (``pairs`` false) and pairs by range of hashes, with its own counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for batch in batches for k in range(batch.num_rows) for r in batch.slice(k, 1).to_pylist()):
-            c, out = opened(row), []
-            deleted = c.fold == WEIGHTS_FOLD
-            fitted = ~deleted & (c.fold != HELD_OUT_FOLD)
-            for pairs, keys, place in (False, c.words, c.word), (True, c.pairs, c.pair):
-                counts = [np.bincount(place[m], minlength=len(keys)) for m in (fitted, deleted)]
-                part = (keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+        for row in rows_of(batches):
+            c, out = opened(row, pair_bits), []
+            for pairs, keys, place, bits in (False, c.words, c.word, 64), (True, c.pairs, c.pair, pair_bits):
+                n = np.bincount(place, minlength=len(keys))
+                part = (keys << np.uint64(64 - bits) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
                 cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(keys)]
-                out += [(pairs, int(part[a]), row["chunk"], keys[a:b].tobytes(), *(packed(n[a:b]) for n in counts))
+                out += [(pairs, int(part[a]), row["chunk"], row["use"], b - a, packed_keys(keys[a:b]), packed(n[a:b]))
                         for a, b in zip(cuts, cuts[1:])]
             yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(zip(*out), types)], names=names)
 
-    names = ["pairs", "part", "chunk", "keys", "fitted", "deleted"]
-    types = [pa.bool_(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
-    return chunks.select("chunk", "words", "tokens", "folds", "lengths").mapInArrow(
-        run, "pairs boolean, part long, chunk long, keys binary, fitted binary, deleted binary")
+    names = ["pairs", "part", "chunk", "use", "size", "keys", "n"]
+    types = [pa.bool_()] + [pa.int64()] * 4 + [pa.binary()] * 2
+    return chunks.select("chunk", "use", "words", "kinds", "tokens", "lengths").mapInArrow(
+        run, "pairs boolean, part long, chunk long, use long, size long, keys binary, n binary")
 
 
 def answered(table: pa.Table) -> pa.Table:
     """Counts over the corpus for all that chunks asked in one range, in their order.
 
-    The first row also has the number of distinct words with such counts.
+    ``trained`` counts all training texts, ``fitted`` those not set aside, and only
+    for chunks that are.  The first row has the number of distinct words with such counts.
     """
-    keys = [np.frombuffer(k, "<u8") for k in table["keys"].to_pylist()]
-    found, place = np.unique(np.concatenate(keys), return_inverse=True)
-    fitted, deleted = (np.bincount(place, np.concatenate([unpacked(n, len(k)) for n, k in zip(table[c].to_pylist(), keys)]),
-                                   len(found)).astype(np.int64) for c in ("fitted", "deleted"))
-    ends = np.cumsum([len(k) for k in keys])
-    counts = {"fitted": fitted, "trained": fitted + deleted}
+    size, use = (table[c].to_numpy() for c in ("size", "use"))
+    found, place = np.unique(np.concatenate([unpacked_keys(k.as_py(), n) for k, n in zip(table["keys"], size)]), return_inverse=True)
+    n, use_of = np.concatenate([unpacked(k.as_py(), n) for k, n in zip(table["n"], size)]), np.repeat(use, size)
+    fitted, trained = (np.bincount(place, n * (use_of <= last), len(found)).astype(np.int64) for last in (FITTED, SET_ASIDE))
+    asks = np.split(place, np.cumsum(size)[:-1])
     single = not table["pairs"][0].as_py()
-    out = {"pairs": table["pairs"], "part": table["part"], "chunk": table["chunk"], "size": pa.array(map(len, keys), pa.int64())}
-    for name, n in counts.items():
-        out[name] = pa.array([packed(n[place[b - len(k):b]]) for k, b in zip(keys, ends)], pa.binary())
-        out[f"{name}_kinds"] = pa.array([int(np.count_nonzero(n)) * single, *[0] * (len(keys) - 1)], pa.int64())
-    return pa.table(out)
+    kinds = [[int(np.count_nonzero(c)) * single] + [0] * (len(size) - 1) for c in (fitted, trained)]
+    return pa.table({
+        **{c: table[c] for c in ("pairs", "part", "chunk", "size")},
+        "fitted": pa.array([packed(fitted[a]) if u == SET_ASIDE else None for a, u in zip(asks, use)], pa.binary()),
+        "trained": pa.array([packed(trained[a]) for a in asks], pa.binary()),
+        "fitted_kinds": pa.array(kinds[0], pa.int64()), "trained_kinds": pa.array(kinds[1], pa.int64())})
 
 
-ANSWER = ("pairs boolean, part long, chunk long, size long, fitted binary, fitted_kinds long, "
-          "trained binary, trained_kinds long")
+ANSWER = ("pairs boolean, part long, chunk long, size long, fitted binary, trained binary, "
+          "fitted_kinds long, trained_kinds long")
 
 
 class Estimates(NamedTuple):
@@ -207,23 +231,19 @@ def estimates(chunk: Chunk, answers: list[dict], counts: str, total: int) -> Est
                      np.minimum(np.ceil(np.log2(seen + 1)).astype(int), BUCKETS - 1))
 
 
-def observed(chunks: DataFrame, total: int) -> DataFrame:
-    """How often the words set aside (``n``) have each ratio between the estimates, by context bucket."""
+def observed(chunks: DataFrame, pair_bits: int, total: int) -> DataFrame:
+    """How often words of ``chunks`` (``n``) have each ratio between the estimates, by context bucket."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         steps = 128 * RATIO_STEPS
         found = np.zeros(BUCKETS * steps, np.int64)
-        for row in (r for batch in batches for k in range(batch.num_rows) for r in batch.slice(k, 1).to_pylist()):
-            chunk = opened(row)
-            e = estimates(chunk, row["answers"], "fitted", total)
-            own = chunk.fold == WEIGHTS_FOLD
-            ratio = e.ratio[own]
-            step = np.where(ratio > 0, np.rint(RATIO_STEPS * (np.log2(np.maximum(ratio, 2.0 ** -60)) + 64)), 0)
-            found += np.bincount(e.bucket[own] * steps + step.astype(int), minlength=len(found))
+        for row in rows_of(batches):
+            e = estimates(opened(row, pair_bits), row["answers"], "fitted", total)
+            step = np.where(e.ratio > 0, np.rint(RATIO_STEPS * (np.log2(np.maximum(e.ratio, 2.0 ** -60)) + 64)), 0)
+            found += np.bincount(e.bucket * steps + step.astype(int), minlength=len(found))
         used = np.flatnonzero(found)
         yield pa.record_batch({"bucket": pa.array(used // steps), "step": pa.array(used % steps), "n": pa.array(found[used])})
 
-    return chunks.filter(F.array_contains("folds", WEIGHTS_FOLD)).mapInArrow(run, "bucket long, step long, n long") \
-        .groupBy("bucket", "step").agg(F.sum("n").alias("n"))
+    return chunks.mapInArrow(run, "bucket long, step long, n long").groupBy("bucket", "step").agg(F.sum("n").alias("n"))
 
 
 def learned_weights(seen: pa.Table) -> np.ndarray:
@@ -248,32 +268,31 @@ def score(docs: DataFrame, chunk_words: int = CHUNK_WORDS, range_keys: int = RAN
     Repeated rows are scored, and counted, one by one.  The two sizes bound what a
     task holds at once and don't change the result.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), fold_of(F.col("doc_id")).alias("fold"),
-                       F.col("text").cast("binary").alias("text"))
     chunks = cut_lineage(numbered(docs, chunk_words))
-    size = chunks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n))).first()[0] or 0
-    answers = asked(chunks, size // range_keys + 1).groupBy("pairs", "part").applyInArrow(answered, ANSWER)
+    words = F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n - 1)
+    n = {r.use: r.n for r in chunks.groupBy("use").agg(F.sum(words).alias("n")).collect()}
+    fitted_tokens, train_tokens, all_tokens = accumulate(n.get(use, 0) for use in range(3))
+    pair_bits = min(all_tokens.bit_length() + 20, 64)
+    answers = asked(chunks, all_tokens // range_keys + 1, pair_bits).groupBy("pairs", "part").applyInArrow(answered, ANSWER)
     # Ranges in ascending order give the counts in the order of the sorted hashes.
-    answers = answers.groupBy("chunk").agg(
+    answers = cut_lineage(answers.groupBy("chunk").agg(
         F.sort_array(F.collect_list(F.struct("pairs", "part", "size", "fitted", "trained"))).alias("answers"),
-        F.sum("fitted_kinds").alias("fitted_kinds"), F.sum("trained_kinds").alias("trained_kinds"))
-    chunks = cut_lineage(chunks.join(answers, "chunk"))
-    n = chunks.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in
-                     ("fitted_words", "deleted_words", "fitted_kinds", "trained_kinds"))).first()
-    chunks = chunks.select("words", "tokens", "rows", "doc_ids", "folds", "lengths", "answers")
-    weight = learned_weights(observed(chunks, n.fitted_words + n.fitted_kinds).toArrow())
-    train_tokens = n.fitted_words + n.deleted_words
-    total = train_tokens + n.trained_kinds
+        F.sum("fitted_kinds").alias("fitted_kinds"), F.sum("trained_kinds").alias("trained_kinds")))
+    kinds = answers.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("fitted_kinds", "trained_kinds"))).first()
+    chunks = chunks.join(answers.select("chunk", "answers"), "chunk")
+    weight = learned_weights(
+        observed(chunks.filter(F.col("use") == SET_ASIDE), pair_bits, fitted_tokens + kinds.fitted_kinds).toArrow())
+    total = train_tokens + kinds.trained_kinds
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for batch in batches for k in range(batch.num_rows) for r in batch.slice(k, 1).to_pylist()):
-            chunk = opened(row)
+        for row in rows_of(batches):
+            chunk = opened(row, pair_bits)
             e = estimates(chunk, row["answers"], "trained", total)
             mixed = e.alone * (weight[e.bucket] * e.ratio + 1 - weight[e.bucket])
             known, base, full = (np.bincount(chunk.piece, x) for x in (e.count > 0, np.log10(e.alone), np.log10(mixed)))
             yield pa.record_batch({
                 "row": pa.array(row["rows"], pa.int64()), "doc_id": pa.array(row["doc_ids"], pa.int64()),
-                "held_out": pa.array([f == HELD_OUT_FOLD for f in row["folds"]]),
+                "held_out": pa.array([row["use"] == HELD_OUT] * len(known)),
                 "n_tokens": pa.array([k - 1 for k in row["lengths"]], pa.int64()),
                 "n_known": pa.array(known.astype(np.int64)), "base_score": pa.array(base), "score": pa.array(full)})
 
