@@ -189,7 +189,16 @@ def test_one_of_each_group_of_copies_stays(docs, rows):
     kept = simhash.without_near_duplicates(docs, 4, 4)
     assert kept.columns == docs.columns
     ids = [r.doc_id for r in kept.collect()]
-    assert ids.count(3) == 1 and ids.count(0) == 1 and 40 not in ids and 41 not in ids and ids.count(None) == 2
+    assert ids.count(3) == 1 and ids.count(0) == 1 and 40 not in ids and 41 not in ids and None not in ids
+
+
+def test_texts_that_share_an_id_are_told_apart(spark):
+    r = random.Random(4)
+    a, b, c, d = (" ".join(f"w{r.randrange(5000)}" for _ in range(80)) for _ in range(4))
+    rows = [(5, a), (9, a), (5, b), (3, b), (5, b), (None, c), (None, c), (None, a), (0, d), (7, None), (7, "")]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4, 4).collect()
+    assert sorted((str(x.doc_id), x.text or "") for x in kept) == sorted(
+        [("5", a), ("3", b), ("None", c), ("0", d), ("7", "")])
 
 
 def test_automaton_finds_every_window():

@@ -34,15 +34,21 @@ def fingerprint(text: bytes | None, words_per_shingle: int) -> int:
     return int(np.packbits(often, bitorder="little").view("<u8")[0])
 
 
+def text_key() -> Column:
+    """Tells rows of one doc_id, or rows without one, apart by their texts."""
+    return F.xxhash64(F.col("doc_id").isNull(), "text")
+
+
 def fingerprints(docs: DataFrame, words_per_shingle: int) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (its 64 bits as a signed long) of every row."""
+    """``doc_id``, ``text_key`` and ``fingerprint`` (its 64 bits as a signed long) of every row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([fingerprint(t, words_per_shingle) for t in batch.column(1).to_pylist()], np.uint64)
-            yield pa.record_batch({"doc_id": batch.column(0), "fingerprint": pa.array(found.view(np.int64))})
+            found = np.array([fingerprint(t, words_per_shingle) for t in batch.column(2).to_pylist()], np.uint64)
+            yield pa.record_batch({"doc_id": batch.column(0), "text_key": batch.column(1),
+                                   "fingerprint": pa.array(found.view(np.int64))})
 
-    return docs.selectExpr("cast(doc_id as long)", "cast(text as binary)") \
-        .mapInArrow(run, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast("long"), text_key(), F.col("text").cast("binary")) \
+        .mapInArrow(run, "doc_id long, text_key long, fingerprint long")
 
 
 BITS = 64
@@ -187,34 +193,38 @@ def linked_fingerprints(prints: DataFrame, distance: int, largest_bucket: int =
 
 def near_duplicates(docs: DataFrame, words_per_shingle: int, distance: int,
                     largest_bucket: int = LARGEST_BUCKET) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (signed long) and ``component_id`` of every row.
+    """``doc_id``, ``text_key``, ``fingerprint`` (signed long), ``component_id`` and ``first`` of every row.
 
     Documents are linked when their fingerprints differ in at most ``distance``
     bits; ``component_id`` is the smallest doc_id that links reach.  It is null
-    only where no row of the component has an id.
+    only where no row of the component has an id.  ``first`` marks the row with
+    that id; of different texts that share it, one; and all repetitions of that row.
     """
     prints = cut_lineage(fingerprints(docs, words_per_shingle))
-    distinct = cut_lineage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    distinct = cut_lineage(prints.groupBy("fingerprint").agg(F.min(row).alias("least")))
     found = components(linked_fingerprints(distinct, distance, largest_bucket))
     rooted = cut_lineage(distinct.join(found, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
-    first = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return prints.join(rooted.join(first, "root").select("fingerprint", "component_id"), "fingerprint") \
-        .select("doc_id", "fingerprint", "component_id")
+        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")))
+    least = rooted.groupBy("root").agg(F.min("least").alias("least"))
+    return prints.join(rooted.drop("least").join(least, "root").select("fingerprint", "least"), "fingerprint") \
+        .select("doc_id", "text_key", "fingerprint", F.col("least.doc_id").alias("component_id"),
+                row.eqNullSafe(F.col("least")).alias("first"))
 
 
 def without_near_duplicates(docs: DataFrame, words_per_shingle: int, distance: int) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, the one with the smallest id.
 
-    Of rows that share a doc_id one stays.  Rows without an id can't be told
-    apart by it and all stay.
+    Different texts that share a doc_id, or have none, are documents of their own.
+    Of rows with the same id and text one stays, whatever their other columns hold.
     """
+    def keys(text: Column) -> dict[str, Column]:
+        return {"simhash__id": F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), "simhash__text": text}
+
     found = near_duplicates(docs.select("doc_id", "text"), words_per_shingle, distance)
-    copies = found.filter("doc_id <> component_id").select(F.col("doc_id").alias("simhash__copy")).distinct()
-    # Only rows without an id get a number, which keeps them apart.
-    return docs.join(copies, F.col("doc_id") == F.col("simhash__copy"), "left_anti") \
-        .withColumn("simhash__row", F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())) \
-        .dropDuplicates(["doc_id", "simhash__row"]).drop("simhash__row")
+    copies = found.filter(~F.col("first")).withColumns(keys(F.col("text_key"))).select("simhash__id", "simhash__text").distinct()
+    return docs.withColumns(keys(text_key())).join(copies, ["simhash__id", "simhash__text"], "left_anti") \
+        .dropDuplicates(["simhash__id", "simhash__text"]).drop("simhash__id", "simhash__text")
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
