@@ -89,6 +89,36 @@ def test_feature_collection_files_round_trip(spark):
                for p in parsed for f in p["features"])
 
 
+@pytest.mark.parametrize("block_bytes", [7, 64, 1000, 1 << 20])
+def test_features_do_not_depend_on_the_blocks_of_a_file(spark, block_bytes):
+    # Made up for the test: quotes, brackets and backslashes inside strings, and nested properties.
+    names = ['a "quoted" {name', "]}]}", "\\", 'ends in \\"', "é: {", "", '{"type": "Feature"}', None]
+    features = [{"type": "Feature", "properties": {"name": n, "k": k, "more": {"list": [{"a": [1, {}]}]}},
+                 "geometry": {"type": "Point", "coordinates": [k, 0.5]} if k % 3 else None} for k, n in enumerate(names)]
+    crs = {"type": "name", "properties": {"name": "EPSG:25830"}}
+    folder = tempfile.mkdtemp(prefix="geojson blocks-")
+    files = {"plain": ({"type": "FeatureCollection", "crs": crs, "features": features}, {"separators": (",", ":")}),
+             "indented": ({"features": features[::-1], "crs": crs}, {"indent": 4, "ensure_ascii": False})}
+    for name, (collection, style) in files.items():
+        with open(os.path.join(folder, f"{name}.geojson"), "w") as f:
+            json.dump(collection, f, **style)
+    rows = read_feature_collections(spark, folder, block_bytes=block_bytes).collect()
+    assert {r.crs for r in rows} == {"EPSG:25830"}
+    for name, (collection, _) in files.items():
+        got = sorted((r for r in rows if r.layer == name), key=lambda r: r.feature_pos)
+        assert [r.feature_pos for r in got] == list(range(len(features)))
+        assert [(r.name, r.k, json.loads(r.geometry or "null")) for r in got] == \
+            [(f["properties"]["name"], f["properties"]["k"], f["geometry"]) for f in collection["features"]]
+
+
+def test_a_truncated_feature_file_is_an_error(spark):
+    folder = tempfile.mkdtemp(prefix="geojson-cut-")
+    with open(os.path.join(folder, "cut.geojson"), "w") as f:
+        f.write('{"type": "FeatureCollection", "features": [{"type": "Feature", "properties": {"a": 1}')
+    with pytest.raises(Exception, match="ends inside a feature"):
+        read_feature_collections(spark, folder).collect()
+
+
 def test_geoparquet_footer(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="gpq-"), "zones")
     poly = encode_wkb("Polygon", [[[(0.0, 0.0), (1.0, 0.0), (1.0, 1.0), (0.0, 0.0)]]])
