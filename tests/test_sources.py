@@ -6,15 +6,17 @@ import os
 import struct
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from zonal.functions.crs import transform
 from zonal.functions.geometry import (describe, encode_wkb, geometry_to_wkb, wkb_to_geometry,
                                       with_positions)
 from zonal.sources.geojson import feature, read_feature_collections, write_feature_collections
-from zonal.sources.geoparquet import footer_srid, geo_footer, read_geoparquet, write_geoparquet
+from zonal.sources.geoparquet import GeoParquetWriter, footer_srid, geo_footer, read_geoparquet, write_geoparquet
 
 
 def test_wkb_round_trip_and_description(spark):
@@ -137,6 +139,40 @@ def test_geoparquet_footer(spark):
     assert [r.k for r in back] == ["1", "2"] and bytes(back[0].geometry) == poly
 
 
+def test_geoparquet_output_is_whole_or_unchanged(spark):
+    folder = tempfile.mkdtemp(prefix="gpq whole-")
+    path = os.path.join(folder, "zones")
+    df = spark.range(1000).select("id", F.lit(None).cast("binary").alias("geometry"), F.current_timestamp().alias("at"))
+    write_geoparquet(df, path)
+    broken = df.withColumn("id", F.when(F.col("id") == 999, F.raise_error(F.lit("broken row")).cast("long")).otherwise(F.col("id")))
+    with pytest.raises(Exception, match="broken row"):
+        write_geoparquet(broken, path)
+    assert spark.read.parquet(path).count() == 1000
+    assert not [f for _, _, files in os.walk(folder) for f in files if f.startswith("_part")]
+    write_geoparquet(spark.read.parquet(path).filter("id < 10"), path)  # reads what it replaces
+    assert spark.read.parquet(path).count() == 10 and spark.read.parquet(path).dtypes == df.dtypes
+    write_geoparquet(df.filter("id < 0"), path)
+    assert spark.read.parquet(path).count() == 0 and spark.read.parquet(path).columns == df.columns
+    assert os.listdir(folder) and all(geo_footer(f) for f in glob.glob(os.path.join(path, "*.parquet")))
+
+
+def test_a_failed_geoparquet_task_leaves_no_file():
+    folder = tempfile.mkdtemp(prefix="gpq-task-")
+
+    def lost_input():
+        yield pa.record_batch({"a": [1]})
+        raise OSError("input lost")
+
+    writer = GeoParquetWriter(folder, {b"geo": b"{}"}, T.StructType().add("a", "long"))
+    with pytest.raises(OSError):
+        writer.write(lost_input())
+    assert os.listdir(folder) == []
+    done = writer.write(iter([pa.record_batch({"a": [1]})]))
+    assert glob.glob(os.path.join(folder, "part-*")) == []
+    writer.commit([done, None])
+    assert [pq.read_table(f)["a"].to_pylist() for f in glob.glob(os.path.join(folder, "part-*"))] == [[1]]
+
+
 # EPSG:25830 -> 4326 control points (x, y, lon, lat).
 CONTROL = [(724363.6, 4372584.7, -0.391644605195593, 39.47361976452811),
            (733056.4, 4354382.2, -0.29702281684957, 39.30747501847723),
