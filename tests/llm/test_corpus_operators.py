@@ -1,5 +1,6 @@
 """Every corpus operator against a plain computation, on small made-up tables with odd rows."""
 
+import hashlib
 import math
 import os
 import random
@@ -245,6 +246,33 @@ def test_coverage_counts_all_items_together(spark, block_words):
     assert {r.doc_id: r.text.strip() for r in clean} == {2: own, 3: f"{own} {own} {own}"}
 
 
+def test_contaminated_documents_equal_a_plain_search(spark, tmp_path):
+    r = random.Random(8)
+    draw = lambda most: " ".join(r.choice("ABcdé") for _ in range(r.randrange(most)))
+    items = [(str(k), draw(16)) for k in range(60)] + [("7", "c; c-c"), ("99", None)]
+    texts = [(k, draw(120)) for k in range(50)] + [(50, None), (51, ""), (52, "c c c")]
+    documents, benchmark = (spark.createDataFrame(rows, f"{key} {kind}, text string") for rows, key, kind in
+                            ((texts, "doc_id", "long"), (items, "item_id", "string")))
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    expected = {}
+    for doc, text in texts:
+        words, hit, of = decontamination.normalised_words((text or "").encode()), set(), set()
+        for item, passage in items:
+            own = decontamination.normalised_words((passage or "").encode())
+            size = min(10, len(own))
+            windows = {tuple(own[k:k + size]) for k in range(len(own) - size + 1)} if size else set()
+            for k in range(len(words)):
+                if tuple(words[k:k + size]) in windows:
+                    hit |= set(range(k, k + size))
+                    of.add(item)
+        expected[doc] = (len(words), len(hit), len(of), hashlib.sha256(",".join(sorted(of)).encode()).hexdigest(), bool(hit))
+    assert {d[0]: d[1:] for d in map(tuple, decontamination.contaminated_documents(spark, str(tmp_path)).collect())} == expected
+    whole, parts = ({d.doc_id: (d.spans, d["items"]) for d in decontamination.find_passages(
+        documents, benchmark, block_words=n).collect()} for n in (10_000, 40))
+    assert whole == parts
+
+
 def plain_scores(rows):
     """Every row's score by a word-pair model written out plainly."""
     fold = lambda i: 0 if i is None else zlib.crc32(str(i).encode()) % 7

@@ -7,19 +7,24 @@ that ends there, so matches of a whole window are found in one pass.
 
 from __future__ import annotations
 
+import pickle
 import re
+import uuid
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonal.session import run_folder
+from zonal.sources.files import file_system, new_file
 
 WINDOW_WORDS = 10
 # Documents with more than this share of benchmark words are dropped as a whole.
 LARGEST_COVERAGE = 0.5
 # Words in one automaton (about 100 MB); more items are searched block by block.
 BLOCK_WORDS = 200_000
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 NORMALISED = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32
                    for b in range(256))
 
@@ -137,50 +142,78 @@ def without_spans(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     return b"".join([*kept, text[at:]])
 
 
-def automata(benchmark: DataFrame, window: int, block_words: int = BLOCK_WORDS) -> Iterator[SuffixAutomaton]:
-    """Automata that together hold all items (item_id, text), each of bounded size."""
+def write_automata(benchmark: DataFrame, window: int, block_words: int = BLOCK_WORDS) -> list[str]:
+    """Files of automata that together hold all items (item_id, text), each built by one task.
+
+    Items are dealt by their hash, so an automaton holds about ``block_words``
+    words, or those of one longer item.
+    """
+    spark = benchmark.sparkSession
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).filter("text is not null")
-    size, block = 0, []
-    for row in items.toLocalIterator():
-        block.append((row[0], bytes(row[1])))
-        size += len(normalised_words(block[-1][1]))
-        if size >= block_words:
-            yield SuffixAutomaton(block, window)
-            size, block = 0, []
-    yield SuffixAutomaton(block, window)
+    words = items.agg(F.sum(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)))).first()[0] or 0
+    folder = run_folder(spark, "benchmark")
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = [item for batch in batches for item in zip(*(c.to_pylist() for c in batch.columns))]
+        if block:
+            path = f"{folder}/{uuid.uuid4().hex}"
+            with new_file(path) as file:
+                pickle.dump(vars(SuffixAutomaton(block, window)), file, pickle.HIGHEST_PROTOCOL)
+            yield pa.record_batch({"path": [path]})
+
+    dealt = items.repartition(words // block_words + 1, F.xxhash64("item_id", "text"))
+    return sorted(r.path for r in dealt.mapInArrow(build, "path string").collect())
+
+
+class Passages:
+    """Searches texts for the items of all automata, of which it holds one at a time."""
+
+    def __init__(self, files: list[str]):
+        self.files, self.held, self.automaton = files or [""], "", SuffixAutomaton([], 1)
+
+    def _load(self, path: str) -> SuffixAutomaton:
+        if path != self.held:
+            vars(self.automaton).clear()  # free it before the next one is read
+            system, at = file_system(path)
+            with system.open_input_stream(at) as file:
+                vars(self.automaton).update(pickle.load(file))
+            self.held = path
+        return self.automaton
+
+    def search(self, texts: list[bytes | None]) -> list[tuple[int, list[tuple[int, int]], set]]:
+        """Number of words, merged spans and items of each text."""
+        found = [(0, [], set())] * len(texts)
+        for path in self.files:
+            automaton = self._load(path)
+            for k, text in enumerate(texts):
+                words = normalised_words(text)
+                spans, items = automaton.search(words)
+                found[k] = len(words), merged([*found[k][1], *spans]), found[k][2] | items
+        return found
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
+                  block_words: int = BLOCK_WORDS) -> DataFrame:
     """``doc_id``, ``n_words``, ``spans`` of benchmark words and the ``items`` they come from.
 
     Spans hold the first word and the one after the last.  Items without an id
-    are searched for but not listed.
+    are searched for but not listed.  Each row of a repeated document is listed.
     """
-    schema = "doc_id long, text binary, n_words long, spans array<array<long>>, items array<string>"
-    found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), F.lit(0).cast("long").alias("n_words"),
-                        F.expr("cast(array() as array<array<long>>)").alias("spans"),
-                        F.expr("cast(array() as array<string>)").alias("items"))
-    types = pa.schema([("doc_id", pa.int64()), ("text", pa.binary()), ("n_words", pa.int64()),
-                       ("spans", pa.list_(pa.list_(pa.int64()))), ("items", pa.list_(pa.string()))])
-    blocks = [docs.sparkSession.sparkContext.broadcast(a) for a in automata(benchmark, window)]
-    for k, block in enumerate(blocks):
-        def run(batches: Iterator[pa.RecordBatch], block=block, last=k == len(blocks) - 1) -> Iterator[pa.RecordBatch]:
-            automaton = block.value
-            for batch in batches:
-                doc, text, _, before, known = batch.columns
-                counts, spans, items = [], [], []
-                for t, s, i in zip(text, before.to_pylist(), known.to_pylist()):
-                    words = normalised_words(t.as_py())
-                    new, of = automaton.search(words)
-                    counts.append(len(words))
-                    spans.append(merged([*s, *new]) if s else new)
-                    items.append(sorted({*i, *of} - {None}))
-                text = pa.nulls(len(text), pa.binary()) if last else text
-                yield pa.RecordBatch.from_arrays([doc, text, pa.array(counts, pa.int64()), pa.array(spans, types[3].type),
-                                                  pa.array(items, types[4].type)], schema=types)
-
-        found = found.mapInArrow(run, schema)
-    return found.drop("text")
+    files = write_automata(benchmark, window, block_words)
+    spans_type, items_type = pa.list_(pa.list_(pa.int64())), pa.list_(pa.string())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passages = Passages(files)
+        for batch in batches:
+            doc, text = batch.columns
+            found = passages.search(text.to_pylist())
+            yield pa.record_batch({
+                "doc_id": doc, "n_words": pa.array([n for n, _, _ in found], pa.int64()),
+                "spans": pa.array([spans for _, spans, _ in found], spans_type),
+                "items": pa.array([sorted(items - {None}) for _, _, items in found], items_type)})
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")) \
+        .mapInArrow(run, "doc_id long, n_words long, spans array<array<long>>, items array<string>")
 
 
 def merged(spans: list) -> list[tuple[int, int]]:
@@ -203,24 +236,20 @@ def without_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW
     All other columns stay as they are, a null text too.
     """
     at = docs.columns.index("text")
-    blocks = [docs.sparkSession.sparkContext.broadcast(a) for a in automata(benchmark, window, block_words)]
+    files = write_automata(benchmark, window, block_words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        searches = [block.value.search for block in blocks]
-
-        def passages(words: list[bytes]) -> list[tuple[int, int]]:
-            return merged([span for search in searches for span in search(words)[0]])
-
+        passages = Passages(files)
         for batch in batches:
-            texts, kept = batch.column(at).cast(pa.binary()).to_pylist(), []
-            for k, text in enumerate(texts):
-                words = normalised_words(text)
-                spans = passages(words)
-                keep = sum(e - s for s, e in spans) <= largest_coverage * len(words)
-                while keep and spans:
+            texts = batch.column(at).cast(pa.binary()).to_pylist()
+            found = passages.search(texts)
+            kept = [sum(e - s for s, e in spans) <= largest_coverage * n for n, spans, _ in found]
+            matched = {k: spans for k, (_, spans, _) in enumerate(found) if kept[k] and spans}
+            while matched:
+                for k, spans in matched.items():
                     texts[k] = without_spans(texts[k], spans)
-                    spans = passages(normalised_words(texts[k]))
-                kept.append(keep)
+                again = passages.search([texts[k] for k in matched])
+                matched = {k: spans for k, (_, spans, _) in zip(matched, again) if spans}
             columns = list(batch.columns)
             columns[at] = pa.array(texts, pa.binary()).cast(batch.schema.field(at).type)
             yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names).filter(pa.array(kept, pa.bool_()))
