@@ -454,3 +454,23 @@ def test_licenses_are_found_without_their_names(spark):
              "This is free and unencumbered software released into the public domain.": "unlicense", "a permission slip, hereby general": ""}
     found = licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {r.doc_id: ",".join(sorted({m.label for m in r.matches or []})) for r in found} == dict(enumerate(texts.values()))
+
+
+def test_each_license_has_signatures_of_its_own(spark):
+    """Every name and sentence, with its optional parts left out and choices taken first, is found under its label."""
+    tables = [line.split(None, 2) for table in (licenses.LICENSES, licenses.RARE_LICENSES, licenses.SENTENCES, licenses.NOTICES)
+              for line in table.strip().splitlines()]
+    assert len(tables) == len({pattern for _, _, pattern in tables}) >= 200
+
+    def example(pattern):
+        pattern = pattern.replace(r"( \S+){1,15}?", " someone").replace(r"qu\S+bec", "québec").replace(r"\d\d", "24").replace("[cs]", "c")
+        pattern = re.sub(r" ?\[(.)[^]]*\]", r" \1", pattern)
+        while (shorter := re.sub(r"\([^()]*\)(\{0,4\})?[?*]+", "", pattern)) != pattern:
+            pattern = shorter
+        while (shorter := re.sub(r"\(([^()|]*)(\|[^()]*)?\)", r"\1", pattern)) != pattern:
+            pattern = shorter
+        return re.sub(r".\?", "", pattern.split("|")[0]).strip()
+
+    texts = [(k, f"see {example(pattern)} here") for k, (_, _, pattern) in enumerate(tables)]
+    found = {r.doc_id: {m.label for m in r.matches or []} for r in licenses.scan(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert [(label, text, found[k]) for (label, _, _), (k, text) in zip(tables, texts) if label not in found[k]] == []
