@@ -46,6 +46,10 @@ class StreamPaths:
     def output(self) -> str:
         return f"{self.root}/table"
 
+    @property
+    def records(self) -> str:
+        return f"{self.root}/records"
+
     @property
     def rejected(self) -> str:
         return f"{self.root}/rejected"
@@ -75,12 +79,12 @@ def _good_rows(batch: DataFrame, declared: T.StructType, paths: StreamPaths, bat
     files = [unquote(r.file) for r in batch.distinct().collect()]  # names come encoded
     bad = [f for f in files if not _same_fields(spark.read.parquet(f).schema, declared)]
     if bad:
-        _write_batch(spark.createDataFrame([(f,) for f in bad], "file string"), paths.rejected, batch_id)
+        write_batch(spark.createDataFrame([(f,) for f in bad], "file string"), paths.rejected, batch_id)
     good = [f for f in files if f not in bad]
     return spark.read.schema(declared).parquet(*good) if good else spark.createDataFrame([], declared)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (df.withColumn("batch", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(path))
@@ -97,7 +101,7 @@ def run_silver_ingest(spark: SparkSession, source: str, schema: T.StructType, ro
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         good = _good_rows(batch, schema, paths, batch_id)
-        _write_batch(silver_layer(good), paths.output, batch_id)
+        write_batch(silver_layer(good), paths.output, batch_id)
 
     q = (_file_stream(spark, source, schema, files_per_batch).writeStream
          .foreachBatch(batch_fn).option("checkpointLocation", paths.checkpoint)

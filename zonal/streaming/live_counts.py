@@ -1,43 +1,49 @@
 """Facility counts per zone that follow corrections, withdrawals and returns.
 
-Changes arrive as files, in any order and perhaps twice.  For each record the stream
-keeps the highest version seen.  A newer one takes the record off where it stood and
-puts it where it stands now; only these signed changes are assigned to zones and added
-to the counts.  Progress, records and counts survive stops, see
-:mod:`zonal.streaming.ingest`.
+Changes arrive as files, in any order and perhaps twice.  For each record the highest
+version seen counts.  Each batch is assigned to zones and compared with the table of
+records: a newer version takes the record off the zones where it stood and puts it into
+those where it stands now.  These moves are appended to the table of records and added to
+the counts, so the work is a few joins and groupings over all cores, however many records
+there are.  Progress, records and counts survive stops, see :mod:`zonal.streaming.ingest`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from zonal.functions.geometry import with_positions
 from zonal.operators.spatial import ZoneIndex, assign
-from zonal.session import cut_lineage
-from zonal.streaming.ingest import FILES_PER_BATCH, StreamPaths, latest_version
+from zonal.streaming.ingest import FILES_PER_BATCH, StreamPaths, latest_version, write_batch
 
 # ``geometry`` is GeoJSON text in the zones' coordinates; a withdrawn record needs none.
 CHANGES = "layer string, id long, version int, withdrawn boolean, geometry string"
-SIGNED = "layer string, id long, sign int, geometry string"
+# A record's newest version in a batch, the zones where it stands since, and those it left.
+MOVES = "layer string, id long, version int, zones array<string>, left array<string>, batch long"
+
 
+def _moves(changes: DataFrame, known: DataFrame, index: ZoneIndex) -> DataFrame:
+    """Records of which a newer version came, with the zones they enter and leave."""
+    place = F.when(~F.coalesce("withdrawn", F.lit(False)), F.col("geometry"))
+    # Changes may differ under one version: ``mark`` tells them apart, and one counts.
+    placed = with_positions(changes.select("layer", "id", "version", place.alias("geometry"), F.xxhash64(place).alias("mark")),
+                            "geometry", drop=True)
+    came = assign(placed, index, "pos", "zone").select("layer", "id", "version", "mark", F.lit(True).alias("came"), "zone")
+    stood = known.select("layer", "id", "version", F.lit(0).cast("long").alias("mark"), F.lit(False).alias("came"),
+                         F.explode_outer("zones").alias("zone"))
+    newest = F.max(F.when(F.col("came"), F.struct("version", "mark"))).alias("newest")
+    before = F.max(F.when(~F.col("came"), F.col("version"))).alias("before")
+    seen = came.union(stood).groupBy("layer", "id").agg(
+        newest, before, F.collect_set(F.struct("came", "version", "mark", "zone")).alias("places"))
 
-def _moves(key: tuple, changes: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take a record off its old place and put it in the new one, if a newer version came."""
-    version, old = state.get if state.exists else (None, None)
-    newest, geometry = version, old
-    for part in changes:
-        row = part.loc[part["version"].idxmax()]
-        if newest is None or row["version"] > newest:
-            newest, geometry = int(row["version"]), None if row["withdrawn"] else row["geometry"]
-    if newest != version:
-        state.update((newest, geometry))
-        moved = [(*key, sign, place) for sign, place in ((-1, old), (1, geometry)) if place is not None]
-        yield pd.DataFrame(moved, columns=["layer", "id", "sign", "geometry"])
+    def zones(wanted) -> Column:
+        return F.transform(F.filter("places", lambda p: wanted(p) & p["zone"].isNotNull()), lambda p: p["zone"])
+
+    return seen.filter("newest is not null and (before is null or newest.version > before)").select(
+        "layer", "id", "newest.version",
+        zones(lambda p: p["came"] & (p["version"] == F.col("newest.version")) & (p["mark"] == F.col("newest.mark"))).alias("zones"),
+        zones(lambda p: ~p["came"] & (p["version"] == F.col("before"))).alias("left"))
 
 
 def run_live_counts(spark: SparkSession, source: str, index: ZoneIndex, root: str, zone_col: str = "coddistrit",
@@ -49,19 +55,22 @@ def run_live_counts(spark: SparkSession, source: str, index: ZoneIndex, root: st
     """
     paths = StreamPaths(root)
     schema = f"layer string, {zone_col} string, n long"
-    signed = (spark.readStream.schema(CHANGES).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-              .filter("id is not null and version is not null").groupBy("layer", "id")
-              .applyInPandasWithState(_moves, SIGNED, "version int, geometry string", "append", GroupStateTimeout.NoTimeout))
+    changes = (spark.readStream.schema(CHANGES).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+               .filter("id is not null and version is not null"))
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        moves = with_positions(cut_lineage(batch), "geometry", drop=True)
-        changed = assign(moves, index, "pos", zone_col).filter(F.col(zone_col).isNotNull()) \
-            .groupBy("layer", zone_col).agg(F.sum("sign").alias("n"))
+        def moves() -> DataFrame:
+            return batch.sparkSession.read.schema(MOVES).parquet(paths.records)
+
+        known = moves().filter(F.col("batch") < batch_id) if batch_id else batch.sparkSession.createDataFrame([], MOVES)
+        write_batch(_moves(batch, known, index), paths.records, batch_id)
+        signs = [moves().filter(F.col("batch") == batch_id).select("layer", F.explode(zones).alias(zone_col), F.lit(sign).alias("n"))
+                 for zones, sign in (("zones", 1), ("left", -1))]
         before = latest_version(batch.sparkSession, paths, schema, before=batch_id)
-        total = before.unionByName(changed).groupBy("layer", zone_col).agg(F.sum("n").alias("n")).filter("n <> 0")
+        total = before.union(signs[0]).union(signs[1]).groupBy("layer", zone_col).agg(F.sum("n").alias("n")).filter("n <> 0")
         total.write.mode("overwrite").parquet(f"{paths.output}/v={batch_id}")
 
-    signed.writeStream.foreachBatch(batch_fn).option("checkpointLocation", paths.checkpoint) \
+    changes.writeStream.foreachBatch(batch_fn).option("checkpointLocation", paths.checkpoint) \
         .trigger(availableNow=True).start().awaitTermination()
     return paths
 
