@@ -109,3 +109,11 @@ def test_crossings_between_grid_points(spark):
         sides = [(bx - ax) * (y - ay) - (by - ay) * (x - ax) > 0 for (ax, ay), (bx, by) in zip(p, p[1:])]
         hit |= np.logical_and.reduce(sides) | ~np.logical_or.reduce(sides)
     assert got.area == pytest.approx(hit.sum() * 0.05 ** 2, rel=1e-3)
+
+
+def test_small_outlines_reach_python_together(spark):
+    corners = [(0.0, 0.0), (1.0, 0.0), (1.0, 1.0), (0.0, 1.0)]
+    rows = [(k, *a, *b) for k in range(300) for a, b in zip(corners, [*corners[1:], corners[0]])]
+    found = assemble_polygons(spark.createDataFrame(rows, "k long, x1 double, y1 double, x2 double, y2 double"), "k")
+    assert "FlatMapGroups" not in found._jdf.queryExecution().toString()  # a call for each zone
+    assert {(r.n_polygons, r.n_holes, r.area) for r in found.collect()} == {(1, 0, 1.0)} and found.count() == 300
