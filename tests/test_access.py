@@ -5,7 +5,9 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from zonal.operators import nearest
 from zonal.operators.nearest import EARTH_RADIUS_M, nearest_distances
 from zonal.plans import access
 from zonal.plans.common import city
@@ -36,6 +38,15 @@ def test_nearest_places_near_and_far(spark):
     assert nearest_distances(none, spark.createDataFrame(rows, "kind string, lon double, lat double"), "kind").collect() == []
 
 
+def test_points_of_a_crowded_cube_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "POINTS_PER_GROUP", 7)
+    points = spark.range(40).select("id", (F.col("id") * 1e-6).alias("lon"), F.lit(39.0).alias("lat"))
+    places = spark.range(90).select(F.lit("a").alias("kind"), (F.col("id") * 1e-6).alias("lon"), F.lit(39.0).alias("lat"))
+    found = nearest_distances(points, places, "kind")
+    assert "CoGroup" in found._jdf.queryExecution().toString()  # places reach a cube once, not each of its points
+    assert {r.id: r.distance_m for r in found.collect()} == pytest.approx(dict.fromkeys(range(40), 0.0))
+
+
 def test_access_to_services_equals_all_distances(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     homes = [r for r in city(spark, tables).assigned("housing_units").collect() if r.coddistrit]

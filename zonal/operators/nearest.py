@@ -5,7 +5,8 @@ great-circle distance, so neither the poles nor the date line need care.  Space
 into cubes, and these into smaller ones.  From the whole sphere down, each cube with
 points keeps the cubes with places that may hold a nearest one: those not farther away
 than the farthest corner of the best one.  Only the places in the smallest cubes kept
-are compared with the points.  All steps are joins on cubes; no step depends on how far
+are compared with the points, all those of a cube at once, so that a place is sent to
+each cube near it and not to each point.  All steps are joins on cubes; no step depends on how far
 points and places lie apart, and no two tables are multiplied.
 """
 
@@ -13,6 +14,9 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +27,9 @@ AXES = ("x", "y", "z")
 STEP = 2       # each cube is cut into 4 parts along every axis
 DEEPEST = 10   # about 12 metres
 FIRST_CUBES = 64     # with points or places, where the search begins
-PLACES_PER_CUBE = 8  # on average, at the smallest size used
+PLACES_PER_CUBE = 100  # of a kind, on average, at the smallest size used
+POINTS_PER_GROUP = 20_000
+PAIRS_AT_ONCE = 200_000  # distances that a task holds
 
 
 def unit_vector(lon: Column, lat: Column) -> dict[str, Column]:
@@ -65,6 +71,22 @@ def _between(a: str, b: str) -> tuple[Column, Column]:
     return sum(least[1:], least[0]), sum(most[1:], most[0])
 
 
+def _nearest(points: pa.Table, places: pa.Table) -> pa.Table:
+    """Square of the distance from every point to its nearest place of each kind."""
+    at = [points[axis].to_numpy() for axis in AXES]
+    found = []
+    for kind in places["kind"].unique():
+        to = [places.filter(pc.equal(places["kind"], kind))[axis].to_numpy() for axis in AXES]
+        rows = max(1, PAIRS_AT_ONCE // len(to[0]))
+        nearest = [np.fmin.reduce([
+            np.fmin.reduce(sum((p[k:k + rows, None] - q[None, j:j + PAIRS_AT_ONCE]) ** 2 for p, q in zip(at, to)), axis=1)
+            for j in range(0, len(to[0]), PAIRS_AT_ONCE)]) for k in range(0, len(at[0]), rows)]
+        if nearest:
+            found.append(pa.table({"id": points["id"], "kind": pa.repeat(kind, len(points)), "squared": np.concatenate(nearest)}))
+    none = pa.table({"id": points["id"].slice(0, 0), "kind": places["kind"].slice(0, 0), "squared": pa.array([], pa.float64())})
+    return pa.concat_tables(found) if found else none
+
+
 def nearest_distances(points: DataFrame, places: DataFrame, kind: str) -> DataFrame:
     """``id``, ``kind`` and ``distance_m`` to the nearest place of each kind, for every point.
 
@@ -97,9 +119,12 @@ def nearest_distances(points: DataFrame, places: DataFrame, kind: str) -> DataFr
         # A little room for rounding keeps ties.
         pairs = cut_lineage(met.join(bound, [kind, "a"]).filter(F.col("least") <= F.col("bound") * (1 + 1e-9) + 1e-30)
                             .select(kind, "a", "b"))
-    # Few bytes, but each point meets many places: spread them over all cores.
-    spread = points.repartition(4 * points.sparkSession.sparkContext.defaultParallelism, "id")
-    near = spread.withColumn("a", _cube(last)).join(pairs, "a").select(F.struct("id", *AXES).alias("p"), F.col(kind).alias("k"), "b")
-    apart = sum((F.pow(F.col(f"p.{axis}") - F.col(axis), 2) for axis in AXES[1:]), F.pow(F.col("p.x") - F.col("x"), 2))
-    return near.join(places.withColumn("cube", _cube(last)), (F.col("k") == F.col(kind)) & (F.col("b") == F.col("cube"))) \
-        .groupBy(F.col("p.id").alias("id"), kind).agg(metres(F.min(apart)).alias("distance_m"))
+    # Each group is a cube's points, or some of them, and every place that may be nearest to one.
+    points = points.withColumn("a", _cube(last))
+    groups = points.groupBy("a").agg(F.ceil(F.count("*") / POINTS_PER_GROUP).alias("groups"))
+    placed = points.join(groups, "a").select("a", F.pmod(F.xxhash64("id"), "groups").alias("g"), "id", *AXES)
+    near = pairs.join(places.withColumn("b", _cube(last)), [kind, "b"]).join(groups, "a") \
+        .select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)).alias("g"), F.col(kind).alias("kind"), *AXES)
+    types = dict(points.dtypes)["id"], dict(places.dtypes)[kind]
+    found = placed.groupBy("a", "g").cogroup(near.groupBy("a", "g")).applyInArrow(_nearest, f"id {types[0]}, kind {types[1]}, squared double")
+    return found.select("id", F.col("kind").alias(kind), metres(F.col("squared")).alias("distance_m"))
