@@ -9,6 +9,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from zonal.functions.crs import transform
 from zonal.functions.geometry import encode_wkb, with_positions
 from zonal.operators.dissolve import assemble, dissolve
 from zonal.operators.spatial import _cross, assign, build_index
@@ -221,3 +222,10 @@ def test_points_rounded_onto_slanted_edges_get_exact_signs(spark):
     assert [g.s for g in got] == [sign(*tuple(g)[:6]) for g in got]
     rounded = [(x2 - x1) * (py - y1) - (y2 - y1) * (px - x1) for x1, y1, x2, y2, px, py in rows]
     assert any((c > 0) - (c < 0) != sign(*row) for c, row in zip(rounded, rows))  # plain doubles don't suffice
+
+
+def test_latitude_series_is_added_up_once(spark):
+    x, y = transform(F.col("x"), F.col("y"), 25830, 4326)
+    assert str(y).upper().count("ASIN(") == 1
+    row = spark.createDataFrame([(500000.0, 0.0)], "x double, y double").select(x.alias("lon"), y.alias("lat")).first()
+    assert (row.lon, row.lat) == pytest.approx((-3.0, 0.0), abs=1e-9)
