@@ -4,7 +4,8 @@ import itertools
 import json
 
 
-from zonal.operators.spatial import build_index
+from zonal.operators.spatial import assign, build_index
+from zonal.streaming import live_counts
 from zonal.streaming.ingest import run_silver_ingest, run_zone_counts, read_silver, read_zone_counts
 from zonal.streaming.live_counts import CHANGES, read_live_counts, run_live_counts
 
@@ -36,6 +37,21 @@ def test_changes_count_in_any_order(spark, tmp_path):
             assert {(r.layer, r.z): r.n for r in read_live_counts(spark, paths, "z").collect()} == want
 
 
+def test_only_newest_changes_are_looked_up(spark, tmp_path, monkeypatch):
+    looked_up = []
+
+    def counted(points, *args):
+        looked_up.append(points.count())
+        return assign(points, *args)
+
+    monkeypatch.setattr(live_counts, "assign", counted)
+    changes = [("s", k, v, False, at(1.0 if v < 5 else 3.0)) for k in (1, 2) for v in range(1, 6)]
+    spark.createDataFrame(changes, CHANGES).write.parquet(f"{tmp_path}/inbox")
+    paths = run_live_counts(spark, f"{tmp_path}/inbox", zones(spark), f"{tmp_path}/job", "z")
+    assert [tuple(r) for r in read_live_counts(spark, paths, "z").collect()] == [("s", "b", 2)]
+    assert looked_up == [2]
+
+
 def test_folders_with_a_space(spark, tmp_path):
     inbox = f"{tmp_path}/new files"
     rows = spark.createDataFrame([(1, at(1.0)), (2, at(3.0)), (3, at(3.5))], "id long, geometry string")

@@ -10,7 +10,7 @@ there are.  Progress, records and counts survive stops, see :mod:`zonal.streamin
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonal.functions.geometry import with_positions
@@ -29,21 +29,19 @@ def _moves(changes: DataFrame, known: DataFrame, index: ZoneIndex) -> DataFrame:
     # Changes may differ under one version: ``mark`` tells them apart, and one counts.
     placed = with_positions(changes.select("layer", "id", "version", place.alias("geometry"), F.xxhash64(place).alias("mark")),
                             "geometry", drop=True)
-    came = assign(placed, index, "pos", "zone").select("layer", "id", "version", "mark", F.lit(True).alias("came"), "zone")
-    stood = known.select("layer", "id", "version", F.lit(0).cast("long").alias("mark"), F.lit(False).alias("came"),
+    # Only a record's newest change is looked up in the zones.
+    newest = placed.groupBy("layer", "id").agg(F.max(F.struct("version", "mark", "pos")).alias("v"))
+    came = assign(newest.select("layer", "id", "v.version", "v.pos"), index, "pos", "zone") \
+        .select("layer", "id", F.col("version").alias("newest"), F.lit(None).cast("int").alias("before"), "zone")
+    stood = known.select("layer", "id", F.lit(None).cast("int").alias("newest"), F.col("version").alias("before"),
                          F.explode_outer("zones").alias("zone"))
-    newest = F.max(F.when(F.col("came"), F.struct("version", "mark"))).alias("newest")
-    before = F.max(F.when(~F.col("came"), F.col("version"))).alias("before")
     seen = came.union(stood).groupBy("layer", "id").agg(
-        newest, before, F.collect_set(F.struct("came", "version", "mark", "zone")).alias("places"))
-
-    def zones(wanted) -> Column:
-        return F.transform(F.filter("places", lambda p: wanted(p) & p["zone"].isNotNull()), lambda p: p["zone"])
-
-    return seen.filter("newest is not null and (before is null or newest.version > before)").select(
-        "layer", "id", "newest.version",
-        zones(lambda p: p["came"] & (p["version"] == F.col("newest.version")) & (p["mark"] == F.col("newest.mark"))).alias("zones"),
-        zones(lambda p: ~p["came"] & (p["version"] == F.col("before"))).alias("left"))
+        F.max("newest").alias("version"), F.max("before").alias("before"),
+        F.collect_set(F.when(F.col("newest").isNotNull(), F.col("zone"))).alias("zones"),
+        F.collect_set(F.when(F.col("before").isNotNull() & F.col("zone").isNotNull(), F.struct("before", "zone"))).alias("stood"))
+    left = F.transform(F.filter("stood", lambda p: p["before"] == F.col("before")), lambda p: p["zone"])
+    return seen.filter("version is not null and (before is null or version > before)") \
+        .select("layer", "id", "version", "zones", left.alias("left"))
 
 
 def run_live_counts(spark: SparkSession, source: str, index: ZoneIndex, root: str, zone_col: str = "coddistrit",
