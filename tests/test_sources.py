@@ -40,6 +40,18 @@ def test_wkb_round_trip_and_description(spark):
     assert bytes(back[1].w) == multi
 
 
+def test_points_of_every_form_keep_their_bytes(spark):
+    nan = float("nan")
+    plain, empty = (struct.pack("<BIdd", 1, 1, *p) for p in ((1.5, -0.0), (nan, nan)))
+    big_endian, with_height = struct.pack(">BIdd", 0, 1, 1.5, -0.0), struct.pack("<BIddd", 1, 1001, 1.5, -0.0, 7.0)
+    several = encode_wkb("MultiPoint", [[[(1.0, 2.0)]], [[(3.0, 4.0)]]])
+    cases = [(plain, plain), (several, several), (None, None), (empty, empty), (big_endian, plain), (plain[:-1], None),
+             (with_height, plain), (several, several), (plain, plain)]
+    df = spark.createDataFrame([(k, w and bytearray(w)) for k, (w, _) in enumerate(cases)], "k int, w binary").coalesce(1)
+    back = df.select("k", geometry_to_wkb(wkb_to_geometry(F.col("w"))).alias("w")).orderBy("k").collect()
+    assert [r.w and bytes(r.w) for r in back] == [want for _, want in cases]
+
+
 def test_geojson_positions_are_the_written_doubles(spark):
     texts = ['{"type": "Point", "coordinates": [-0.3916446, 39.4736197]}',
              '{"type":"MultiPoint","coordinates":[[-0.1, 38.000000000000007], [1e-3, 2]]}',
